@@ -1,0 +1,58 @@
+"""Expressions on whole images that Spark has no built-in for. They run on Arrow batches in Python."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from inkstream.formats import pixels, png
+from inkstream.functions.arrow import images_to_tensors, tensors_to_images
+
+_NUMPY_TYPES = {"int": np.int32, "double": np.float64}
+
+
+def tensor_type(element: str) -> str:
+    """The SQL type of a tensor with the given type of values."""
+    return f"struct<height: int, width: int, channels: int, pixels: array<{element}>>"
+
+
+def map_image(image: Column, function: Callable[[np.ndarray], np.ndarray], element: str = "double") -> Column:
+    """Apply a function from one (row, column, channel) array to another to each tensor."""
+
+    def apply(tensors: pa.Array) -> pa.Array:
+        results = [None if each is None else function(each) for each in tensors_to_images(tensors)]
+        return images_to_tensors(results, _NUMPY_TYPES[element])
+
+    return F.arrow_udf(apply, tensor_type(element))(image)
+
+
+def resize(image: Column, width: int, height: int) -> Column:
+    """Quantise a tensor to 8 bits and resize each channel with antialiased bicubic weights."""
+    if width < 1 or height < 1:
+        raise ValueError(f"cannot resize to {width}x{height}")
+    return map_image(image, lambda each: pixels.resize(each.clip(0, 255).astype(np.uint8), width, height), "int")
+
+
+def encode_png(image: Column) -> Column:
+    """The bytes of a PNG file that holds a grey or RGB tensor of values 0-255."""
+
+    def encode(tensors: pa.Array) -> pa.Array:
+        files = [None if each is None else png.encode(each) for each in tensors_to_images(tensors)]
+        return pa.array(files, pa.binary())
+
+    return F.arrow_udf(encode, "binary")(image)
+
+
+def pack_pixels(values: Column) -> Column:
+    """Lists of values 0-255 as one byte each, which Spark stores and moves without touching the elements."""
+
+    def pack(lists: pa.Array) -> pa.Array:
+        offsets = np.cumsum([0, *lists.value_lengths().to_pylist()], dtype=np.int32)
+        content = lists.flatten().to_numpy().astype(np.uint8)
+        return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
+
+    return F.arrow_udf(pack, "binary")(values)
