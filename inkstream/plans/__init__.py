@@ -2,5 +2,5 @@
 
 They show the operators and jobs at work with their usual settings. Whatever a query stores goes to a
 scratch folder that lasts as long as the application; call the job itself to keep its output.
-Where SQL can state a query's result, that statement lies beside it in ``sql/``, in DuckDB's dialect.
+Where SQL can state a result, the ``_sql`` module beside the query has that statement, in the dialect of DuckDB.
 """
