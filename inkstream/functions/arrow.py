@@ -23,17 +23,15 @@ def arrays_to_lists(arrays: Sequence[np.ndarray | None], dtype: DTypeLike) -> pa
     return pa.ListArray.from_arrays(offsets, values, mask=pa.array([array is None for array in arrays], pa.bool_()))
 
 
-def tensors_to_images(tensors: pa.StructArray) -> list[np.ndarray | None]:
-    """Each tensor as a read-only array of (row, column, channel), and ``None`` for a null one."""
+def tensors_to_images(tensors: pa.StructArray) -> list[np.ndarray]:
+    """Each valid tensor as a read-only array of (row, column, channel)."""
     *sizes, pixels = tensors.flatten()
-    values = pixels.flatten().to_numpy(zero_copy_only=False)
-    pieces = np.split(values, np.cumsum(pixels.value_lengths().fill_null(0).to_numpy())[:-1])
-    shapes = zip(*(size.to_pylist() for size in sizes))
-    return [piece.reshape(shape) if piece.size else None for piece, shape in zip(pieces, shapes)]
+    pieces = np.split(pixels.flatten().to_numpy(), np.cumsum(pixels.value_lengths().to_numpy())[:-1])
+    return [piece.reshape(shape) for piece, *shape in zip(pieces, *(size.to_pylist() for size in sizes))]
 
 
 def images_to_tensors(images: Sequence[np.ndarray | None], dtype: DTypeLike) -> pa.StructArray:
-    """The inverse of ``tensors_to_images``, with pixels of the given type."""
+    """The inverse of ``tensors_to_images``, with pixels of the given type and null for ``None``."""
     pixels = arrays_to_lists(images, dtype)
     fields = [*(axis_sizes(images, axis) for axis in range(3)), pixels]
     return pa.StructArray.from_arrays(fields, ["height", "width", "channels", "pixels"], mask=pixels.is_null())

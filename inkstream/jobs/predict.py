@@ -9,12 +9,11 @@ from itertools import batched
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from inkstream.functions.images import encode_png
 from inkstream.functions.labels import GLYPHS, Vocabulary
 from inkstream.functions.logits import confidence
 from inkstream.glyphs import BATCH_SIZE
 from inkstream.models import BUILT_IN_MODELS, Classifier, Model
-from inkstream.operators.files import decode_samples, label_files, screen_files
+from inkstream.operators.files import decode_samples, encode_images, label_files, screen_files
 from inkstream.operators.gallery import first_examples, tile
 from inkstream.operators.metrics import METRICS, five_metrics
 from inkstream.operators.ordering import Ordering
@@ -101,8 +100,8 @@ def store_contact_sheets(
     """Store, per predicted class, a captioned PNG of its first valid samples, and return that table."""
     scored = score(samples.select("sample_id", "label", "pixels", F.col("pixels").alias("tile")), classifier)
     galleries = first_examples(scored.drop("logits", "loss"), [], ["sample_id"], vocabulary)
-    content = encode_png(tile(F.col("examples.tile")))
-    sheets = galleries.withColumns({"sample_ids": F.col("examples.sample_id"), "content": content}).drop("examples")
+    shown = {"sample_ids": F.col("examples.sample_id"), "image": tile(F.col("examples.tile"))}
+    sheets = encode_images(galleries.withColumns(shown).drop("examples"))
     table = VersionedTable(samples.sparkSession, f"{output}/sheets", sheets.schema)
     table.replace(sheets)
     return table.read()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import product
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -15,48 +14,61 @@ from inkstream.models.base import Backward, Model, Tensors
 class _ConvStage:
     """A padded 3x3 convolution, ReLU and 2x2 max-pool of images laid out as (n, row, column, channel).
 
-    Patches are grouped by the corner that they take in their pooling cell. Pooling is then the
-    maximum of four contiguous arrays, and bias and ReLU touch only the pooled quarter.
+    Images are taken one by one, so that their patches stay in the processor's cache. Patches are grouped
+    by the corner that they take in their pooling cell, which makes pooling a maximum of contiguous arrays.
     """
 
     def __init__(self, images: np.ndarray, weight: np.ndarray, bias: np.ndarray) -> None:
-        n, side, _, channels = self.input_shape = images.shape
+        n, side, _, channels = images.shape
         half = side // 2
-        padded = np.zeros((n, side + 2, side + 2, channels), images.dtype)
-        padded[:, 1:-1, 1:-1] = images
-        cells = sliding_window_view(padded, (3, 3), axis=(1, 2)).reshape(n, half, 2, half, 2, channels, 3, 3)
-        self.patches = cells.transpose(2, 4, 0, 1, 3, 6, 7, 5).reshape(-1, 9 * channels)
-        self.kernel = weight.transpose(0, 2, 3, 1).reshape(len(weight), -1)
-        self.corners = (self.patches @ self.kernel.T).reshape(4, n, half, half, -1)
-        self.pooled = self.corners.max(axis=0)
-        self.output = np.maximum(self.pooled + bias, 0)
-
-    def backward(self, slope: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The slopes of the weight, the bias and the convolution's output.
-
-        Only the first largest corner of a pooling cell receives the cell's slope.
+        pooled_shape = (half, half, len(bias))
+        self._padded = np.zeros((n, side + 2, side + 2, channels), images.dtype)
+        self._padded[:, 1:-1, 1:-1] = images
+        windows = sliding_window_view(self._padded, (3, 3), axis=(1, 2))
+        self._windows = windows.reshape(n, half, 2, half, 2, channels, 3, 3).transpose(0, 2, 4, 1, 3, 6, 7, 5)
+        self._kernel = np.ascontiguousarray(weight.transpose(2, 3, 1, 0)).reshape(9 * channels, -1)
+        self._right_wins = np.empty((n, 2, *pooled_shape), bool)
+        self._lower_wins = np.empty((n, *pooled_shape), bool)
+        self.output = np.empty((n, *pooled_shape), images.dtype)
+
+        biases, zeros = np.tile(bias, (half, half, 1)), np.zeros(pooled_shape, images.dtype)
+        for i in range(n):
+            corners = (self._patches(i).reshape(side, side, -1) @ self._kernel).reshape(2, 2, *pooled_shape)
+            np.greater(corners[:, 1], corners[:, 0], out=self._right_wins[i])
+            upper, lower = np.maximum(corners[:, 0], corners[:, 1])
+            np.greater(lower, upper, out=self._lower_wins[i])
+            np.maximum(np.maximum(upper, lower) + biases, zeros, out=self.output[i])
+
+    def backward(self, slope: np.ndarray, to_input: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The slopes of the weight, the bias and, if asked for, the input.
+
+        Only the first largest corner of a pooling cell, in row order, receives the cell's slope.
         """
-        unclaimed = self.output > 0
-        bias_slope = (slope * unclaimed).sum(axis=(0, 1, 2))
-        routed = np.empty_like(self.corners)
-        for corner, share in zip(self.corners, routed):
-            wins = (corner == self.pooled) & unclaimed
-            np.multiply(slope, wins, out=share)
-            unclaimed ^= wins
-        routed = routed.reshape(len(self.patches), -1)
-        weight_slope = (routed.T @ self.patches).reshape(len(self.kernel), 3, 3, -1).transpose(0, 3, 1, 2)
-        return weight_slope, bias_slope, routed
-
-    def input_slope(self, routed: np.ndarray) -> np.ndarray:
-        """Carry the slope of the convolution's output back to the input images."""
-        n, side, _, channels = self.input_shape
-        by_pixel = routed.reshape(2, 2, n, side // 2, side // 2, -1).transpose(2, 3, 0, 4, 1, 5)
-        by_pixel = by_pixel.reshape(len(routed), -1)
-        taps = self.kernel.reshape(-1, 3, 3, channels)
-        padded = np.zeros((n, side + 2, side + 2, channels), routed.dtype)
-        for y, x in product(range(3), repeat=2):
-            padded[:, y : y + side, x : x + side] += (by_pixel @ taps[:, y, x]).reshape(self.input_shape)
-        return padded[:, 1:-1, 1:-1]
+        slope = slope * (self.output > 0)
+        n, half, _, filters = slope.shape
+        taps = np.ascontiguousarray(self._kernel.reshape(3, 3, -1, filters).swapaxes(2, 3))
+        kernel_slope, padded_slope = np.zeros_like(self._kernel), np.zeros_like(self._padded)
+        corners = np.empty((2, 2, half, half, filters), slope.dtype)
+        for i in range(n):
+            np.multiply(slope[i], self._lower_wins[i], out=corners[1, 0])
+            np.subtract(slope[i], corners[1, 0], out=corners[0, 0])
+            np.multiply(corners[:, 0], self._right_wins[i], out=corners[:, 1])
+            corners[:, 0] -= corners[:, 1]
+            kernel_slope += self._patches(i).T @ corners.reshape(-1, filters)
+            if to_input:
+                by_pixel = corners.transpose(2, 0, 3, 1, 4).reshape(-1, filters)
+                for y, x in np.ndindex(3, 3):
+                    reached = padded_slope[i, y : y + 2 * half, x : x + 2 * half]
+                    reached += (by_pixel @ taps[y, x]).reshape(reached.shape)
+        weight_slope = kernel_slope.reshape(3, 3, -1, filters).transpose(3, 2, 0, 1)
+        return weight_slope, slope.sum(axis=0).sum(axis=(0, 1)), padded_slope[:, 1:-1, 1:-1]
+
+    def _patches(self, i: int) -> np.ndarray:
+        """An image's patches as rows. A single channel is copied by kernel position, which gives longer runs."""
+        windows = self._windows[i]
+        if windows.shape[-1] == 1:
+            return windows.transpose(4, 5, 6, 0, 1, 2, 3).reshape(9, -1).T
+        return windows.reshape(-1, len(self._kernel))
 
 
 @dataclass(frozen=True)
@@ -67,7 +79,7 @@ class ConvNet(Model):
     side: int = SIDE
     name: str = "cnn"
 
-    chunk_rows = 16
+    chunk_rows = 64
     task_rows = 32
 
     def __post_init__(self) -> None:
@@ -104,9 +116,8 @@ class ConvNet(Model):
             slope = (slope @ tensors["fc2.weight"]) * (hidden > 0)
             slopes["fc1.weight"], slopes["fc1.bias"] = slope.T @ flat, slope.sum(axis=0)
             slope = (slope @ tensors["fc1.weight"]).reshape(n, -1, quarter, quarter).transpose(0, 2, 3, 1)
-            slopes["conv2.weight"], slopes["conv2.bias"], routed = second.backward(np.ascontiguousarray(slope))
-            slope = np.ascontiguousarray(second.input_slope(routed))
-            slopes["conv1.weight"], slopes["conv1.bias"], _ = first.backward(slope)
+            slopes["conv2.weight"], slopes["conv2.bias"], slope = second.backward(slope.copy(), to_input=True)
+            slopes["conv1.weight"], slopes["conv1.bias"], _ = first.backward(slope, to_input=False)
             return slopes
 
         return hidden @ tensors["fc2.weight"].T + tensors["fc2.bias"], backward

@@ -9,10 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkstream.formats import ALL_FORMATS, ImageFormat, decode, pixels
+from inkstream.formats import ALL_FORMATS, ImageFormat, decode, pixels, png
 from inkstream.functions import paths
-from inkstream.functions.arrow import arrays_to_lists, axis_sizes, images_to_tensors
+from inkstream.functions.arrow import arrays_to_lists, axis_sizes, images_to_tensors, tensors_to_images
 from inkstream.functions.labels import GLYPHS, Vocabulary
+from inkstream.functions.tensors import tensor_type
 from inkstream.glyphs import SIDE
 from inkstream.operators.tasks import map_column
 
@@ -77,8 +78,16 @@ def decode_images(files: DataFrame, formats: Sequence[ImageFormat] = ALL_FORMATS
     def to_tensors(contents: pa.Array) -> list[pa.Array]:
         return [images_to_tensors([decode(content, formats) for content in contents.to_pylist()], np.int32)]
 
-    schema = "image struct<height: int, width: int, channels: int, pixels: array<int>>"
-    return map_column(files, "content", to_tensors, schema, chunk_rows=64)
+    return map_column(files, "content", to_tensors, f"image {tensor_type('int')}", chunk_rows=64)
+
+
+def encode_images(images: DataFrame) -> DataFrame:
+    """Replace each ``image``, a grey or RGB tensor of values 0-255, by the ``content`` of a PNG file."""
+
+    def to_files(tensors: pa.Array) -> list[pa.Array]:
+        return [pa.array([png.encode(image) for image in tensors_to_images(tensors)], pa.binary())]
+
+    return map_column(images, "image", to_files, "content binary", chunk_rows=1024)
 
 
 def decode_samples(files: DataFrame, formats: Sequence[ImageFormat] = ALL_FORMATS, side: int = SIDE) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from inkstream.functions import messages
 from inkstream.functions.tensors import tensor
 from inkstream.glyphs import NUM_CLASSES, NUM_PIXELS, SIDE
-from inkstream.operators.transforms import Transform, chain
+from inkstream.operators.transforms import Transform, transform_images
 from inkstream.storage.quarantine import fail_on_reject
 
 WHOLE_LINE = -1
@@ -66,8 +66,8 @@ def rejected_messages(screened: DataFrame) -> DataFrame:
 
 def preprocess(samples: DataFrame, transforms: Sequence[Transform], side: int = SIDE) -> DataFrame:
     """Add ``image``: the ``features`` as a square grey image, transformed and flattened again."""
-    transformed = chain(tensor(side, side, 1, F.col("features")), transforms)
-    return samples.withColumn("image", transformed["pixels"].cast("array<double>"))
+    images = samples.withColumn("image", tensor(side, side, 1, F.col("features")))
+    return transform_images(images, transforms).withColumn("image", F.col("image.pixels").cast("array<double>"))
 
 
 def encode_messages(batches: DataFrame, by: Sequence[str], num_features: int = NUM_PIXELS) -> DataFrame:

@@ -1,24 +1,30 @@
 """Image transforms and chains of them.
 
-A transform is any function from a tensor column to a tensor column. An object with a method
-``transform(ndarray)`` counts as one too, and is applied to each image in Python.
+A transform is either a function from a tensor column to a tensor column, like those in ``functions.tensors``,
+or an object with a method ``transform(ndarray)``. The first kind runs in the JVM and the second in Python.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from itertools import groupby
+from typing import Protocol, runtime_checkable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkstream.functions import images, tensors
+from inkstream.formats import pixels
+from inkstream.functions import tensors
+from inkstream.functions.arrow import images_to_tensors, tensors_to_images
+from inkstream.operators.tasks import map_column
 
 
+@runtime_checkable
 class ArrayTransform(Protocol):
-    """A transform written for one NumPy image at a time."""
+    """A transform of one image, which comes as doubles: (row, column) if grey, else (row, column, channel)."""
 
     def transform(self, image: np.ndarray) -> np.ndarray: ...
 
@@ -41,45 +47,56 @@ class Normalize:
 
 @dataclass(frozen=True)
 class Resize:
-    """Antialiased bicubic resizing of values on the scale 0-255, which are quantised first."""
+    """Quantise to 8 bits, then resize each channel with antialiased bicubic weights."""
 
     width: int
     height: int
 
-    def __call__(self, image: Column) -> Column:
-        return images.resize(image, self.width, self.height)
+    def __post_init__(self) -> None:
+        pixels.check_size(self.width, self.height)
+
+    def transform(self, image: np.ndarray) -> np.ndarray:
+        return pixels.resize(np.atleast_3d(image).clip(0, 255).astype(np.uint8), self.width, self.height)
 
 
 @dataclass(frozen=True)
 class PerImage:
-    """A NumPy function of one image: doubles as (row, column) if grey, else as (row, column, channel)."""
+    """A plain NumPy function as an ``ArrayTransform``."""
 
-    function: Callable[[np.ndarray], np.ndarray]
-
-    def __call__(self, image: Column) -> Column:
-        def apply(values: np.ndarray) -> np.ndarray:
-            values = values[:, :, 0] if values.shape[2] == 1 else values
-            return np.atleast_3d(self.function(values.astype(np.float64)))
-
-        return images.map_image(image, apply)
+    transform: Callable[[np.ndarray], np.ndarray]
 
 
 UNIT_RANGE_TO_MODEL_INPUT = (Normalize(mean=0.5, std=0.5, divisor=1.0),)
 """Takes message features, which are on the scale 0-1, to the -1..1 that the models expect."""
 
 
-def chain(image: Column, transforms: Sequence[Transform]) -> Column:
-    """Apply transforms from left to right. An empty list changes nothing."""
-    for step in transforms:
-        image = PerImage(step.transform)(image) if hasattr(step, "transform") else step(image)
-    return image
-
-
 def valid_tensors(rows: DataFrame) -> DataFrame:
     """The rows whose ``image`` the transforms can take."""
     return rows.where(tensors.defect(F.col("image")).isNull())
 
 
 def transform_images(rows: DataFrame, transforms: Sequence[Transform]) -> DataFrame:
-    """Replace each valid ``image`` by what the transforms make of it."""
-    return rows.withColumn("image", chain(F.col("image"), transforms))
+    """Apply transforms from left to right to each valid ``image``. Neighbouring Python ones share one pass."""
+    result = rows
+    for in_python, steps in groupby(transforms, lambda step: isinstance(step, ArrayTransform)):
+        if in_python:
+            result = _transform_in_python(result, list(steps))
+        else:
+            for step in steps:
+                result = result.withColumn("image", step(F.col("image")))
+    return result.select(*rows.columns)
+
+
+def _transform_in_python(rows: DataFrame, steps: Sequence[ArrayTransform]) -> DataFrame:
+    element, dtype = ("int", np.int32) if isinstance(steps[-1], Resize) else ("double", np.float64)
+
+    def apply_all(image: np.ndarray) -> np.ndarray:
+        for step in steps:
+            shaped = image[:, :, 0] if image.shape[2] == 1 else image
+            image = np.atleast_3d(step.transform(shaped.astype(np.float64)))
+        return image
+
+    def compute(batch: pa.Array) -> list[pa.Array]:
+        return [images_to_tensors([apply_all(image) for image in tensors_to_images(batch)], dtype)]
+
+    return map_column(rows, "image", compute, f"image {tensors.tensor_type(element)}", chunk_rows=256)

@@ -37,11 +37,12 @@ def model_init(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checkpoint_save(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy all loadable checkpoints to a new store, move ``cnn/latest`` from epoch 1 on to epoch 5, and list it."""
-    weights = Tables(spark, data_dir).read("model_weights")
+    tables = Tables(spark, data_dir)
+    weights = tables.read("model_weights")
     store = CheckpointStore(spark, scratch_folder(spark, "checkpoints"))
     store.save_all(weights.join(loadable_tags(weights, BUILT_IN_MODELS.values()), CHECKPOINT_KEY, "left_semi"))
     for tag in ("epoch-1", "epoch-5"):
-        store.save(store.load(ConvNet(), tag), "latest")
+        store.save(tables.classifier(ConvNet(), tag), "latest")
     return store.read().select(
         *CHECKPOINT_KEY,
         "tensor",

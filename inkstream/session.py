@@ -14,6 +14,8 @@ from inkstream.storage.folders import scratch_folder, write_bytes
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording the call site of every column expression costs more than many small jobs do.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Rows hold whole images or messages of over a megabyte, so the default batches are far too large.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.sql.inMemoryColumnarStorage.batchSize": "1024",

@@ -81,6 +81,11 @@ class VersionedTable:
         """Make these rows the whole table. Until they are written, the earlier ones stay readable."""
         return self._write(rows, batch_id, since=0)
 
+    def clear(self) -> None:
+        """Make the table empty."""
+        if self.versions():
+            self.replace(self.scan([]))
+
     def discard(self, version: Version) -> None:
         """Remove a version if this object wrote it."""
         if version.number in self._written:
@@ -124,14 +129,14 @@ class KeyedTable(VersionedTable):
     def read(self) -> DataFrame:
         return self._resolve(self.versions())
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Store rows in place of those with the same keys, and return them as stored."""
+    def upsert(self, rows: DataFrame) -> Version:
+        """Store rows in place of those with the same keys."""
         versions = self.versions()
         if len(versions) > self._max_versions:
             oldest, *others = (size_in_bytes(self.spark, version.path) for version in versions)
             folded = versions if sum(others) >= oldest else versions[1:]
             self._write(self._resolve(folded), since=folded[0].since)
-        return self.scan([self.append(rows)]).drop("version")
+        return self.append(rows)
 
     def newer(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Each key's last row by ``order``, unless the table holds one that is at least as late.

@@ -84,7 +84,8 @@ class FeedModels:
                 totals = self._sum_slices(due.where(is_sliced), plan.where(is_sliced), models, slices, rows)
                 models = models.join(totals, "feed_id", "full")
             whole = due.where(in_wave & (F.col("slices") == 1)).select("feed_id", "position", "label", "image")
-            models = self._table.upsert(self._cogroup(whole, models, ["feed_id"], rows, self._tasks.advance, _SCHEMA))
+            advanced = self._cogroup(whole, models, ["feed_id"], rows, self._tasks.advance, _SCHEMA)
+            models = self._table.scan([self._table.upsert(advanced)]).drop("version")
 
     def _plan(self, samples: DataFrame, until: float) -> DataFrame:
         """The batches that no stored model has seen, each with its ``wave`` and its number of ``slices``."""
