@@ -11,7 +11,8 @@ from inkstream.glyphs import NUM_CLASSES, NUM_PIXELS
 SAMPLE_TYPE = "map<string,double>"
 
 _END = "end of line"
-_QUOTED_NON_FINITE = r':\s*"[+-]?(?:NaN|INF|Infinity)"'
+# Matches if every quoted text is a key, and infinity is spelt only as Infinity or -Infinity.
+_ONLY_BARE_VALUES = r'\A(?:[^"]*+"(?:[^"\\]|\\.)*+"\s*+:\s*+(?!\+|-?INF))*+[^"]*+\z'
 
 
 def parse_line(line: Column) -> Column:
@@ -19,7 +20,7 @@ def parse_line(line: Column) -> Column:
 
     ``from_json`` alone is too lenient in two ways. It ignores text after the first value, so the line
     is framed as an array that must reach an end marker. And it accepts a bare NaN only together with
-    the text "NaN", so the few lines that need it are parsed again once no such text is found.
+    the text "NaN", so the few lines that need it are parsed again, provided they hold no text value.
     """
     framed = F.concat(F.lit("["), line, F.lit(f',{{"{_END}":null}}]'))
 
@@ -32,7 +33,7 @@ def parse_line(line: Column) -> Column:
         is_whole = (F.size(values) == 2) & F.map_contains_key(F.get(values, 1), _END)
         return F.when(is_whole & F.forall(objects, lambda sample: sample.isNotNull()), objects)
 
-    return bind(F.coalesce(parse("false"), F.when(~line.rlike(_QUOTED_NON_FINITE), parse("true"))), samples)
+    return bind(F.coalesce(parse("false"), F.when(line.rlike(_ONLY_BARE_VALUES), parse("true"))), samples)
 
 
 def features(sample: Column) -> Column:

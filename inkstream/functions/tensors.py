@@ -59,6 +59,11 @@ def grayscale(image: Column) -> Column:
     return bind(image, convert)
 
 
+def scale(image: Column) -> Column:
+    """Take values from the scale 0-255 to the scale 0-1, on which messages carry them."""
+    return _with_pixels(image, lambda it: F.transform(it["pixels"], lambda x: x.cast("double") / 255))
+
+
 def normalize(image: Column, means: Sequence[float], deviations: Sequence[float], divisor: float = 255.0) -> Column:
     """``(x / divisor - mean) / deviation``, where each list cycles through the channels by its own length."""
     check_normalization(means, deviations, divisor)
@@ -95,10 +100,15 @@ def from_planes(image: Column) -> Column:
 
 
 def to_matrix(pixels: Column, height: int, width: int) -> Column:
-    """Cut flat values into rows. Spark's ``flatten`` is the inverse."""
+    """Cut flat values into rows."""
     return F.array(*(F.slice(pixels, y * width + 1, width) for y in range(height)))
 
 
+def from_matrix(matrix: Column) -> Column:
+    """The inverse of ``to_matrix``."""
+    return F.flatten(matrix)
+
+
 def features_to_pixels(features: Column) -> Column:
     """Turn values on the scale 0-1 back into 8-bit pixels, rounding half up and clamping."""
     return F.transform(features, lambda x: _to_byte(x * 255 + 0.5))

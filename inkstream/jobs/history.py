@@ -43,6 +43,6 @@ class SeriesStore:
         if run_id is not None:
             steps = steps.where(F.col("run_id") == run_id)
         ends = steps.where(F.col("tag") == tag).select("run_id", F.col("step").alias("last_step"))
-        covered = Ordering(steps, ["run_id"], ["step"]).attach(steps, ends).where(F.col("step") <= F.col("last_step"))
+        covered = Ordering(steps, "run_id", ["step"]).attach(steps, ends).where(F.col("step") <= F.col("last_step"))
         series = (part for raw, smooth in zip(METRICS, SMOOTH_METRICS) for part in (F.lit(raw), raw, smooth))
         return covered.select("run_id", "step", F.stack(F.lit(len(METRICS)), *series).alias("metric", "raw", "smooth"))

@@ -55,7 +55,7 @@ def evaluate_root(
     usable = screen_files(below_root, vocabulary).where(F.col("reason").isNull())
     samples = usable.select("root", "folder", "file_name", "label", "pixels")
     scored = materialize(score(samples, classifier).drop("logits"))
-    batches = assign_batches(scored, Ordering(scored, ["root"], ["folder", "file_name"]), batch_size)
+    batches = assign_batches(scored, Ordering(scored, "root", ["folder", "file_name"]), batch_size)
     counted_twice = batches.withColumn("batch_id", F.explode(F.array("batch_id", F.lit(ALL_BATCHES))))
     return five_metrics(counted_twice, ["batch_id"], [F.count_if(F.col("n_actual") > 0).cast("int").alias("n_labels")])
 

@@ -63,7 +63,7 @@ def loss_percentiles(scored: DataFrame, by: Sequence[str], quantiles: Mapping[st
 
 def cumulative_scores(
     batches: DataFrame,
-    by: Sequence[str],
+    key: str | None,
     order: str,
     total_batches: Column | None = None,
     attributes: DataFrame | None = None,
@@ -75,7 +75,7 @@ def cumulative_scores(
     """
     batches = materialize(batches)
     terms = {"step": F.lit(1)} | {score: F.col(metric) for score, metric in zip(TEST_SCORES, METRICS)}
-    sums = Ordering(batches, by, [order]).running_sums(batches, terms, attributes)
+    sums = Ordering(batches, key, [order]).running_sums(batches, terms, attributes)
     divisor = F.col("step") if total_batches is None else total_batches
     scores = {score: F.try_divide(score, divisor) for score in TEST_SCORES}
     return sums.withColumns({**scores, "mean_accuracy": F.col("test_accuracy") / F.col("step")})
@@ -85,7 +85,7 @@ def cumulative_run_scores(outputs: DataFrame, configs: DataFrame) -> DataFrame:
     """``cumulative_scores`` of each run, over the ``total_batches`` that its configured batch size implies."""
     batches = five_metrics(valid_outputs(outputs), ["run_id", "batch_id"])
     total_batches = settings.assumed_test_batches()
-    scores = cumulative_scores(batches, ["run_id"], "batch_id", total_batches, configs.select("run_id", "batch_size"))
+    scores = cumulative_scores(batches, "run_id", "batch_id", total_batches, configs.select("run_id", "batch_size"))
     return scores.withColumn("total_batches", total_batches)
 
 

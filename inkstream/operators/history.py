@@ -30,7 +30,7 @@ def number_steps(
     steps = latest_per_key(log, ENTRY_KEY, ["logged_at"]).where(F.col("n") > 0)
     if configs is not None:
         configs = configs.select("run_id", "num_samples", "batch_size", "ckpt_interval_batch")
-    return Ordering(log, ["run_id"], ["batch_id"]).running_sums(steps, {"step": F.lit(1), **(sums or {})}, configs)
+    return Ordering(log, "run_id", ["batch_id"]).running_sums(steps, {"step": F.lit(1), **(sums or {})}, configs)
 
 
 def smooth_metrics(log: DataFrame, configs: DataFrame | None = None) -> DataFrame:

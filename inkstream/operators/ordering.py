@@ -1,16 +1,14 @@
-"""Running sums and row numbers over groups that are too large for one task.
+"""Running sums, row numbers and lookups over groups that are too large for one task.
 
-A plain window sends a whole split or training run to one task. Here the sorted rows are cut into
-blocks of similar size. Each block gets its own window, and starts from the total of the blocks before.
+A plain window sends a whole split or training run to one task. Here the large groups are cut into
+ordered blocks. Each block gets its own window, and starts from the total of the blocks before it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -25,20 +23,24 @@ _PROBES_PER_BLOCK = 32
 
 
 class Ordering:
-    """An order within groups, with the points at which to cut it into blocks.
+    """An order within the groups of a ``key``, or within a whole table, and the points at which to cut it.
 
-    The cuts come from a hash sample of ``outline``, a table with the columns ``keys`` and ``order``.
-    They decide only how evenly work is shared, never a result, so the outline may be a cheap stand-in
-    for the rows to be ordered, such as those rows before validation. Once chosen they are a literal of
-    at most ``_MAX_BLOCKS`` entries: a retried task puts every row into the same block as before.
+    The cuts come from a hash sample of ``outline``. They decide only how evenly work is shared, never a
+    result, so the outline may be a cheap stand-in for the rows to be ordered, such as those rows before
+    validation. Once chosen they are a literal of at most ``_MAX_BLOCKS`` entries, so a retried task puts
+    every row into the same block as before.
     """
 
-    def __init__(self, outline: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
-        self.keys, self.order = list(keys), list(order)
-        self._cuts, self._num_cuts = _choose_cuts(outline.select(*keys, *order))
+    def __init__(self, outline: DataFrame, key: str | None, order: Sequence[str]) -> None:
+        self._keys, self._order = [key] if key else [], list(order)
+        places = outline.select(*self._keys, *order)
+        cuts = _choose_cuts(places, self._keys)
+        self._num_cuts = len(cuts)
+        self._cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cut.json for cut in cuts)}]"), ArrayType(places.schema)))
+        self._is_cut = F.col(key).isin(list({cut[key] for cut in cuts})) if key and cuts else F.lit(not key)
 
     def attach(self, rows: DataFrame, attributes: DataFrame) -> DataFrame:
-        """Left-join a table with at most one row per group. Copying its rows to their blocks leaves no hot key."""
+        """Left-join a table with at most one row per key. Copying its rows to their blocks leaves no hot key."""
         return self._joined(self._in_blocks(rows), attributes).drop("_block")
 
     def running_sums(
@@ -48,9 +50,10 @@ class Ordering:
 
         ``attributes`` are attached on the way, which shares the window's shuffle.
         """
-        blocks, block_key = self._in_blocks(rows), [*self.keys, "_block"]
+        terms = {name: F.coalesce(term, F.lit(0)) for name, term in terms.items()}
+        blocks, block_key = self._in_blocks(rows), [*self._keys, "_block"]
         joined = blocks if attributes is None else self._joined(blocks, attributes)
-        so_far = Window.partitionBy(*block_key).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
+        so_far = Window.partitionBy(*block_key).orderBy(*self._order).rowsBetween(Window.unboundedPreceding, 0)
         summed = joined.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
         if self._num_cuts:
             summed = summed.join(F.broadcast(self._carries(blocks, terms)), block_key, "left").withColumns(
@@ -63,53 +66,45 @@ class Ordering:
         return self.running_sums(rows, {name: F.lit(1)}).withColumn(name, F.col(name) - 1)
 
     def _in_blocks(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_block", self._cuts_before([*self.keys, *self.order], inclusive=True))
+        place = F.struct(*self._keys, *self._order)
+        return rows.withColumn("_block", self._count_cuts(lambda cut: cut <= place))
 
     def _joined(self, blocks: DataFrame, attributes: DataFrame) -> DataFrame:
-        first, last = (self._cuts_before(self.keys, inclusive) for inclusive in (False, True))
-        copies = attributes.withColumn("_block", F.explode(F.sequence(first, last)))
-        return blocks.join(copies, [*self.keys, "_block"], "left")
+        (key,) = self._keys
+        first = self._count_cuts(lambda cut: cut[key] < F.col(key))
+        last = self._count_cuts(lambda cut: cut[key] <= F.col(key))
+        return blocks.join(attributes.withColumn("_block", F.explode(F.sequence(first, last))), [key, "_block"], "left")
 
-    def _cuts_before(self, columns: Sequence[str], inclusive: bool) -> Column:
-        """Count, by binary search, the cuts that sort before a row on these leading columns."""
+    def _count_cuts(self, is_before: Callable[[Column], Column]) -> Column:
+        """Count the cuts before a row by binary search. A group without cuts is spared that, and is block 0."""
 
         def advance(count: Column, stride: Column) -> Column:
-            cut = F.get(self._cuts, count + stride - 1)
-            head, row = F.struct(*(cut[name].alias(name) for name in columns)), F.struct(*columns)
-            is_before = (count + stride <= self._num_cuts) & (head <= row if inclusive else head < row)
-            return F.when(is_before, count + stride).otherwise(count)
+            return F.when(is_before(F.try_element_at(self._cuts, count + stride)), count + stride).otherwise(count)
 
         strides = [1 << bit for bit in reversed(range(max(self._num_cuts.bit_length(), 1)))]
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+        return F.coalesce(F.when(self._is_cut, F.aggregate(F.lit(strides), F.lit(0), advance)), F.lit(0))
 
     def _carries(self, blocks: DataFrame, terms: Mapping[str, Column]) -> DataFrame:
-        """What groups bring along into a block. Only those at its two cuts can, so it has two rows at most."""
-
-        def meets(cut: Column) -> Column:
-            return reduce(and_, (F.col(key) == cut[key] for key in self.keys), F.lit(True))
-
-        block = F.col("_block")
-        at_a_cut = blocks.where(meets(F.get(self._cuts, block - 1)) | meets(F.get(self._cuts, block)))
-        totals = at_a_cut.groupBy(*self.keys, block).agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-        before = Window.partitionBy(*self.keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+        """The sums that each block of a cut group starts from: two rows per cut at most, so safe to broadcast."""
+        block_key = [*self._keys, "_block"]
+        totals = blocks.where(self._is_cut).groupBy(*block_key).agg(*(F.sum(t).alias(n) for n, t in terms.items()))
+        before = Window.partitionBy(*self._keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
         carry = F.struct(*(F.sum(name).over(before).alias(name) for name in terms))
-        return totals.select(*self.keys, block, carry.alias("_carry"))
-
-
-def _choose_cuts(outline: DataFrame) -> tuple[Column, int]:
-    spark = outline.sparkSession
-    size = outline.count()
-    min_rows = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(_MIN_BLOCK_ROWS)))
-    blocks = min(-(-size // min_rows), _BLOCKS_PER_TASK * shuffle_tasks(spark), _MAX_BLOCKS)
-    text, count = "[]", 0
-    if blocks > 1:
-        one_in = max(size // (blocks * _PROBES_PER_BLOCK), 1)
-        probes = outline.dropna().where(F.xxhash64(*outline.columns) % one_in == 0).distinct()
-        ordered = probes.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("probes"))
-        picks = F.transform(
-            F.sequence(F.lit(1), F.lit(blocks - 1)),
-            lambda cut: F.get("probes", (cut / blocks * F.size("probes")).cast("int")),
-        )
-        cuts = F.array_compact(picks)
-        text, count = ordered.select(F.to_json(cuts), F.size(cuts)).first()
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(outline.schema))), count
+        return totals.select(*block_key, carry.alias("_carry"))
+
+
+def _choose_cuts(places: DataFrame, keys: Sequence[str]) -> list[Row]:
+    """Sample a fixed number of probes, and cut each group after every block's worth of them."""
+    spark, size = places.sparkSession, places.count()
+    blocks = min(_BLOCKS_PER_TASK * shuffle_tasks(spark), _MAX_BLOCKS)
+    block_rows = max(size // blocks, int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(_MIN_BLOCK_ROWS))))
+    if size <= block_rows:
+        return []
+    one_in = max(block_rows // _PROBES_PER_BLOCK, 1)
+    probes = places.dropna().where(F.xxhash64("*") % one_in == 0).distinct()
+    ranked = probes.select(
+        *keys,
+        F.to_json(F.struct("*")).alias("json"),
+        F.row_number().over(Window.partitionBy(*keys).orderBy(*places.columns)).alias("rank"),
+    )
+    return ranked.where(F.col("rank") % (block_rows // one_in) == 0).take(_MAX_BLOCKS)

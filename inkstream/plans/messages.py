@@ -18,7 +18,7 @@ def epoch_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out ten passes over the training set as one sequence of batches."""
     samples = valid_samples(Tables(spark, data_dir).read("glyph_samples", split="train"))
     members = materialize(samples.drop("pixels"))
-    one_pass = assign_batches(members, Ordering(members, ["split"], ["sample_id"]))
+    one_pass = assign_batches(members, Ordering(members, "split", ["sample_id"]))
     return repeat_epochs(one_pass, 10, members.count()).select("epoch", "sample_id", "label", "batch_id", "pos")
 
 

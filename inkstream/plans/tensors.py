@@ -41,6 +41,11 @@ def resize_rgb(spark: SparkSession, data_dir: str) -> DataFrame:
     return transform_images(images, [Resize(width=24, height=16)]).select(*_SIZE_AND_PIXELS)
 
 
+def scale_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take pixels from 0-255 to the scale 0-1 of message features."""
+    return transform_images(_valid(spark, data_dir), [tensors.scale]).select("tensor_id", "image.*")
+
+
 def normalize_gray(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take grey pixels from 0-255 to -1..1."""
     images = _valid(spark, data_dir, channels=1)

@@ -35,6 +35,10 @@ SELECT tensor_id, height, width, CASE WHEN channels = 1 THEN bytes ELSE list_tra
 FROM {_VALID}
 """
 
+SCALE_PIXELS = f"""
+SELECT tensor_id, height, width, channels, list_transform(pixels, lambda x: x::DOUBLE / 255) AS pixels FROM {_VALID}
+"""
+
 NORMALIZE_GRAY = f"""
 SELECT tensor_id, height, width, list_transform(pixels, lambda x: (x::DOUBLE / 255 - 0.5) / 0.5) AS pixels
 FROM {_VALID} WHERE channels = 1

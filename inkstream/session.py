@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Mapping
 from pathlib import Path
@@ -27,6 +28,7 @@ SETTINGS = {
 }
 
 _ARCHIVE = "inkstream-package.zip"
+_shipping = threading.Lock()
 
 
 def create_session(app_name: str = "inkstream", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -42,12 +44,16 @@ def ship_package(spark: SparkSession) -> None:
     A package that was itself imported from an archive came through ``--py-files`` and is there already.
     """
     package = Path(__file__).parent
-    if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
-        return
+    with _shipping:
+        if package.is_dir() and not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
+            path = f"{scratch_folder(spark, 'package')}/{_ARCHIVE}"
+            write_bytes(spark, path, _zipped(package))
+            spark.sparkContext.addPyFile(path)
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_folder(spark, 'package')}/{_ARCHIVE}"
-    write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
+        for module in sorted(package.rglob("*.py")):
+            archive.writestr(zipfile.ZipInfo(module.relative_to(package.parent).as_posix()), module.read_bytes())
+    return content.getvalue()

@@ -1,7 +1,7 @@
 """Streams of newline-delimited messages, in the shape that the streaming jobs take.
 
-Plain text carries neither ids nor times. ``received_at`` is therefore the time of arrival, and
-``message_id`` a hash that a replay reproduces and that equal lines of one arrival share.
+Plain text carries neither ids nor times. ``received_at`` is therefore the wall-clock time at which the
+stream picked a line up, and ``message_id`` a hash that equal lines of one file share. A replay keeps both.
 """
 
 from __future__ import annotations
@@ -19,15 +19,15 @@ def write_lines(lines: DataFrame, folder: str) -> None:
 
 
 def file_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Follow the text files under ``<folder>/split=<split>``. A line arrives when its file was last modified."""
+    """Follow the text files under ``<folder>/split=<split>``."""
     reader = spark.readStream.options(lineSep="\n", recursiveFileLookup=True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    file = F.col("_metadata")
+    file = F.col("_metadata.file_path")
     # The name was escaped twice: once as a partition value, and once more as part of a URI.
-    split = _unescape(_unescape(F.regexp_extract(file["file_path"], ".*/split=([^/]*)/", 1)))
+    split = _unescape(_unescape(F.regexp_extract(file, ".*/split=([^/]*)/", 1)))
     split = F.when(split == _UNNAMED_PARTITION, "").otherwise(split)
-    return _as_messages(reader.text(folder), split, file["file_modification_time"], file["file_path"])
+    return _as_messages(reader.text(folder), split, F.current_timestamp(), file)
 
 
 def socket_lines(spark: SparkSession, host: str, port: int, split: str = "train") -> DataFrame:

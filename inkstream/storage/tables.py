@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from inkstream.operators.groups import latest_per_key
 from inkstream.storage.folders import glob, locate, size_in_bytes
 
-_MARKER = re.compile(r"(?P<path>.*/version=(?P<number>\d+)-since-(?P<since>\d+)-\w+)/_SUCCESS")
+_MARKER = re.compile(r".*/(?P<name>version=(?P<number>\d+)-since-(?P<since>\d+)-\w+)/_SUCCESS")
 
 
 class Version(NamedTuple):
@@ -51,6 +51,7 @@ class VersionedTable:
         self._partition_by = partition_by
         self._file_format = file_format
         self._written: dict[int, str] = {}
+        self._listing: list[Version] | None = None
 
     def versions(self) -> list[Version]:
         """The versions that make up the table, oldest first."""
@@ -91,10 +92,14 @@ class VersionedTable:
         if version.number in self._written:
             system, path = locate(self.spark, self._written.pop(version.number))
             system.delete(path, True)
+            self._listing = [other for other in self._listing if other.number != version.number]
 
     def _finished(self) -> list[Version]:
+        """The writer lists the folder only once, so a stream's triggers do not slow down as versions add up."""
+        if self._listing is not None:
+            return self._listing
         markers = map(_MARKER.fullmatch, glob(self.spark, f"{self.path}/version=*/_SUCCESS"))
-        return sorted(Version(int(m["number"]), int(m["since"]), m["path"]) for m in markers if m)
+        return sorted(Version(int(m["number"]), int(m["since"]), f"{self.path}/{m['name']}") for m in markers if m)
 
     def _write(self, rows: DataFrame, number: int | None = None, since: int | None = None) -> Version:
         finished = self._finished()
@@ -106,10 +111,11 @@ class VersionedTable:
         path = f"{self.path}/version={number:012d}-since-{since}-{uuid.uuid4().hex[:8]}"
         writer = rows.select(*self.schema.names).write.format(self._file_format).partitionBy(*self._partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path)
-        self._written[number] = path
+        written = Version(number, since, path)
+        self._written[number], self._listing = path, sorted([*finished, written])
         for version in set(finished) - set(_live(finished)):
             self.discard(version)
-        return Version(number, since, path)
+        return written
 
 
 class KeyedTable(VersionedTable):

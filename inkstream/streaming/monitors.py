@@ -51,7 +51,7 @@ class ArrivalMonitor(RunningAggregate):
         """The counts, with the ``step`` that a trainer has reached: a window without samples does not advance it."""
         windows = self.table.read()
         is_step = (F.col("n_samples") > 0).cast("int")
-        return Ordering(windows, ["split"], ["window_start"]).running_sums(windows, {"step": is_step})
+        return Ordering(windows, "split", ["window_start"]).running_sums(windows, {"step": is_step})
 
 
 class ConfusionMonitor(RunningAggregate):
@@ -108,7 +108,7 @@ class RunMonitor(StreamJob):
         self.history.merge(batch)
         entries = self.history.read()
         mentioned = batch.select("run_id", F.lit(True).alias("mentioned")).distinct()
-        affected = Ordering(entries, ["run_id"], ["batch_id"]).attach(entries, mentioned).where("mentioned")
+        affected = Ordering(entries, "run_id", ["batch_id"]).attach(entries, mentioned).where("mentioned")
         self._status.upsert(run_status(affected))
 
     def status(self) -> DataFrame:

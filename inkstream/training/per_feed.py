@@ -32,8 +32,8 @@ from inkstream.training.checkpoints import CheckpointError
 from inkstream.training.gradient import Totals
 
 WAVE_ROWS = 8192
+FAN_IN = 64
 
-_FAN_IN = 64
 _SCHEMA = (
     "feed_id bigint, position bigint, n_steps bigint, n bigint, accuracy_sum double, loss_sum double, "
     "weight_norm double, weights binary, moments binary"
@@ -91,7 +91,7 @@ class FeedModels:
         """The batches that no stored model has seen, each with its ``wave`` and its number of ``slices``."""
         position, rows, arrived, limit = F.col("position"), F.col("rows"), F.col("arrived"), F.lit(self._wave_rows)
         batches = materialize(samples.groupBy("feed_id", "position").agg(F.count("*").alias("rows")))
-        ordering = Ordering(batches, ["feed_id"], ["position"])
+        ordering = Ordering(batches, "feed_id", ["position"])
         counted = ordering.running_sums(batches, {"arrived": rows})
         stored = self._table.read().join(counted, ["feed_id", "position"])
         stored = stored.select("feed_id", position.alias("reached"), F.when(F.col("n") == arrived, arrived).alias("seen"))
@@ -120,7 +120,7 @@ class FeedModels:
         totals = self._cogroup(pieces, weights, key, rows, self._tasks.sum_slice, _SLICE_TOTALS)
         add_up = self._tasks.add_up
         while slices > 1:
-            slices = -(-slices // _FAN_IN)
+            slices = -(-slices // FAN_IN)
             parents = totals.withColumn("slice", F.col("slice") % slices)
             totals = parents.groupBy(*key).applyInArrow(lambda group: add_up(group), _SLICE_TOTALS)
         return totals.drop("slice").join(plan.select("feed_id", F.col("position").alias("summed_position")), "feed_id")

@@ -27,6 +27,7 @@ CASES = [
     (files.batch_assign, files_sql.BATCH_ASSIGN, "path"),
     (tensors.shape_validate, tensors_sql.SHAPE_VALIDATE, "tensor_id"),
     (tensors.to_grayscale, tensors_sql.TO_GRAYSCALE, "tensor_id"),
+    (tensors.scale_pixels, tensors_sql.SCALE_PIXELS, "tensor_id"),
     (tensors.normalize_gray, tensors_sql.NORMALIZE_GRAY, "tensor_id"),
     (tensors.normalize_channels, tensors_sql.NORMALIZE_CHANNELS, "tensor_id"),
     (tensors.channel_transpose, tensors_sql.CHANNEL_TRANSPOSE, "tensor_id"),
