@@ -12,7 +12,7 @@ from inkstream.glyphs import BATCH_SIZE, CHECKPOINT_STEPS, TEST_SAMPLES, TRAIN_S
 from inkstream.jobs.fit import FitSettings, train_and_test
 from inkstream.jobs.ingest import ingest_folder
 from inkstream.jobs.predict import classify_tree
-from inkstream.jobs.publish import publish_folder
+from inkstream.jobs.publish import LINES_PER_FILE, publish_folder
 from inkstream.models import BUILT_IN_MODELS, Classifier
 from inkstream.operators.tasks import spread
 from inkstream.operators.transforms import Normalize
@@ -43,8 +43,8 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
 
 def publish(spark: SparkSession, options: Namespace) -> None:
     """Write labelled images as JSON lines for the streaming commands."""
-    files = _images(spark, options)
-    print(publish_folder(files, options.output, options.batch_size, shuffle_seed=options.shuffle_seed).folder)
+    layout = {"shuffle_seed": options.shuffle_seed, "lines_per_file": options.lines_per_file}
+    print(publish_folder(_images(spark, options), options.output, options.batch_size, **layout).folder)
 
 
 def fit(spark: SparkSession, options: Namespace) -> None:
@@ -158,6 +158,7 @@ def _parser() -> ArgumentParser:
     add(ingest, images).add_argument("--strict", action="store_true", help="fail on an unreadable file of a class")
     own = add(publish, images)
     own.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="samples per line")
+    own.add_argument("--lines-per-file", type=int, default=LINES_PER_FILE, help="a stream picks up whole files")
     own.add_argument("--shuffle-seed", type=int, help="mix the classes instead of keeping the order of the folders")
     add(fit, images, model, learning).add_argument("--batch-size", type=int, help="by default it grows with the data")
     add(classify, images, model, saved)
