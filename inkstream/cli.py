@@ -49,7 +49,8 @@ def publish(spark: SparkSession, options: Namespace) -> None:
 
 def fit(spark: SparkSession, options: Namespace) -> None:
     """Train a fresh model on the images of the root train, and report on those of the root test."""
-    settings = FitSettings(options.max_epochs, options.batch_size, optimizer=Adam(options.learning_rate), seed=options.seed)
+    optimizer = Adam(options.learning_rate)
+    settings = FitSettings(options.max_epochs, options.batch_size, optimizer=optimizer, seed=options.seed)
     result = train_and_test(_images(spark, options), BUILT_IN_MODELS[options.model], options.output, settings)
     print(result.report.read().first().text)
 
@@ -71,8 +72,8 @@ def train(spark: SparkSession, options: Namespace) -> None:
 
 def evaluate(spark: SparkSession, options: Namespace) -> None:
     """Evaluate a saved model on a stream of messages."""
-    classifier = _saved_model(spark, options)
-    job = Evaluator(spark, options.output, classifier, _intake(options), options.num_samples or None, options.batch_size)
+    classifier, test_samples = _saved_model(spark, options), options.num_samples or None
+    job = Evaluator(spark, options.output, classifier, _intake(options), test_samples, options.batch_size)
     _follow(job, options)
     job.report.export(options.output)
     print(job.report.read().first().text)
@@ -128,7 +129,8 @@ def _parser() -> ArgumentParser:
 
     def add(command: Callable, *groups: ArgumentParser, split: str | None = None) -> ArgumentParser:
         about = {"help": command.__doc__, "description": command.__doc__}
-        own = commands.add_parser(command.__name__, parents=groups, formatter_class=ArgumentDefaultsHelpFormatter, **about)
+        own = commands.add_parser(command.__name__, parents=groups, **about)
+        own.formatter_class = ArgumentDefaultsHelpFormatter
         own.add_argument("--output", required=True, help="the folder for this job's tables")
         own.add_argument("--quiet", action="store_true", help="log no progress")
         if split:
@@ -139,7 +141,7 @@ def _parser() -> ArgumentParser:
     images, model, saved, learning, stream = (ArgumentParser(add_help=False) for _ in range(5))
     images.add_argument("--images", required=True, help="a tree of <root>/<class>/<file>, or a .parquet table of files")
     model.add_argument("--model", choices=BUILT_IN_MODELS, default="cnn", help="the kind of classifier")
-    saved.add_argument("--checkpoints", required=True, help="a run's checkpoints folder, or a .parquet table of weights")
+    saved.add_argument("--checkpoints", required=True, help="a run's checkpoints, or a .parquet table of weights")
     saved.add_argument("--tag", default=FINAL_TAG, help="the checkpoint to load")
     learning.add_argument("--learning-rate", type=float, default=Adam.learning_rate, help="the step size of Adam")
     learning.add_argument("--max-epochs", type=int, default=FitSettings.max_epochs, help="take no steps beyond these")

@@ -15,7 +15,7 @@ from inkstream.glyphs import BATCH_SIZE
 from inkstream.models import BUILT_IN_MODELS, Classifier, Model
 from inkstream.operators.files import decode_samples, encode_images, label_files, screen_files
 from inkstream.operators.gallery import first_examples, tile
-from inkstream.operators.metrics import METRICS, five_metrics
+from inkstream.operators.metrics import METRICS_SCHEMA, five_metrics
 from inkstream.operators.ordering import Ordering
 from inkstream.operators.samples import assign_batches, draw_samples
 from inkstream.operators.scoring import score, score_each
@@ -71,14 +71,15 @@ def rank_checkpoints(
     """The metrics of every loadable checkpoint over valid samples, with its ``place`` by accuracy.
 
     One pass over the samples serves as many checkpoints as fit into a broadcast of fixed size.
+    Only their results, a row each, come together for ranking.
     """
     per_pass = max(_WEIGHTS_PER_PASS // max(model.size for model in models.values()), 1)
-    schema = "model_name string, tag string, n bigint, " + ", ".join(f"{metric} double" for metric in METRICS)
+    schema = f"model_name string, tag string, n bigint, {METRICS_SCHEMA}"
     results = [samples.sparkSession.createDataFrame([], schema).limit(0)]
     for group in batched(loadable_tags(checkpoints, models.values()).toLocalIterator(), per_pass):
         classifiers = load_checkpoints(checkpoints, [(models[name], tag) for name, tag in group])
         names, tags = (F.lit(list(values))[F.col("member")] for values in zip(*group))
-        metrics = evaluate_each(samples, classifiers).select(names.alias("model_name"), tags.alias("tag"), "n", *METRICS)
+        metrics = evaluate_each(samples, classifiers).withColumns({"model_name": names, "tag": tags}).drop("member")
         results.append(materialize(metrics))
     by_accuracy = Window.orderBy(F.desc("accuracy"), "model_name", "tag")
     return reduce(DataFrame.unionByName, results).withColumn("place", F.row_number().over(by_accuracy))

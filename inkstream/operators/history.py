@@ -14,13 +14,11 @@ from pyspark.sql import functions as F
 from inkstream.functions import settings
 from inkstream.functions.settings import quotient
 from inkstream.operators.groups import latest_per_key
-from inkstream.operators.metrics import METRICS, SMOOTH_METRICS
+from inkstream.operators.metrics import METRICS, METRICS_SCHEMA, SMOOTH_METRICS
 from inkstream.operators.ordering import Ordering
 
 ENTRY_KEY = ("run_id", "batch_id")
-ENTRY_SCHEMA = "run_id bigint, batch_id bigint, logged_at timestamp, n bigint, " + ", ".join(
-    f"{metric} double" for metric in METRICS
-)
+ENTRY_SCHEMA = f"run_id bigint, batch_id bigint, logged_at timestamp, n bigint, {METRICS_SCHEMA}"
 
 
 def number_steps(

@@ -17,6 +17,7 @@ METRICS = ("accuracy", "loss", "macro_precision", "macro_recall", "f1")
 SMOOTH_METRICS = ("smooth_accuracy", "smooth_loss", "smooth_precision", "smooth_recall", "smooth_f1")
 TEST_SCORES = ("test_accuracy", "test_loss", "test_precision", "test_recall", "test_f1")
 
+METRICS_SCHEMA = ", ".join(f"{metric} double" for metric in METRICS)
 TALLY_SCHEMA = "label int, prediction int, n bigint, loss_sum double"
 
 

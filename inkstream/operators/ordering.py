@@ -36,7 +36,8 @@ class Ordering:
         places = outline.select(*self._keys, *order)
         cuts = _choose_cuts(places, self._keys)
         self._num_cuts = len(cuts)
-        self._cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cut.json for cut in cuts)}]"), ArrayType(places.schema)))
+        listed = ",".join(cut.json for cut in cuts)
+        self._cuts = F.sort_array(F.from_json(F.lit(f"[{listed}]"), ArrayType(places.schema)))
         self._is_cut = F.col(key).isin(list({cut[key] for cut in cuts})) if key and cuts else F.lit(not key)
 
     def attach(self, rows: DataFrame, attributes: DataFrame) -> DataFrame:

@@ -65,7 +65,8 @@ def score_each(samples: DataFrame, classifiers: Sequence[Classifier], image: str
 
     schema = ", ".join(f"{name} array<double>" for name in outputs)
     scored = map_column(samples, image, forward, schema, chunk_rows=512)
-    return with_predictions(scored.select("*", F.posexplode(F.array(*outputs)).alias("member", "logits")).drop(*outputs))
+    per_member = scored.select("*", F.posexplode(F.array(*outputs)).alias("member", "logits"))
+    return with_predictions(per_member.drop(*outputs))
 
 
 def with_predictions(rows: DataFrame) -> DataFrame:

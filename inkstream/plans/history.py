@@ -13,7 +13,7 @@ from inkstream.storage.folders import scratch_folder
 
 
 def history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the whole log into a history table in two loads, in which a batch's entries may lie either way round."""
+    """Merge the whole log into a history table in two loads, of which either may hold a batch's latest entry."""
     log = Tables(spark, data_dir).read("metric_history")
     table = HistoryTable(spark, scratch_folder(spark, "history"))
     in_first_load = F.xxhash64("run_id", "batch_id", "logged_at") < 0

@@ -85,7 +85,7 @@ def reshape_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_convert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store samples as dense MLlib vectors with their labels, and read them back as arrays."""
-    stored = store_vectors(Tables(spark, data_dir).spread("glyph_samples"), scratch_folder(spark, "vectors"))
+    stored = store_vectors(Tables(spark, data_dir).read("glyph_samples"), scratch_folder(spark, "vectors"))
     return from_vectors(stored)
 
 

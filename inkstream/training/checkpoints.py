@@ -147,7 +147,8 @@ def load_checkpoints(checkpoints: DataFrame, wanted: Sequence[tuple[Model, str]]
 
 def _assemble(model: Model, tensors: pa.Table) -> Classifier:
     stored = dict(zip(tensors["tensor"].to_pylist(), tensors["weights"]))
-    return Classifier(model, np.concatenate([stored[name].values.to_numpy() for name in model.shapes], dtype=np.float64))
+    in_order = [stored[name].values.to_numpy() for name in model.shapes]
+    return Classifier(model, np.concatenate(in_order, dtype=np.float64))
 
 
 def _layout(models: Iterable[Model]) -> Column:

@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from inkstream.functions.settings import quotient
 from inkstream.models import Classifier, Model
+from inkstream.operators.metrics import SMOOTH_METRICS
 from inkstream.operators.ordering import Ordering
 from inkstream.operators.scoring import broadcast_weights
 from inkstream.operators.tasks import cores
@@ -30,14 +31,12 @@ from inkstream.storage.tables import KeyedTable
 from inkstream.training.adam import Adam
 from inkstream.training.checkpoints import CheckpointError
 from inkstream.training.gradient import Totals
+from inkstream.training.progress import PROGRESS_SCHEMA, SUMMARY_SCHEMA, Progress
 
 WAVE_ROWS = 8192
 FAN_IN = 64
 
-_SCHEMA = (
-    "feed_id bigint, position bigint, n_steps bigint, n bigint, accuracy_sum double, loss_sum double, "
-    "weight_norm double, weights binary, moments binary"
-)
+_SCHEMA = f"feed_id bigint, {SUMMARY_SCHEMA}, {PROGRESS_SCHEMA}"
 _SLICE_TOTALS = "feed_id bigint, slice bigint, totals binary"
 
 
@@ -53,9 +52,9 @@ class FeedModels:
         self._tasks = _FeedTasks(start.model, optimizer, initial, to_arrow_schema(self._table.schema))
 
     def summary(self) -> DataFrame:
-        """Per feed: its steps, its samples, its mean accuracy and loss over the steps, and its weights' norm."""
-        means = ((F.col(f"{name}_sum") / F.col("n_steps")).alias(f"smooth_{name}") for name in ("accuracy", "loss"))
-        return self._table.read().select("feed_id", "n_steps", "n", *means, "weight_norm")
+        """Per feed: its ``n_steps``, its ``n`` samples, each metric's mean over the steps, and its weights' norm."""
+        counts = (F.col("step").alias("n_steps"), F.col("samples_seen").alias("n"))
+        return self._table.read().select("feed_id", *counts, *SMOOTH_METRICS, "weight_norm")
 
     def classifier(self, feed_id: int) -> Classifier:
         """One feed's model, ready to score with."""
@@ -93,8 +92,10 @@ class FeedModels:
         batches = materialize(samples.groupBy("feed_id", "position").agg(F.count("*").alias("rows")))
         ordering = Ordering(batches, "feed_id", ["position"])
         counted = ordering.running_sums(batches, {"arrived": rows})
+        # A stored model is of use only if it has seen as many samples as have arrived up to its position.
+        seen = F.when(F.col("samples_seen") == arrived, arrived).alias("seen")
         stored = self._table.read().join(counted, ["feed_id", "position"])
-        stored = stored.select("feed_id", position.alias("reached"), F.when(F.col("n") == arrived, arrived).alias("seen"))
+        stored = stored.select("feed_id", position.alias("reached"), seen)
 
         is_due = position <= F.greatest("reached", F.lit(until))
         is_unseen = F.col("seen").isNull() | (position > F.col("reached"))
@@ -115,8 +116,15 @@ class FeedModels:
         key = ["feed_id", "slice"]
         identity = F.xxhash64(*samples.drop("image").columns)
         pieces = samples.select("feed_id", F.pmod(identity, "slices").alias("slice"), "label", "image")
-        every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
-        weights = plan.select("feed_id", every_slice).join(models.select("feed_id", "weights"), "feed_id")
+        # The weights are copied to their slices in two stages, so that no task writes all copies for a feed.
+        first, last = F.col("first"), F.col("slices") - 1
+        following = F.sequence(first, F.least(first + FAN_IN - 1, last))
+        weights = (
+            plan.join(models.select("feed_id", "weights"), "feed_id")
+            .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(FAN_IN))))
+            .repartition(cores(plan.sparkSession), "feed_id", first)
+            .select("feed_id", F.explode(following).alias("slice"), "weights")
+        )
         totals = self._cogroup(pieces, weights, key, rows, self._tasks.sum_slice, _SLICE_TOTALS)
         add_up = self._tasks.add_up
         while slices > 1:
@@ -145,45 +153,35 @@ class _FeedTasks:
 
     def advance(self, samples: pa.Table, stored: pa.Table) -> pa.Table:
         """Take the step of the summed large batch, if there is one, and then a step per position of ``samples``."""
-        state = {name: value for row in stored.to_pylist() for name, value in row.items() if value is not None}
-        row = {name: state.get(name, 0) for name in ("n_steps", "n", "accuracy_sum", "loss_sum")}
-        weights = self._weights(state.get("weights"))
-        m, v = np.frombuffer(state["moments"]).reshape(2, -1) if "moments" in state else np.zeros((2, len(weights)))
-
-        samples = samples.sort_by("position").combine_chunks()
-        positions, starts, counts = np.unique(samples["position"].to_numpy(), return_index=True, return_counts=True)
-        batches = [(position, samples.slice(start, count)) for position, start, count in zip(positions, starts, counts)]
-        if "totals" in state:
-            batches.insert(0, (state["summed_position"], None))
-        for position, batch in batches:
+        (row,) = stored.to_pylist() or [{"feed_id": samples["feed_id"][0].as_py()}]
+        progress = Progress.from_row(row) if row.get("step") else Progress.at_start(self.initial.value[0])
+        if row.get("totals"):
             totals = Totals(self.model)
-            if batch is None:
-                totals.add_packed(state["totals"])
-            else:
-                totals.add_samples(weights, batch["image"].chunk(0), batch["label"].chunk(0))
-            for name, amount in zip(row, (1, totals.n, *totals.metrics()[:2])):
-                row[name] += amount
-            weights, m, v = self.optimizer.update(weights, m, v, totals.gradient, row["n_steps"])
-
-        row |= {"feed_id": state["feed_id"] if state else samples["feed_id"][0].as_py(), "position": position}
-        row |= {"weight_norm": np.linalg.norm(weights), "weights": weights.tobytes(), "moments": b"".join((m, v))}
-        return pa.Table.from_pylist([row], self.schema)
+            totals.add_packed(row["totals"])
+            progress = progress.after(row["summed_position"], totals, self.optimizer)
+        positions = samples["position"].to_numpy()
+        for position in np.unique(positions).tolist():
+            totals = self._sum(samples.filter(positions == position), progress.weights)
+            progress = progress.after(position, totals, self.optimizer)
+        return pa.Table.from_pylist([row | progress.summary() | progress.to_row()], self.schema)
 
     def sum_slice(self, samples: pa.Table, stored: pa.Table) -> pa.Table:
-        totals = Totals(self.model)
-        if samples.num_rows:
-            weights = self._weights(stored["weights"][0].as_py() if stored.num_rows else None)
-            totals.add_samples(weights, samples["image"].combine_chunks(), samples["label"].combine_chunks())
-        return _with_totals(samples if samples.num_rows else stored, totals)
+        """The totals of one slice of a large batch, at its feed's stored weights or else the initial ones."""
+        weights = np.frombuffer(stored["weights"][0].as_py()) if stored.num_rows else self.initial.value[0]
+        return _with_totals(samples if samples.num_rows else stored, self._sum(samples, weights))
 
     def add_up(self, slices: pa.Table) -> pa.Table:
+        """The totals of up to ``FAN_IN`` slices together."""
         totals = Totals(self.model)
         for packed in slices["totals"]:
             totals.add_packed(packed.as_buffer())
         return _with_totals(slices, totals)
 
-    def _weights(self, stored: bytes | None) -> np.ndarray:
-        return self.initial.value[0] if stored is None else np.frombuffer(stored)
+    def _sum(self, samples: pa.Table, weights: np.ndarray) -> Totals:
+        totals = Totals(self.model)
+        for batch in samples.to_batches():
+            totals.add_samples(weights, batch["image"], batch["label"])
+        return totals
 
 
 def _with_totals(group: pa.Table, totals: Totals) -> pa.Table:

@@ -70,7 +70,9 @@ def test_query_matches_its_statement(spark, data_dir, query, statement, key):
 
 
 def test_loss_quantiles_are_losses_of_nearly_the_right_rank(spark, data_dir):
-    statement = f"WITH {evaluation_sql.VALID_OUTPUTS} SELECT label, list(loss ORDER BY loss) AS losses FROM valid GROUP BY 1"
+    statement = f"""
+    WITH {evaluation_sql.VALID_OUTPUTS} SELECT label, list(loss ORDER BY loss) AS losses FROM valid GROUP BY label
+    """
     losses = {row["label"]: row["losses"] for row in run_sql(statement, data_dir)}
     result = evaluation.loss_quantiles(spark, data_dir).collect()
     assert {row.label: row.n for row in result} == {label: len(own) for label, own in losses.items()}

@@ -13,7 +13,11 @@ from tests.support.imageio import ImageIO
 
 def ingest(codecs, file):
     image, segments = codecs.read(file["content"]), file["path"].split("/")
-    faults = {"misplaced": len(segments) != 3, "unknown_class": segments[1] not in plain.LABELS, "unreadable": image is None}
+    faults = {
+        "misplaced": len(segments) != 3,
+        "unknown_class": segments[1] not in plain.LABELS,
+        "unreadable": image is None,
+    }
     status = next((name for name, applies in faults.items() if applies), "ok")
     row = file | {"root": segments[0], "segments": segments, "status": status, "image": image}
     if status != "ok":
@@ -93,8 +97,10 @@ def test_publish_dataset(spark, data_dir, tree):
 
 
 def test_refresh_sample_table(spark, data_dir, tree, winners):
-    final = [file | {"changed": False, "updated_at": file["modified_at"]} for file in tree if file["path"] not in winners]
-    final += [put | {"changed": True, "updated_at": put["changed_at"]} for put in winners.values() if put["kind"] != "delete"]
+    untouched = [file for file in tree if file["path"] not in winners]
+    puts = [change for change in winners.values() if change["kind"] != "delete"]
+    final = [file | {"changed": False, "updated_at": file["modified_at"]} for file in untouched]
+    final += [put | {"changed": True, "updated_at": put["changed_at"]} for put in puts]
     expected = [file | {"checksum": plain.checksum(file["pixels"])} for file in final if file["status"] == "ok"]
     assert_rows(files.refresh_sample_table(spark, data_dir), expected, "path")
 

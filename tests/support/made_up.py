@@ -41,10 +41,14 @@ def message(message_id, seconds, labels, feed_id=1):
     return {"message_id": message_id, "feed_id": feed_id, "split": "train", "received_at": at(seconds), "line": line}
 
 
-def samples(count, classes=4):
-    return [
-        {"sample_id": 3 * i, "split": "train", "label": i % classes, "pixels": glyph(i % classes, i)} for i in range(count)
-    ]
+def samples(count):
+    return [{"sample_id": 3 * i, "split": "train", "label": i % 4, "pixels": glyph(i % 4, i)} for i in range(count)]
+
+
+def change(change_id, name, seconds, content):
+    """A put of a file in ``train/A``, or its deletion if there is no content."""
+    row = {"change_id": change_id, "path": f"train/A/{name}", "changed_at": at(seconds), "content": content}
+    return row | {"kind": "delete" if content is None else "put"}
 
 
 def classifier(model, seed=0):

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 
 NAMES = "ABCDEFGHIJKLMNOPQRSTUVWXYZ123456789@#$&"
 LABELS = {name: label for label, name in enumerate(NAMES)} | {"0": 14}
+METRICS = ("accuracy", "loss", "macro_precision", "macro_recall", "f1")
 
 
 @functools.cache
@@ -98,8 +99,8 @@ def message_samples(lines, split=None):
             if not sample_defect(fields):
                 features = np.array(list(fields.values())[:-1])
                 sample = {"pos": pos, "label": int(fields["label"]), "window_start": window_start(line["received_at"])}
-                pixels = np.floor(255 * features + 0.5).clip(0, 255)
-                samples.append(line | sample | {"features": features, "input": (features - 0.5) / 0.5, "pixels": pixels})
+                sample |= {"input": (features - 0.5) / 0.5, "pixels": np.floor(255 * features + 0.5).clip(0, 255)}
+                samples.append(line | sample | {"features": features})
     return samples
 
 
@@ -248,8 +249,8 @@ class Training:
             self.predictions += scored
             row["weight_norm"] = norm(self.weights.values())
             row["weight_shift"] = norm(self.weights[name] - start[name] for name in start)
-            for name in ("accuracy", "loss"):
-                row[f"smooth_{name}"] = np.mean([earlier[name] for earlier in self.history])
+            for name in METRICS:
+                row[f"smooth_{name.removeprefix('macro_')}"] = np.mean([earlier[name] for earlier in self.history])
 
 
 def train_by_window(start, samples):
@@ -273,7 +274,7 @@ def evaluation_steps(scored, total_batches):
     steps = []
     for step, (start, window) in enumerate(grouped(scored, "window_start").items(), start=1):
         steps.append({"step": step, "window_start": start, **metrics(window)})
-        for name in ("accuracy", "loss", "macro_precision", "macro_recall", "f1"):
+        for name in METRICS:
             steps[-1][f"test_{name.removeprefix('macro_')}"] = sum(row[name] for row in steps) / (total_batches or step)
     return steps
 
@@ -283,7 +284,8 @@ def previews(samples):
     for start, window in grouped(samples, "window_start").items():
         end = start + timedelta(seconds=4)
         for idx, sample in enumerate(window):
-            names = {"file_name": f"train_image_{end:%F %T}_{idx}.png", "caption": f"Training Image {idx} | Batch {end:%F %T}"}
+            time = f"{end:%F %T}"
+            names = {"file_name": f"train_image_{time}_{idx}.png", "caption": f"Training Image {idx} | Batch {time}"}
             rows.append(sample | names | {"batch_time": end, "idx": idx, "checksum": checksum(sample["pixels"])})
     return rows
 

@@ -13,6 +13,7 @@ from inkstream.plans.files import image_folder_scan
 from inkstream.sources.tree import read_tree, write_tree
 from tests.support import made_up, plain
 from tests.support.compare import assert_rows
+from tests.support.made_up import change
 from tests.support.session import physical_plan, setting
 
 PICTURE = made_up.glyph_file(0)
@@ -109,14 +110,11 @@ def test_batches_are_recovered_from_files_that_several_tasks_read(spark, output,
 
 
 def test_merged_changes_give_the_final_tree_in_any_order(spark, output):
-    def change(change_id, name, seconds, content):
-        kind = "delete" if content is None else "put"
-        return dict(change_id=change_id, path=f"train/A/{name}", changed_at=made_up.at(seconds), kind=kind, content=content)
-
     names = ("kept", "replaced", "deleted", "spoilt")
     tree = [{"path": f"train/A/{name}", "modified_at": made_up.at(99), "content": PICTURE} for name in names]
-    newer = [change(2, "replaced", 5, made_up.glyph_file(2)), change(3, "deleted", 5, None), change(4, "spoilt", 5, b"?")]
-    older = [change(1, "replaced", 5, made_up.glyph_file(1)), change(9, "deleted", 4, PICTURE), change(8, "new", 0, PICTURE)]
+    old, new = made_up.glyph_file(1), made_up.glyph_file(2)
+    newer = [change(2, "replaced", 5, new), change(3, "deleted", 5, None), change(4, "spoilt", 5, b"?")]
+    older = [change(1, "replaced", 5, old), change(9, "deleted", 4, PICTURE), change(8, "new", 0, PICTURE)]
     table = SampleTable(spark, output)
     table.load(made_up.frame(spark, "image_files", tree))
     for delivery in (newer, [*older, change(7, "absent", 0, None)], newer + older):
@@ -131,7 +129,7 @@ def test_merged_changes_give_the_final_tree_in_any_order(spark, output):
 
 def test_bad_tensors_are_quarantined_whole_or_fail_a_strict_job(spark, output):
     shape = {"height": 1, "width": 1, "channels": 1}
-    rows = [{"tensor_id": 1, "image": shape | {"pixels": [7.0]}}, {"tensor_id": 2, "image": shape | {"pixels": [1.0, 2.0]}}]
+    rows = [{"tensor_id": len(pixels), "image": shape | {"pixels": pixels}} for pixels in ([7.0], [1.0, 2.0])]
     tensors = made_up.frame(spark, "image_tensors", rows)
     (rejected,) = validate_tensors(tensors, output).quarantined.collect()
     assert (rejected.tensor_id, rejected.reason, rejected.image.pixels) == (2, "bad_count", [1.0, 2.0])

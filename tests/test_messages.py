@@ -13,6 +13,9 @@ from tests.support.compare import assert_rows
 from tests.support.session import physical_plan
 
 GOOD = '{"a": 0.5, "b": 1, "label": 3}'
+NO_NUMBERS = ('"x"', '""', '"0.5"', '"NaN"', '"N\\u0061N"', '"-Infinity"', "+INF", "true", "[1]", "{}", "01", ".5")
+BAD_FEATURES = ("null", "NaN", "1e999", "-Infinity")
+BAD_LABELS = ("null", "NaN", "-1", "39", "2.5", "1e300")
 
 ILL_FORMED = [
     None,
@@ -34,7 +37,7 @@ ILL_FORMED = [
     *(f'{{"0": {GOOD}, "1": {value}}}' for value in ("null", "1", '""', '"text"', "[]")),
     *(
         f'{{"0": {{"a": {value}, "b": {other}, "label": 3}}, "1": {GOOD}}}'
-        for value in ('"x"', '""', '"0.5"', '"NaN"', '"N\\u0061N"', '"-Infinity"', "+INF", "true", "[1]", "{}", "01", ".5")
+        for value in NO_NUMBERS
         for other in ("1", "NaN")
     ),
 ]
@@ -69,8 +72,8 @@ def test_a_sample_gets_the_first_reason_that_applies_and_its_neighbours_stay(spa
         ('{"label": 3, "a": 0, "b": 1}', "label_not_last"),
         ('{"a": 0, "b": 1, "Label": 3}', "label_not_last"),
         ('{"a": null, "label": 99}', "bad_count"),
-        *((f'{{"a": 0, "b": {value}, "label": null}}', "bad_feature") for value in ("null", "NaN", "1e999", "-Infinity")),
-        *((f'{{"a": 0, "b": 1, "label": {value}}}', "bad_label") for value in ("null", "NaN", "-1", "39", "2.5", "1e300")),
+        *((f'{{"a": 0, "b": {value}, "label": null}}', "bad_feature") for value in BAD_FEATURES),
+        *((f'{{"a": 0, "b": 1, "label": {value}}}', "bad_label") for value in BAD_LABELS),
         ('{"a": -7, "b": 1e9, "label": 38.0}', None),
     ]
     text = "{" + ", ".join(f'"{key}": {sample}' for key, (sample, _) in enumerate(cases)) + "}"
@@ -84,7 +87,8 @@ def test_a_sample_gets_the_first_reason_that_applies_and_its_neighbours_stay(spa
 
 def test_filtering_does_not_repeat_the_parsing(spark, data_dir):
     screened = screen_messages(Tables(spark, data_dir).read("message_lines"))
-    assert physical_plan(accepted_samples(screened)).count("from_json") == physical_plan(screened).count("from_json") > 0
+    filtered, unfiltered = (physical_plan(rows).count("from_json") for rows in (accepted_samples(screened), screened))
+    assert filtered == unfiltered > 0
 
 
 def test_strict_mode_fails_only_on_bad_input(spark, output):

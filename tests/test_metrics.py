@@ -58,8 +58,8 @@ def test_scores_are_divided_by_the_assumed_batch_count(spark, outputs, batch_siz
     configs = made_up.frame(spark, "run_configs", [{"run_id": 1, "batch_size": batch_size}])
     scores = evaluation.cumulative_run_scores(outputs, configs)
     expected = [
-        {"step": step, "total_batches": total, "test_accuracy": so_far / total if total else None, "mean_accuracy": mean}
-        for step, so_far, mean in ((1, 0.5, 0.5), (2, 0.5, 0.25), (3, 1.5, 0.5))
+        dict(step=step, total_batches=total, test_accuracy=summed / total if total else None, mean_accuracy=mean)
+        for step, summed, mean in ((1, 0.5, 0.5), (2, 0.5, 0.25), (3, 1.5, 0.5))
     ]
     assert_rows(scores.select(*expected[0]), expected, "step")
 
@@ -79,14 +79,16 @@ def test_a_rerun_replaces_the_reports(spark, outputs, output, tmp_path):
 def test_running_means_skip_nulls_and_keep_a_nan(spark):
     losses = [None, 2.0, None, 4.0, math.nan, *[1.0] * 25]
     rows = [entry(10 * batch_id, seconds=5, loss=loss) for batch_id, loss in enumerate(losses)]
-    rows += [entry(10, seconds=1, loss=99.0), entry(15, n=0, loss=99.0), entry(25, loss=99.0), entry(25, seconds=1, n=0)]
+    rows += [entry(10, seconds=1, loss=99.0), entry(15, n=0, loss=99.0)]
+    rows += [entry(25, loss=99.0), entry(25, seconds=1, n=0)]
     steps = history.smooth_metrics(made_up.frame(spark, "metric_history", rows)).select("step", "smooth_loss")
     means = [None, 2.0, 2.0, 3.0, *[math.nan] * 26]
     assert_rows(steps, [{"step": step, "smooth_loss": mean} for step, mean in enumerate(means, start=1)], "step")
 
 
 def test_logged_runs_and_live_runs_tag_the_same_steps(spark, output):
-    log = made_up.frame(spark, "metric_history", [entry(i, run_id=run, f1=i / 8) for i in range(12) for run in (1, 2, 3)])
+    entries = [entry(i, run_id=run, f1=i / 8) for i in range(12) for run in (1, 2, 3)]
+    log = made_up.frame(spark, "metric_history", entries)
     small = {"run_id": 1, "num_samples": 17, "batch_size": 4, "ckpt_interval_batch": 2}
     configs = made_up.frame(spark, "run_configs", [small, {"run_id": 2, "num_samples": 2**63 - 1, "batch_size": 1}])
     tagged = history.with_progress(history.number_steps(log, configs)).where("tag is not null").collect()

@@ -40,7 +40,8 @@ def test_no_task_gets_the_whole_hot_key(spark, skewed):
         setting(spark, "spark.sql.shuffle.partitions", "32"),
     ):
         ordering = Ordering(skewed, "key", ["at"])
-        for result in (ordering.running_sums(skewed, {"step": F.lit(1)}, attributes), ordering.attach(skewed, attributes)):
+        summed = ordering.running_sums(skewed, {"step": F.lit(1)}, attributes)
+        for result in (summed, ordering.attach(skewed, attributes)):
             tasks = [row.task for row in result.withColumn("task", F.spark_partition_id()).collect()]
             assert max(map(tasks.count, set(tasks))) < 600
             assert_rows(result.drop("step"), skewed.join(attributes, "key", "left"), "id")

@@ -37,7 +37,8 @@ def test_failed_and_unfinished_writes_are_never_read(spark, output):
     written = table.replace(rows(spark, range(2), 1))
     with pytest.raises(Exception, match="made-up failure"):
         table.replace(rows(spark, range(2), 2).withColumn("value", F.raise_error(F.lit("made-up failure")).cast("int")))
-    shutil.copytree(written.path, f"{output}/version=000000000001-since-1-torn", ignore=shutil.ignore_patterns("_SUCCESS"))
+    torn = f"{output}/version=000000000001-since-1-torn"
+    shutil.copytree(written.path, torn, ignore=shutil.ignore_patterns("_SUCCESS"))
     assert content(table) == content(VersionedTable(spark, output, SCHEMA)) == [(0, 1), (1, 1)]
     table.replace(rows(spark, range(1), 3))
     assert content(VersionedTable(spark, output, SCHEMA)) == [(0, 3)]
@@ -55,7 +56,8 @@ def test_only_superseded_versions_of_the_same_run_are_removed(spark, output):
 
 def test_upserts_replace_all_rows_of_a_key_and_survive_folding(spark, output):
     table, expected, oldest = KeyedTable(spark, output, SCHEMA, ["key"], max_versions=2), {}, set()
-    for value, keys in enumerate([range(900), range(2), range(1, 4), range(0), range(3, 5), range(4, 4000), range(9), range(1)]):
+    loads = [range(900), range(2), range(1, 4), range(0), range(3, 5), range(4, 4000), range(9), range(1)]
+    for value, keys in enumerate(loads):
         copies = 1 + value % 2
         table.upsert(rows(spark, keys, value).withColumn("copy", F.explode(F.lit(list(range(copies))))))
         expected |= {key: [(key, value)] * copies for key in keys}
