@@ -18,8 +18,8 @@ from inkstream.operators.tasks import spread
 from inkstream.operators.transforms import Normalize
 from inkstream.session import create_session
 from inkstream.sources.lines import file_lines, socket_lines
-from inkstream.sources.tree import read_tree
-from inkstream.streaming.base import Intake, StreamJob
+from inkstream.sources.tree import read_tree, read_tree_as_png
+from inkstream.streaming.base import Intake, MessageJob
 from inkstream.streaming.evaluation import Evaluator
 from inkstream.streaming.pictures import Galleries, Previews
 from inkstream.streaming.training import Trainer
@@ -43,7 +43,7 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
 
 def publish(spark: SparkSession, options: Namespace) -> None:
     """Write labelled images as JSON lines for the streaming commands."""
-    layout = {"shuffle_seed": options.shuffle_seed, "lines_per_file": options.lines_per_file}
+    layout = {"shuffle_seed": options.shuffle_seed, "lines_per_file": options.lines_per_file, "passes": options.passes}
     print(publish_folder(_images(spark, options), options.output, options.batch_size, **layout).folder)
 
 
@@ -67,36 +67,22 @@ def train(spark: SparkSession, options: Namespace) -> None:
     schedule = Schedule(steps_per_epoch, options.checkpoint_epochs, options.checkpoint_steps)
     optimizer = Adam(options.learning_rate)
     job = Trainer(spark, options.output, start, optimizer, schedule, _intake(options), max_epochs=options.max_epochs)
-    _follow(job, options)
+    _follow(job, options, Previews(spark, options.output, job.intake) if options.previews else None)
 
 
 def evaluate(spark: SparkSession, options: Namespace) -> None:
     """Evaluate a saved model on a stream of messages."""
     classifier, test_samples = _saved_model(spark, options), options.num_samples or None
     job = Evaluator(spark, options.output, classifier, _intake(options), test_samples, options.batch_size)
-    _follow(job, options)
+    _follow(job, options, Galleries(spark, options.output, classifier) if options.galleries else None)
     job.report.export(options.output)
     print(job.report.read().first().text)
 
 
-def previews(spark: SparkSession, options: Namespace) -> None:
-    """Store a picture of every sample in a stream of messages."""
-    job = Previews(spark, options.output, _intake(options))
-    _follow(job, options)
-    job.export(f"{options.output}/images")
-
-
-def galleries(spark: SparkSession, options: Namespace) -> None:
-    """Keep a sheet of examples for each class that a saved model predicts in a stream of messages."""
-    job = Galleries(spark, options.output, _saved_model(spark, options), intake=_intake(options))
-    _follow(job, options)
-    job.export(f"{options.output}/images")
-
-
 def _images(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.images.endswith(".parquet"):
         return spread(spark.read.parquet(options.images), "path")
-    return read_tree(spark, options.images)
+    return (read_tree_as_png if options.any_format else read_tree)(spark, options.images)
 
 
 def _saved_model(spark: SparkSession, options: Namespace) -> Classifier:
@@ -110,17 +96,21 @@ def _intake(options: Namespace) -> Intake:
     return Intake([normalize], window_seconds=options.interval, strict=options.strict)
 
 
-def _follow(job: StreamJob, options: Namespace) -> None:
+def _follow(job: MessageJob, options: Namespace, pictures: Previews | Galleries | None) -> None:
+    if pictures:
+        job.share_samples_with(pictures)
     if options.socket:
         host, _, port = options.socket.rpartition(":")
         lines = socket_lines(job.spark, host, int(port), options.split)
     else:
         lines = file_lines(job.spark, f"{options.lines}/split={options.split}", options.files_per_trigger)
     if options.socket or options.watch:
-        job.start(lines, options.interval).awaitTermination()
+        job.follow(lines, options.interval)
     else:
         job.catch_up(lines)
     job.finish()
+    if pictures:
+        pictures.export(f"{options.output}/images")
 
 
 def _parser() -> ArgumentParser:
@@ -140,6 +130,7 @@ def _parser() -> ArgumentParser:
 
     images, model, saved, learning, stream = (ArgumentParser(add_help=False) for _ in range(5))
     images.add_argument("--images", required=True, help="a tree of <root>/<class>/<file>, or a .parquet table of files")
+    images.add_argument("--any-format", action="store_true", help="decode a tree with Spark's own image source")
     model.add_argument("--model", choices=BUILT_IN_MODELS, default="cnn", help="the kind of classifier")
     saved.add_argument("--checkpoints", required=True, help="a run's checkpoints, or a .parquet table of weights")
     saved.add_argument("--tag", default=FINAL_TAG, help="the checkpoint to load")
@@ -160,6 +151,7 @@ def _parser() -> ArgumentParser:
     add(ingest, images).add_argument("--strict", action="store_true", help="fail on an unreadable file of a class")
     own = add(publish, images)
     own.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="samples per line")
+    own.add_argument("--passes", type=int, default=1, help="how often to repeat each split")
     own.add_argument("--lines-per-file", type=int, default=LINES_PER_FILE, help="a stream picks up whole files")
     own.add_argument("--shuffle-seed", type=int, help="mix the classes instead of keeping the order of the folders")
     add(fit, images, model, learning).add_argument("--batch-size", type=int, help="by default it grows with the data")
@@ -169,9 +161,9 @@ def _parser() -> ArgumentParser:
     own.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="the assumed size of a batch")
     own.add_argument("--checkpoint-epochs", type=int, default=1, help="epochs between checkpoints")
     own.add_argument("--checkpoint-steps", type=int, default=CHECKPOINT_STEPS, help="steps between those of one epoch")
+    own.add_argument("--previews", action="store_true", help="also store a picture of every sample")
     own = add(evaluate, stream, model, saved, split="test")
     own.add_argument("--num-samples", type=int, default=TEST_SAMPLES, help="the assumed total; 0 averages the batches")
     own.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="the assumed size of a batch")
-    add(previews, stream, split="train")
-    add(galleries, stream, model, saved, split="test")
+    own.add_argument("--galleries", action="store_true", help="also keep a sheet of examples per predicted class")
     return parser

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from inkstream.functions.arrays import all_within
 from inkstream.functions.logits import is_label
+from inkstream.functions.settings import quotient
 from inkstream.glyphs import BATCH_SIZE, NUM_CLASSES, NUM_PIXELS
 from inkstream.operators.groups import top_per_key
 from inkstream.operators.ordering import Ordering
@@ -51,9 +52,9 @@ def assign_batches(samples: DataFrame, ordering: Ordering, batch_size: int = BAT
     )
 
 
-def repeat_epochs(batches: DataFrame, epochs: int, num_samples: int, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Repeat one pass over ``num_samples`` for each ``epoch`` from 0, with ``batch_id`` running on across passes."""
-    per_epoch = F.lit(-(-num_samples // batch_size)).cast("bigint")
+def repeat_epochs(batches: DataFrame, epochs: int, size: Column | int, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Repeat one pass over ``size`` samples for each ``epoch`` from 0, with ``batch_id`` running on across passes."""
+    per_epoch = quotient(F.lit(size).cast("bigint") + (batch_size - 1), F.lit(batch_size))
     passes = batches.withColumn("epoch", F.explode(F.lit(list(range(epochs))).cast("array<int>")))
     return passes.withColumn("batch_id", F.col("epoch") * per_epoch + F.col("batch_id"))
 

@@ -20,9 +20,6 @@ SETTINGS = {
     # Rows hold whole images or messages of over a megabyte, so the default batches are far too large.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.sql.inMemoryColumnarStorage.batchSize": "1024",
-    # Images and messages compress some thirtyfold, so a task's share of stored bytes should be small.
-    "spark.sql.files.maxPartitionBytes": "32m",
-    "spark.sql.files.openCostInBytes": "512k",
     # Streams that accept rows of any lateness keep one key per row, which must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkstream.functions.paths import unescape
+
 _UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -25,7 +27,7 @@ def file_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | No
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     file = F.col("_metadata.file_path")
     # The name was escaped twice: once as a partition value, and once more as part of a URI.
-    split = _unescape(_unescape(F.regexp_extract(file, ".*/split=([^/]*)/", 1)))
+    split = unescape(unescape(F.regexp_extract(file, ".*/split=([^/]*)/", 1)))
     split = F.when(split == _UNNAMED_PARTITION, "").otherwise(split)
     return _as_messages(reader.text(folder), split, F.current_timestamp(), file)
 
@@ -36,10 +38,6 @@ def socket_lines(spark: SparkSession, host: str, port: int, split: str = "train"
     return _as_messages(text, F.lit(split), F.col("timestamp"), F.col("timestamp"))
 
 
-def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
 def _as_messages(text: DataFrame, split: Column, received_at: Column, arrival: Column) -> DataFrame:
     return text.select(
         F.xxhash64(arrival, "value").alias("message_id"),

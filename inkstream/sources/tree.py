@@ -11,14 +11,17 @@ import posixpath
 from collections.abc import Iterator
 from itertools import batched
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkstream.operators.tasks import cores
+from inkstream.formats import png
+from inkstream.functions.paths import unescape
+from inkstream.operators.tasks import cores, map_column
 from inkstream.session import ship_package
-from inkstream.storage.folders import materialize
+from inkstream.storage.folders import locate, materialize
 
 _LISTING = "path string, modified_at timestamp, size_bytes bigint, is_folder boolean"
 _LISTING_TYPES = pa.schema(
@@ -43,6 +46,29 @@ def read_tree(spark: SparkSession, top: str) -> DataFrame:
     return listing.repartition(tasks, "path").withColumn("content", _content(top, F.col("path")))
 
 
+def read_tree_as_png(spark: SparkSession, top: str) -> DataFrame:
+    """The ``path`` and ``content`` of a tree's files, decoded by Spark's ``image`` source and handed on as PNG.
+
+    That covers every format the JVM knows, such as GIF, TIFF and progressive JPEG, but shares the limits of
+    ``binaryFile`` and accepts a JPEG that is cut off. ``content`` is null where decoding fails.
+    """
+
+    def to_png(images: pa.Array) -> list[pa.Array]:
+        def encode(image: dict) -> bytes:
+            bgr = np.frombuffer(image["data"], np.uint8).reshape(image["height"], image["width"], -1)
+            return png.encode(bgr[:, :, 2::-1])
+
+        return [pa.array([encode(image) if image["data"] else None for image in images.to_pylist()], pa.binary())]
+
+    ship_package(spark)
+    system, folder = locate(spark, top)
+    prefix = system.makeQualified(folder).toUri().getPath()
+    absolute = unescape(F.regexp_replace("image.origin", "^[^/]*(//[^/]*)?", ""))
+    images = spark.read.format("image").option("recursiveFileLookup", True).load(top)
+    located = images.withColumn("path", F.substr(absolute, F.lit(len(prefix) + 2)))
+    return map_column(located, "image", to_png, "content binary", chunk_rows=64)
+
+
 def write_tree(files: DataFrame, top: str) -> None:
     """Write each row's ``content`` to its relative ``path`` below ``top``. A retried task writes the same files."""
     top = _absolute(top)

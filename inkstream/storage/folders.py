@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -59,8 +61,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table, so that no lost executor or second reader repeats the work."""
-    path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+    """``materialize`` for work that a stream repeats: the table is removed at the end of the block."""
+    folder = scratch_folder(rows.sparkSession, "table")
+    try:
+        yield _write_and_read(rows, folder, *partition_by)
+    finally:
+        system, path = locate(rows.sparkSession, folder)
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)
+
+
+def _write_and_read(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows").select(*rows.columns)

@@ -34,6 +34,14 @@ class StreamJob(ABC):
         """Follow a live stream in the background. Call ``finish`` after stopping the query for good."""
         return self._writer(rows).trigger(processingTime=f"{interval_seconds} seconds").start()
 
+    def follow(self, rows: DataFrame, interval_seconds: float = WINDOW_SECONDS) -> Self:
+        """Follow a live stream until the job ``is_done`` or the query is stopped."""
+        query = self.start(rows, interval_seconds)
+        while not query.awaitTermination(1):
+            if self.is_done():
+                query.stop()
+        return self
+
     def catch_up(self, rows: DataFrame) -> Self:
         """Process what the stream holds now and stop, expecting more later."""
         self._writer(rows).trigger(availableNow=True).start().awaitTermination()
@@ -52,6 +60,10 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle the prepared rows of one trigger."""
 
+    def is_done(self) -> bool:
+        """Whether the job has no use for further input."""
+        return False
+
     def finish(self) -> None:
         """Complete whatever was waiting for more input."""
 
@@ -108,6 +120,12 @@ class MessageJob(StreamJob):
         super().__init__(spark, output)
         self.intake = intake
         self._quarantine = VersionedTable(spark, f"{output}/quarantine", self._REJECTS)
+        self._companions: list[MessageJob] = []
+
+    def share_samples_with(self, companion: MessageJob) -> Self:
+        """Feed another job from this one's stream, so that both need only one connection and one parse."""
+        self._companions.append(companion)
+        return self
 
     def quarantined(self) -> DataFrame:
         """The bad lines and samples so far, with their reason and raw text."""
@@ -123,7 +141,9 @@ class MessageJob(StreamJob):
                 # Spark saves the ids only if the batch is read, and a replay may find nothing left to write.
                 batch.count()
             self._quarantine.append(rejected_messages(batch), batch_id)
-            self.consume(preprocess(accepted_samples(batch), self.intake.transforms, self.intake.side), batch_id)
+            samples = preprocess(accepted_samples(batch), self.intake.transforms, self.intake.side)
+            for job in (self, *self._companions):
+                job.consume(samples, batch_id)
         finally:
             batch.unpersist()
 

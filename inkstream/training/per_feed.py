@@ -10,13 +10,14 @@ the weights that the wave starts from. No task holds more than about twice ``wav
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -26,7 +27,7 @@ from inkstream.operators.metrics import SMOOTH_METRICS
 from inkstream.operators.ordering import Ordering
 from inkstream.operators.scoring import broadcast_weights
 from inkstream.operators.tasks import cores
-from inkstream.storage.folders import materialize
+from inkstream.storage.folders import temporary_table
 from inkstream.storage.tables import KeyedTable
 from inkstream.training.adam import Adam
 from inkstream.training.checkpoints import CheckpointError
@@ -69,13 +70,20 @@ class FeedModels:
         A feed takes one step per ``position`` up to ``until``, in rising order, and goes on from its stored
         model. If samples have turned up at a position that this model has passed, the feed starts over.
         """
-        plan = materialize(self._plan(samples, until))
-        extents = plan.groupBy("wave").agg(F.max("slices"), F.sum("rows")).collect()
-        due = samples.join(plan, ["feed_id", "position"])
-        if len(extents) > 1:
-            due = materialize(due, "wave")
+        sizes = samples.groupBy("feed_id", "position").agg(F.count("*").alias("rows"))
+        with temporary_table(sizes) as batches, temporary_table(self._plan(batches, until)) as plan:
+            waves = plan.groupBy("wave").agg(F.max("slices"), F.sum("rows"), F.min("position").alias("start")).collect()
+            if not waves:
+                return
+            recent = samples.where(F.col("position") >= min(wave.start for wave in waves))
+            due = recent.join(plan, ["feed_id", "position"])
+            with temporary_table(due, "wave") if len(waves) > 1 else nullcontext(due) as by_wave:
+                self._take_waves(by_wave, plan, sorted(waves))
+
+    def _take_waves(self, due: DataFrame, plan: DataFrame, waves: Sequence[Row]) -> None:
+        """Advance the feeds a wave at a time, storing their models after each."""
         models = self._table.read()
-        for wave, slices, rows in sorted(extents):
+        for wave, slices, rows, _ in waves:
             in_wave = F.col("wave") == wave
             models = models.join(plan.where(in_wave if wave else F.col("continues")), "feed_id", "left_semi")
             if slices > 1:
@@ -86,10 +94,9 @@ class FeedModels:
             advanced = self._cogroup(whole, models, ["feed_id"], rows, self._tasks.advance, _SCHEMA)
             models = self._table.scan([self._table.upsert(advanced)]).drop("version")
 
-    def _plan(self, samples: DataFrame, until: float) -> DataFrame:
+    def _plan(self, batches: DataFrame, until: float) -> DataFrame:
         """The batches that no stored model has seen, each with its ``wave`` and its number of ``slices``."""
         position, rows, arrived, limit = F.col("position"), F.col("rows"), F.col("arrived"), F.lit(self._wave_rows)
-        batches = materialize(samples.groupBy("feed_id", "position").agg(F.count("*").alias("rows")))
         ordering = Ordering(batches, "feed_id", ["position"])
         counted = ordering.running_sums(batches, {"arrived": rows})
         # A stored model is of use only if it has seen as many samples as have arrived up to its position.

@@ -28,16 +28,23 @@ def run(spark, tmp_path, capsys):
 
 def test_publish_train_evaluate_and_look(images, run, tmp_path):
     lines = ("--lines", run("publish", "--images", images, "--batch-size", 1, "--shuffle-seed", 1))
-    run("train", *lines, "--model", "linear", "--files-per-trigger", 1, "--interval", 1)
+    run("train", *lines, "--model", "linear", "--files-per-trigger", 1, "--interval", 1, "--previews")
     saved = ("--model", "linear", "--checkpoints", tmp_path / "train/checkpoints")
-    report = run("evaluate", *lines, *saved, "--num-samples", 0).splitlines()
+    report = run("evaluate", *lines, *saved, "--num-samples", 0, "--galleries").splitlines()
     assert (tmp_path / "evaluate/test-scores-64.txt").read_text().splitlines() == report
     assert float(report[1].removeprefix("Test Loss: ")) < 3
     assert [sum(map(int, line.split())) for line in report[6:10]] == [3, 3, 3, 0]
-    run("previews", *lines, "--split", "test")
-    run("galleries", *lines, *saved)
-    assert len(list(tmp_path.glob("previews/images/*.png"))) == 9
-    assert list(tmp_path.glob("galleries/images/predicted_class_*.png"))
+    assert len(list(tmp_path.glob("train/images/train_image_*.png"))) == 36
+    assert list(tmp_path.glob("evaluate/images/predicted_class_*.png"))
+
+
+def test_watching_a_folder_ends_with_the_last_epoch(spark, images, run, tmp_path):
+    lines = run("publish", "--images", images, "--batch-size", 6, "--lines-per-file", 1)
+    one_short_epoch = ("--max-epochs", 1, "--num-samples", 64, "--files-per-trigger", 1, "--interval", 1)
+    run("train", "--lines", lines, "--model", "linear", "--watch", *one_short_epoch)
+    assert spark.read.parquet(str(tmp_path / "train/history")).count() == 2
+    tags = spark.read.parquet(str(tmp_path / "train/checkpoints")).select("tag").distinct()
+    assert {row.tag for row in tags.collect()} == {"epoch-1", "final"}
 
 
 def test_ingest_fit_and_classify(spark, images, run, tmp_path):

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from inkstream.storage.folders import materialize, shared_folder
+from inkstream.storage.folders import materialize, shared_folder, temporary_table
 from inkstream.storage.tables import KeyedTable, VersionedTable
 
 SCHEMA = "key bigint, value int"
@@ -73,6 +73,13 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(folder in file for file in files)
 
 
+def test_a_temporary_table_is_gone_after_its_block(spark):
+    with temporary_table(spark.range(3)) as table:
+        files = [Path(file.removeprefix("file:")) for file in table.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
