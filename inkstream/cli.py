@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import signal
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -105,6 +106,8 @@ def _follow(job: MessageJob, options: Namespace, pictures: Previews | Galleries
     else:
         lines = file_lines(job.spark, f"{options.lines}/split={options.split}", options.files_per_trigger)
     if options.socket or options.watch:
+        # Spark's own handler would cancel the running trigger, which fails the stream instead of stopping it.
+        signal.signal(signal.SIGINT, signal.default_int_handler)
         job.follow(lines, options.interval)
     else:
         job.catch_up(lines)

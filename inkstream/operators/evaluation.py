@@ -17,18 +17,18 @@ from inkstream.operators.scoring import with_predictions
 from inkstream.storage.folders import materialize
 
 
-def decode_outputs(outputs: DataFrame, num_classes: int = NUM_CLASSES) -> DataFrame:
+def decode_outputs(outputs: DataFrame, num_classes: int = NUM_CLASSES, keep: Sequence[str] = ()) -> DataFrame:
     """Replace scorable ``logits`` by their ``prediction`` and ``loss``, keeping each ``score_id`` once.
 
-    Copies are dropped after decoding, so the logits are never shuffled. On a stream, Spark remembers
-    every ``score_id``, as a copy may come at any time.
+    Copies are dropped after decoding, so the logits are never shuffled. On a stream, Spark remembers every
+    ``score_id``, as a copy may come at any time, and computes unused columns unless ``keep`` lists those in use.
     """
-    return _distinct_predictions(outputs.where(are_scorable(F.col("logits"), num_classes)))
+    return _distinct_predictions(outputs.where(are_scorable(F.col("logits"), num_classes)), keep)
 
 
-def valid_outputs(outputs: DataFrame, num_classes: int = NUM_CLASSES) -> DataFrame:
+def valid_outputs(outputs: DataFrame, num_classes: int = NUM_CLASSES, keep: Sequence[str] = ()) -> DataFrame:
     """``decode_outputs`` for the rows that also have a usable label."""
-    return decode_outputs(outputs.where(is_label(F.col("label"), num_classes)), num_classes)
+    return decode_outputs(outputs.where(is_label(F.col("label"), num_classes)), num_classes, keep)
 
 
 def pool_metrics(outputs: DataFrame, by: Sequence[str], num_classes: int = NUM_CLASSES) -> DataFrame:
@@ -89,5 +89,6 @@ def cumulative_run_scores(outputs: DataFrame, configs: DataFrame) -> DataFrame:
     return scores.withColumn("total_batches", total_batches)
 
 
-def _distinct_predictions(outputs: DataFrame) -> DataFrame:
-    return drop_copies(with_predictions(outputs).drop("logits"), "score_id")
+def _distinct_predictions(outputs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    decoded = with_predictions(outputs).drop("logits")
+    return drop_copies(decoded.select("score_id", *keep) if keep else decoded, "score_id")

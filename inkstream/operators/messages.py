@@ -41,7 +41,9 @@ def screen_messages(
     """
     sample, pos, reason = F.col("_sample"), F.col("pos"), F.col("reason")
     defect = messages.sample_defect(sample, num_features, num_classes)
-    judged = _explode(lines).withColumn("reason", F.when(sample.isNotNull(), defect).when(pos.isNotNull(), "bad_line"))
+    verdict = F.when(sample.isNotNull(), defect).when(pos.isNotNull(), "bad_line")
+    # Coming out of a generator, the verdict is not copied into later filters and so is reached only once.
+    judged = _explode(lines).withColumn("reason", F.explode(F.array(verdict)))
     if strict:
         judged = fail_on_reject(judged, F.format_string("message %s", "message_id"))
     is_valid = sample.isNotNull() & reason.isNull()

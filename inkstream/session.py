@@ -20,6 +20,8 @@ SETTINGS = {
     # Rows hold whole images or messages of over a megabyte, so the default batches are far too large.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.sql.inMemoryColumnarStorage.batchSize": "1024",
+    # Unlike the default form of a timestamp, this one has statistics that let a scan skip old rows.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams that accept rows of any lateness keep one key per row, which must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

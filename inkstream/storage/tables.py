@@ -92,7 +92,7 @@ class VersionedTable:
         if version.number in self._written:
             system, path = locate(self.spark, self._written.pop(version.number))
             system.delete(path, True)
-            self._listing = [other for other in self._listing if other.number != version.number]
+            self._listing = [other for other in self._finished() if other.number != version.number]
 
     def _finished(self) -> list[Version]:
         """The writer lists the folder only once, so a stream's triggers do not slow down as versions add up."""
@@ -110,6 +110,8 @@ class VersionedTable:
         since = number if since is None else since
         path = f"{self.path}/version={number:012d}-since-{since}-{uuid.uuid4().hex[:8]}"
         writer = rows.select(*self.schema.names).write.format(self._file_format).partitionBy(*self._partition_by)
+        # A write that raises may have been completed all the same, so the listing is in doubt until it returns.
+        self._listing = None
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path)
         written = Version(number, since, path)
         self._written[number], self._listing = path, sorted([*finished, written])

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import Self
 
@@ -35,11 +37,14 @@ class StreamJob(ABC):
         return self._writer(rows).trigger(processingTime=f"{interval_seconds} seconds").start()
 
     def follow(self, rows: DataFrame, interval_seconds: float = WINDOW_SECONDS) -> Self:
-        """Follow a live stream until the job ``is_done`` or the query is stopped."""
+        """Follow a live stream until the job ``is_done``, or until it is stopped or interrupted."""
         query = self.start(rows, interval_seconds)
-        while not query.awaitTermination(1):
-            if self.is_done():
-                query.stop()
+        with suppress(KeyboardInterrupt):
+            while query.isActive and not self.is_done():
+                time.sleep(1)
+        if query.isActive:
+            query.stop()
+        query.awaitTermination()
         return self
 
     def catch_up(self, rows: DataFrame) -> Self:

@@ -63,7 +63,7 @@ class ConfusionMonitor(RunningAggregate):
         super().__init__(spark, output, "run_id bigint, label int, prediction int, n bigint", self._KEYS)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return valid_outputs(rows).groupBy(*self._KEYS).agg(F.count("*").alias("n"))
+        return valid_outputs(rows, keep=self._KEYS).groupBy(*self._KEYS).agg(F.count("*").alias("n"))
 
     def counts(self) -> DataFrame:
         return self.table.read()
