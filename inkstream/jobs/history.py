@@ -22,6 +22,7 @@ class HistoryTable:
         self._table.upsert(self._table.newer(entries, ["logged_at"]))
 
     def read(self) -> DataFrame:
+        """The current entries."""
         return self._table.read()
 
 

@@ -20,10 +20,12 @@ class Screened:
 
     @property
     def accepted(self) -> DataFrame:
+        """The good rows."""
         return self.rows.where(F.col("verdict") == "accepted").drop("verdict", "reason")
 
     @property
     def quarantined(self) -> DataFrame:
+        """The bad rows, each with its ``reason``."""
         return self.rows.where(F.col("verdict") == "quarantined").drop("verdict")
 
     @property

@@ -39,6 +39,7 @@ class FileClassifier(StreamJob):
         self._table.upsert(judged.withColumn("reason", F.when(deleted, "deleted").otherwise(F.col("reason"))))
 
     def predictions(self) -> DataFrame:
+        """The current prediction of each readable file, and the change that it is for."""
         return self._table.read().where(F.col("reason").isNull()).drop("reason")
 
     def quarantined(self) -> DataFrame:

@@ -31,6 +31,7 @@ class ClassMonitor(RunningAggregate):
         return samples.groupBy("split", "label").agg(F.count("*").alias("n"), mean.alias("mean_feature"))
 
     def counts(self) -> DataFrame:
+        """The counts and means so far."""
         return self.table.read()
 
 
@@ -66,6 +67,7 @@ class ConfusionMonitor(RunningAggregate):
         return valid_outputs(rows, keep=self._KEYS).groupBy(*self._KEYS).agg(F.count("*").alias("n"))
 
     def counts(self) -> DataFrame:
+        """The count of each run, label and prediction that have occurred together."""
         return self.table.read()
 
 

@@ -24,6 +24,7 @@ class Preprocessor(MessageJob):
         self._samples.append(samples, batch_id)
 
     def samples(self) -> DataFrame:
+        """The transformed samples so far."""
         return self._samples.read()
 
 
@@ -49,4 +50,5 @@ class Scorer(MessageJob):
         self._predictions.append(named, batch_id)
 
     def predictions(self) -> DataFrame:
+        """The predictions so far."""
         return self._predictions.read()

@@ -40,10 +40,12 @@ class Totals:
 
     @property
     def confusion(self) -> np.ndarray:
+        """The counts, with a row per true label and a column per prediction."""
         return self._tally[1:].reshape(self.model.num_classes, -1)
 
     @property
     def n(self) -> int:
+        """The number of samples."""
         return int(self.confusion.sum())
 
     @property
@@ -76,9 +78,11 @@ class Totals:
         return predictions, losses
 
     def pack(self) -> bytes:
+        """The sums as bytes, for ``add_packed``."""
         return b"".join((self._tally, self.gradient_sum))
 
     def add_packed(self, packed: bytes | pa.Buffer) -> None:
+        """Add sums that were packed for the same model and precision."""
         self._tally += np.frombuffer(packed, np.float64, len(self._tally))
         self.gradient_sum += np.frombuffer(packed, self.gradient_sum.dtype, offset=self._tally.nbytes)
 

@@ -43,6 +43,7 @@ class ParameterTable:
         self._table.replace(rows.withColumns({"m": F.lit(0.0), "v": F.lit(0.0), "step": F.lit(0).cast("bigint")}))
 
     def read(self) -> DataFrame:
+        """One row per weight, with its moments and the step count."""
         return self._table.read()
 
     def step(self, samples: DataFrame, optimizer: Adam = Adam()) -> None:
