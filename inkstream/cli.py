@@ -13,7 +13,7 @@ from inkstream.glyphs import BATCH_SIZE, CHECKPOINT_STEPS, TEST_SAMPLES, TRAIN_S
 from inkstream.jobs.fit import FitSettings, train_and_test
 from inkstream.jobs.ingest import ingest_folder
 from inkstream.jobs.predict import classify_tree
-from inkstream.jobs.publish import LINES_PER_FILE, publish_folder
+from inkstream.jobs.publish import publish_folder
 from inkstream.models import BUILT_IN_MODELS, Classifier
 from inkstream.operators.tasks import spread
 from inkstream.operators.transforms import Normalize
@@ -155,7 +155,7 @@ def _parser() -> ArgumentParser:
     own = add(publish, images)
     own.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="samples per line")
     own.add_argument("--passes", type=int, default=1, help="how often to repeat each split")
-    own.add_argument("--lines-per-file", type=int, default=LINES_PER_FILE, help="a stream picks up whole files")
+    own.add_argument("--lines-per-file", type=int, help="by default 16, or more for a very large archive")
     own.add_argument("--shuffle-seed", type=int, help="mix the classes instead of keeping the order of the folders")
     add(fit, images, model, learning).add_argument("--batch-size", type=int, help="by default it grows with the data")
     add(classify, images, model, saved)

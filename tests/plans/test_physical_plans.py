@@ -30,7 +30,7 @@ def test_relational_queries_stay_in_the_jvm_and_in_many_tasks(spark, data_dir, q
 
 @pytest.mark.parametrize("query", [prediction.model_score, files.image_decode, tensors.transform_chain])
 def test_per_image_work_on_a_table_with_enough_splits_shuffles_nothing(spark, data_dir, query):
-    with setting(spark, "spark.sql.files.maxPartitionBytes", "128"):
+    with setting(spark, "spark.sql.files.openCostInBytes", "1"):
         plan = physical_plan(query(spark, data_dir))
     assert "Exchange" not in plan and plan.count("MapInArrow") == 1
 
