@@ -17,9 +17,14 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the call site of every column expression costs more than many small jobs do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Rows hold whole images or messages of over a megabyte, so the default batches are far too large.
+}
+
+# What the jobs need to keep their memory bounded. These can still be set in a running session.
+RUNTIME_SETTINGS = {
+    # Rows hold whole images, documents or messages of over a megabyte, so the default batches are far too large.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.sql.inMemoryColumnarStorage.batchSize": "1024",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
     # Unlike the default form of a timestamp, this one has statistics that let a scan skip old rows.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams that accept rows of any lateness keep one key per row, which must not live on the heap.
@@ -34,14 +39,25 @@ _shipping = threading.Lock()
 
 
 def create_session(app_name: str = "inkstream", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended ``SETTINGS``, whose executors can import this package."""
+    """A prepared session with the recommended ``SETTINGS``."""
     spark = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
-    ship_package(spark)
+    prepare_session(spark)
     return spark
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the session's Python workers. Repeated calls do nothing.
+def prepare_session(spark: SparkSession) -> None:
+    """Apply the ``RUNTIME_SETTINGS`` that the session's owner has not set, and send this package to its executors.
+
+    Jobs call this themselves. Repeated calls do nothing.
+    """
+    for name, value in RUNTIME_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
 
     A package that was itself imported from an archive came through ``--py-files`` and is there already.
     """

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from inkstream.functions.labels import Vocabulary
 from inkstream.models import Classifier, Model
 from inkstream.operators.tasks import cores, leaves_cores_idle, spread
-from inkstream.session import ship_package
+from inkstream.session import prepare_session
 from inkstream.sources.tree import read_tree
 from inkstream.storage.folders import glob
 from inkstream.training.checkpoints import load_checkpoint
@@ -42,7 +42,7 @@ class Tables:
     """The tables of one folder. See ``SCHEMAS`` for their names and columns."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        ship_package(spark)
+        prepare_session(spark)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from inkstream.formats import png
 from inkstream.functions.paths import unescape
 from inkstream.operators.tasks import cores, map_column
-from inkstream.session import ship_package
+from inkstream.session import prepare_session
 from inkstream.storage.folders import locate, materialize
 
 _LISTING = "path string, modified_at timestamp, size_bytes bigint, is_folder boolean"
@@ -36,7 +36,7 @@ def read_tree(spark: SparkSession, top: str) -> DataFrame:
     The tree is listed once, a level at a time, and the files are then shared out evenly whatever their
     folders. A file is opened only if ``content`` is used, which is null if the file has gone by then.
     """
-    ship_package(spark)
+    prepare_session(spark)
     top = _absolute(top)
     listing = spark.range(0, 1, 1, 1).select(F.lit("").alias("path"), F.lit(True).alias("is_folder"))
     for recursive in (False, False, True):
@@ -60,7 +60,7 @@ def read_tree_as_png(spark: SparkSession, top: str) -> DataFrame:
 
         return [pa.array([encode(image) if image["data"] else None for image in images.to_pylist()], pa.binary())]
 
-    ship_package(spark)
+    prepare_session(spark)
     system, folder = locate(spark, top)
     prefix = system.makeQualified(folder).toUri().getPath()
     absolute = unescape(F.regexp_replace("image.origin", "^[^/]*(//[^/]*)?", ""))
