@@ -22,9 +22,11 @@ _MAX_MODEL_BYTES = 64 << 20
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 # A long text would soon be its own best dictionary, so it is compressed in pieces.
 _PIECE_BYTES = 2048
-# A short text is decided by single bytes, and gets the most careful level. The filler keeps it from being stored raw.
-_LEVEL, _SHORT_LEVEL, _SHORT_BYTES, _FILLER = 6, 19, 512, bytes(64)
+# Without something to compress, a short text would be stored as it is under every dictionary.
+_FILLER = bytes(64)
 _FEW_WORDS = 64
+# Lazy matching takes every short word that a dictionary has. The fast and the optimal strategies pass many over.
+_MATCHING = {"strategy": zstandard.STRATEGY_LAZY, "min_match": 4, "search_log": 3, "hash_log": 15, "chain_log": 15}
 
 _PREDICTION = "lang_pred string, score double, rejected boolean"
 _PREDICTION_TYPE = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
@@ -97,9 +99,8 @@ class _Classifier:
     def __init__(self, dictionaries: Mapping[str, bytes]) -> None:
         self._languages = sorted(dictionaries)
         contents = [dictionaries[lang] for lang in self._languages] + [b""] * (len(dictionaries) == 1)
-        self._quick = [_compressor(content, _LEVEL) for content in contents]
-        self._careful = [_compressor(content, _SHORT_LEVEL) for content in contents]
-        self._overhead = len(_compressor(b"", _LEVEL).compress(_FILLER))
+        self._compressors = [_compressor(content) for content in contents]
+        self._overhead = len(_compressor(b"").compress(_FILLER))
 
     def choose(self, text: str | None) -> tuple[str, float] | None:
         """The best language and its margin, or nothing if there is nothing to decide."""
@@ -117,14 +118,15 @@ class _Classifier:
         content = b" ".join(different if len(different) <= _FEW_WORDS else words)
         step = math.ceil(len(content) / math.ceil(len(content) / _PIECE_BYTES))
         pieces = [b" " + content[start : start + step] + b" " + _FILLER for start in range(0, len(content), step)]
-        compressors = self._careful if len(content) <= _SHORT_BYTES else self._quick
-        return [sum(len(each.compress(piece)) - self._overhead for piece in pieces) for each in compressors]
+        return [sum(len(each.compress(piece)) - self._overhead for piece in pieces) for each in self._compressors]
 
 
-def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
+def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    window_log = max((len(content) + 2 * _PIECE_BYTES).bit_length(), 17)
+    parameters = zstandard.ZstdCompressionParameters(window_log=window_log, write_content_size=0, **_MATCHING)
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(level=level)
-    return zstandard.ZstdCompressor(level, dictionary, write_content_size=False, write_dict_id=False)
+    dictionary.precompute_compress(compression_params=parameters)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
 def _words(text: str) -> list[bytes]:
