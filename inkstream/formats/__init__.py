@@ -8,36 +8,73 @@ from __future__ import annotations
 
 import struct
 import zlib
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 from inkstream.formats import bmp, jpeg, png
+from inkstream.formats.stages import Opened
 
 
 class ImageFormat(NamedTuple):
     """How files of a format begin, and a function from their bytes to an 8-bit (row, column, channel) array.
 
-    The function raises ``ValueError`` for a file that it cannot read.
+    The function raises ``ValueError`` for a file that it cannot read. It may stop halfway and return an ``Opened``.
     """
 
     signature: bytes
-    decode: Callable[[bytes], np.ndarray]
+    read: Callable[[bytes], np.ndarray | Opened]
 
 
-PNG = ImageFormat(png.SIGNATURE, png.decode)
+PNG = ImageFormat(png.SIGNATURE, png.read)
 BMP = ImageFormat(bmp.SIGNATURE, bmp.decode)
-JPEG = ImageFormat(jpeg.SIGNATURE, jpeg.decode)
+JPEG = ImageFormat(jpeg.SIGNATURE, jpeg.read)
 ALL_FORMATS = (PNG, BMP, JPEG)
 
+_VALUES_AT_ONCE = 4 << 20
+
+
+def decode_all(
+    contents: Iterable[bytes | None], formats: Sequence[ImageFormat] = ALL_FORMATS
+) -> Iterator[np.ndarray | None]:
+    """The image in each file's bytes, or ``None`` if they are missing, foreign, cut off or damaged.
+
+    There is no limit on size: small images are decoded many at a time, and large ones alone. A header that claims more
+    pixels than the file has data for is damage.
+    """
+    waiting, values = [], 0
+    for content in contents:
+        waiting.append(image := _read(content, formats))
+        values += 0 if image is None else image.size
+        if values >= _VALUES_AT_ONCE:
+            yield from _finish(waiting)
+            waiting, values = [], 0
+    yield from _finish(waiting)
+
 
 def decode(content: bytes | None, formats: Sequence[ImageFormat] = ALL_FORMATS) -> np.ndarray | None:
-    """The image in a file's bytes, or ``None`` if they are missing, foreign, cut off or damaged."""
+    """``decode_all`` for one file."""
+    return next(decode_all([content], formats))
+
+
+def _read(content: bytes | None, formats: Sequence[ImageFormat]) -> np.ndarray | Opened | None:
     for candidate in formats:
         if content and content.startswith(candidate.signature):
             try:
-                return candidate.decode(content)
+                return candidate.read(content)
             except (ValueError, LookupError, struct.error, zlib.error):
                 return None
     return None
+
+
+def _finish(images: list) -> list[np.ndarray | None]:
+    alike = defaultdict(list)
+    for index, image in enumerate(images):
+        if isinstance(image, Opened):
+            alike[image.layout].append(index)
+    for layout, indices in alike.items():
+        for index, image in zip(indices, layout.decode([images[index].body for index in indices])):
+            images[index] = image
+    return images

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -10,32 +11,41 @@ import numpy as np
 LUMA_WEIGHTS = (19595, 38470, 7471)
 LUMA_BITS = 16
 
-MAX_PIXELS = 1 << 27
 _WEIGHT_UNITS = 1 << 22
+_STRIP_VALUES = 1 << 22
 
 
 def check_size(width: int, height: int) -> None:
-    """Refuse a header whose size is empty, or so large that a tiny file could exhaust a task's memory."""
-    if width < 1 or height < 1 or width * height > MAX_PIXELS:
+    """Refuse a size without pixels."""
+    if width < 1 or height < 1:
         raise ValueError(f"unsupported image size {width}x{height}")
 
 
+def in_strips(function: Callable[[np.ndarray], np.ndarray], rows: np.ndarray) -> np.ndarray:
+    """Apply a function to some rows at a time, so that a huge image is never held in a wider type than bytes."""
+    if rows.size <= _STRIP_VALUES:
+        return function(rows)
+    strips = np.array_split(rows, min(len(rows), rows.size // _STRIP_VALUES + 1))
+    return np.concatenate([function(strip) for strip in strips])
+
+
 def to_grey(image: np.ndarray) -> np.ndarray:
     """Reduce RGB to its rounded luma."""
-    if image.shape[2] == 1:
-        return image
-    luma = (image @ np.array(LUMA_WEIGHTS, np.int32) + (1 << (LUMA_BITS - 1))) >> LUMA_BITS
-    return luma.astype(np.uint8)[:, :, None]
+
+    def luma(strip: np.ndarray) -> np.ndarray:
+        return ((strip @ np.array(LUMA_WEIGHTS, np.int32) + (1 << (LUMA_BITS - 1))) >> LUMA_BITS).astype(np.uint8)
+
+    return image if image.shape[2] == 1 else in_strips(luma, image)[:, :, None]
 
 
 def resize(image: np.ndarray, width: int, height: int) -> np.ndarray:
     """Resample along the width and then the height, rounding half up and clamping after each pass."""
-    planes = image.transpose(2, 0, 1)
-    if planes.shape[2] != width:
-        planes = to_bytes(planes @ _cubic_weights(planes.shape[2], width).T)
-    if planes.shape[1] != height:
-        planes = to_bytes(_cubic_weights(planes.shape[1], height) @ planes)
-    return planes.transpose(1, 2, 0)
+    if image.shape[1] != width:
+        across = _cubic_weights(image.shape[1], width).T
+        image = in_strips(lambda strip: to_bytes(strip.transpose(2, 0, 1) @ across).transpose(1, 2, 0), image)
+    if image.shape[0] != height:
+        image = to_bytes(_cubic_weights(image.shape[0], height) @ image.transpose(2, 0, 1)).transpose(1, 2, 0)
+    return image
 
 
 def to_bytes(values: np.ndarray) -> np.ndarray:

@@ -3,19 +3,26 @@
 from __future__ import annotations
 
 import struct
+import sys
 import zlib
 from collections import defaultdict
+from collections.abc import Sequence
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 
 from inkstream.formats.pixels import check_size
+from inkstream.formats.stages import Opened
 
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
 _HEADER = struct.Struct(">IIBBBBB")
 _GREY, _RGB, _PALETTE, _GREY_ALPHA, _RGB_ALPHA = 0, 2, 3, 4, 6
 _VALUES_PER_PIXEL = {_GREY: 1, _RGB: 3, _PALETTE: 1, _GREY_ALPHA: 2, _RGB_ALPHA: 4}
-_SUB, _UP, _AVERAGE, _PAETH = 1, 2, 3, 4
+_SUB, _PAETH = 1, 4
+# The number of values that the difference of two bytes can take.
+_SPAN = 511
 
 
 def encode(image: np.ndarray) -> bytes:
@@ -28,24 +35,48 @@ def encode(image: np.ndarray) -> bytes:
     return SIGNATURE + b"".join(struct.pack(f">I{len(c)}sI", len(c) - 4, c, zlib.crc32(c)) for c in chunks)
 
 
-def decode(content: bytes) -> np.ndarray:
-    """The stored values, with a palette expanded and alpha dropped."""
+def read(content: bytes) -> Opened:
+    """Check and inflate a file. Decoding it gives the stored values, with a palette expanded and alpha dropped."""
     chunks = _read_chunks(content)
     width, height, bits, colour, _, _, interlaced = _HEADER.unpack(chunks[b"IHDR"])
     check_size(width, height)
     step = _VALUES_PER_PIXEL[colour]
     if interlaced or bits not in ((1, 2, 4, 8) if step == 1 else (8,)):
         raise ValueError("unsupported kind of PNG")
-    line_bytes = 1 + (width * step * bits + 7) // 8
-    inflated = zlib.decompressobj().decompress(chunks[b"IDAT"], height * line_bytes)
-    values = _unfilter(np.frombuffer(inflated, np.uint8).reshape(height, line_bytes), step)
-    if bits < 8:
-        largest = (1 << bits) - 1
-        values = (values[:, :, None] >> np.arange(8 - bits, -1, -bits)) & largest
-        values = values.reshape(height, -1)[:, :width] * (255 // largest if colour == _GREY else 1)
-    if colour == _PALETTE:
-        return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[values]
-    return values.astype(np.uint8, copy=False).reshape(height, width, step)[:, :, : 3 if step > 2 else 1]
+    size = height * (1 + (width * step * bits + 7) // 8)
+    # The buffer grows with the data that is really there, and not with the size that the header claims.
+    inflated = zlib.decompressobj().decompress(chunks[b"IDAT"], min(size, sys.maxsize))
+    if len(inflated) != size or len(chunks[b"PLTE"]) % 3:
+        raise ValueError("PNG data ends early")
+    return Opened(_Layout(width, height, bits, colour), (inflated, chunks[b"PLTE"]), width * height * step)
+
+
+class _Layout(NamedTuple):
+    width: int
+    height: int
+    bits: int
+    colour: int
+
+    def decode(self, bodies: Sequence[tuple[bytes, bytes]]) -> list[np.ndarray | None]:
+        inflated, palettes = zip(*bodies)
+        step = _VALUES_PER_PIXEL[self.colour]
+        lines = np.frombuffer(b"".join(inflated), np.uint8).reshape(len(bodies), self.height, -1)
+        filters = lines[:, :, 0]
+        values = _unfilter(lines[:, :, 1:].reshape(*filters.shape, -1, step), np.minimum(filters, _PAETH))
+        if self.bits < 8:
+            largest = (1 << self.bits) - 1
+            values = (values >> np.arange(8 - self.bits, -1, -self.bits).astype(np.uint8)) & largest
+            values = values.reshape(*filters.shape, -1, 1)[:, :, : self.width]
+            values *= 255 // largest if self.colour == _GREY else 1
+        images = values[..., : 3 if step > 2 else 1]
+        if self.colour == _PALETTE:
+            images = map(_expand, images, palettes)
+        return [image if is_sound else None for image, is_sound in zip(images, filters.max(axis=1) <= _PAETH)]
+
+
+def _expand(indices: np.ndarray, palette: bytes) -> np.ndarray | None:
+    colours = np.frombuffer(palette, np.uint8).reshape(-1, 3)
+    return colours.take(indices[:, :, 0], axis=0) if indices.max() < len(colours) else None
 
 
 def _read_chunks(content: bytes) -> dict[bytes, bytearray]:
@@ -61,30 +92,35 @@ def _read_chunks(content: bytes) -> dict[bytes, bytearray]:
     return chunks
 
 
-def _unfilter(lines: np.ndarray, step: int) -> np.ndarray:
-    """Undo each line's prediction. A border of zeros stands for the neighbours outside the image."""
-    values = np.zeros((len(lines) + 1, step + lines.shape[1] - 1), np.uint8)
-    values[1:, step:] = lines[:, 1:]
-    for y in np.flatnonzero(lines[:, 0]):
-        kind, above, line = int(lines[y, 0]), values[y], values[y + 1]
-        if kind == _SUB:
-            line[:] = line.reshape(-1, step).cumsum(axis=0, dtype=np.uint8).ravel()
-        elif kind == _UP:
-            line += above
-        elif kind in (_AVERAGE, _PAETH):
-            line[:] = _unfilter_serially(line.tolist(), above.tolist(), step, kind)
-        else:
-            raise ValueError("unknown PNG filter")
-    return values[1:, step:]
-
-
-def _unfilter_serially(line: list[int], above: list[int], step: int, kind: int) -> list[int]:
-    for x in range(step, len(line)):
-        left, up, corner = line[x - step], above[x], above[x - step]
-        if kind == _AVERAGE:
-            guess = (left + up) >> 1
-        else:
-            to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
-            guess = left if to_left <= min(to_up, to_corner) else up if to_up <= to_corner else corner
-        line[x] = (line[x] + guess) & 255
-    return line
+def _unfilter(coded: np.ndarray, filters: np.ndarray) -> np.ndarray:
+    """Undo each line's prediction in a stack of (image, row, column, value).
+
+    A pixel depends on those to its left, above it and in the corner between, so a whole diagonal of all images is
+    done at once. A border of zeros stands for the neighbours outside the image.
+    """
+    if not filters.any():
+        return coded
+    count, height, width, step = coded.shape
+    grid = np.zeros((height + 1, width + 1, step, count), np.uint8)
+    grid[1:, 1:] = coded.transpose(1, 2, 3, 0)
+    # A line without prediction is recoded as differences, so that one rule serves all lines.
+    grid[1:, 1:] -= grid[1:, :-1] * (filters.T == 0)[:, None, None]
+    tables = (np.maximum(filters.T, _SUB).astype(np.int32, order="C")[:, None] - _SUB) * _SPAN**2 + 255 * (_SPAN + 1)
+
+    cells, guesses = grid.reshape(-1, step, count), _guesses()
+    for diagonal in range(2, height + width + 1):
+        top, bottom = max(diagonal - width, 1), min(diagonal - 1, height)
+        start, stop = top * width + diagonal, bottom * width + diagonal + 1
+        left, up, corner = (cells[start - back : stop - back : width] for back in (1, width + 1, width + 2))
+        index = np.subtract(left, corner, dtype=np.int32) * _SPAN + up - corner + tables[top - 1 : bottom]
+        cells[start:stop:width] += guesses.take(index) + corner
+    return np.ascontiguousarray(grid[1:, 1:].transpose(3, 0, 1, 2))
+
+
+@cache
+def _guesses() -> np.ndarray:
+    """What Sub, Up, Average and Paeth predict from the left and the upper value, all relative to the corner."""
+    left, up = np.mgrid[-255:256, -255:256].astype(np.int16)
+    nearer = np.where(abs(up) <= abs(left), left, up)
+    paeth = np.where(np.minimum(abs(up), abs(left)) <= abs(left + up), nearer, 0)
+    return np.stack([left, up, (left + up) >> 1, paeth]).astype(np.uint8).ravel()

@@ -33,10 +33,10 @@ def tensors_to_images(tensors: pa.StructArray) -> list[np.ndarray]:
 def images_to_tensors(images: Sequence[np.ndarray | None], dtype: DTypeLike) -> pa.StructArray:
     """The inverse of ``tensors_to_images``, with pixels of the given type and null for ``None``."""
     pixels = arrays_to_lists(images, dtype)
-    fields = [*(axis_sizes(images, axis) for axis in range(3)), pixels]
+    fields = [*(_axis_sizes(images, axis) for axis in range(3)), pixels]
     return pa.StructArray.from_arrays(fields, ["height", "width", "channels", "pixels"], mask=pixels.is_null())
 
 
-def axis_sizes(images: Sequence[np.ndarray | None], axis: int) -> pa.Int32Array:
+def _axis_sizes(images: Sequence[np.ndarray | None], axis: int) -> pa.Int32Array:
     """Each image's size along one axis."""
     return pa.array([None if image is None else image.shape[axis] for image in images], pa.int32())

@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkstream.formats import ALL_FORMATS, ImageFormat, decode, pixels, png
+from inkstream.formats import ALL_FORMATS, ImageFormat, decode_all, pixels, png
 from inkstream.functions import paths
-from inkstream.functions.arrow import arrays_to_lists, axis_sizes, images_to_tensors, tensors_to_images
+from inkstream.functions.arrow import arrays_to_lists, images_to_tensors, tensors_to_images
 from inkstream.functions.labels import GLYPHS, Vocabulary
 from inkstream.functions.tensors import tensor_type
 from inkstream.glyphs import SIDE
@@ -76,9 +76,9 @@ def decode_images(files: DataFrame, formats: Sequence[ImageFormat] = ALL_FORMATS
     """Replace ``content`` by the tensor ``image``, which is null if the bytes are no complete image."""
 
     def to_tensors(contents: pa.Array) -> list[pa.Array]:
-        return [images_to_tensors([decode(content, formats) for content in contents.to_pylist()], np.int32)]
+        return [images_to_tensors(list(decode_all(contents.to_pylist(), formats)), np.int32)]
 
-    return map_column(files, "content", to_tensors, f"image {tensor_type('int')}", chunk_rows=64)
+    return map_column(files, "content", to_tensors, f"image {tensor_type('int')}", chunk_rows=256)
 
 
 def encode_images(images: DataFrame) -> DataFrame:
@@ -98,12 +98,15 @@ def decode_samples(files: DataFrame, formats: Sequence[ImageFormat] = ALL_FORMAT
     """
 
     def to_samples(contents: pa.Array) -> list[pa.Array]:
-        images = [decode(content, formats) for content in contents.to_pylist()]
-        samples = [None if image is None else pixels.resize(pixels.to_grey(image), side, side) for image in images]
-        return [axis_sizes(images, 0), axis_sizes(images, 1), arrays_to_lists(samples, np.int16)]
+        heights, widths, samples = ([None] * len(contents) for _ in range(3))
+        for row, image in enumerate(decode_all(contents.to_pylist(), formats)):
+            if image is not None:
+                heights[row], widths[row], _ = image.shape
+                samples[row] = pixels.resize(pixels.to_grey(image), side, side)
+        return [pa.array(heights, pa.int32()), pa.array(widths, pa.int32()), arrays_to_lists(samples, np.int16)]
 
     schema = "source_height int, source_width int, pixels array<smallint>"
-    return map_column(files, "content", to_samples, schema, chunk_rows=128)
+    return map_column(files, "content", to_samples, schema, chunk_rows=4096)
 
 
 def screen_files(
