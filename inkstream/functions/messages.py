@@ -10,7 +10,6 @@ from inkstream.glyphs import NUM_CLASSES, NUM_PIXELS
 
 SAMPLE_TYPE = "map<string,double>"
 
-_END = "end of line"
 # Matches if every quoted text is a key, and infinity is spelt only as Infinity or -Infinity.
 _ONLY_BARE_VALUES = r'\A(?:[^"]*+"(?:[^"\\]|\\.)*+"\s*+:\s*+(?!\+|-?INF))*+[^"]*+\z'
 
@@ -19,10 +18,13 @@ def parse_line(line: Column) -> Column:
     """A line's samples as maps in document order, or null unless it is one object of objects of numbers.
 
     ``from_json`` alone is too lenient in two ways. It ignores text after the first value, so the line
-    is framed as an array that must reach an end marker. And it accepts a bare NaN only together with
-    the text "NaN", so the few lines that need it are parsed again, provided they hold no text value.
+    is framed as an array that must reach an end marker, and the marker is the line's own digest, which
+    the line cannot contain. And it accepts a bare NaN only together with the text "NaN", so the few
+    lines that need it are parsed again, provided they hold no text value.
     """
-    framed = F.concat(F.lit("["), line, F.lit(f',{{"{_END}":null}}]'))
+    # Only a line with a closing bracket can end the frame early, so no other needs to be hashed.
+    marker = F.when(line.contains("]"), F.sha2(line, 256)).otherwise("end")
+    framed = F.concat(F.lit("["), line, F.lit(',{"'), marker, F.lit('":null}]'))
 
     def parse(non_finite: str) -> Column:
         options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": non_finite}
@@ -30,7 +32,7 @@ def parse_line(line: Column) -> Column:
 
     def samples(values: Column) -> Column:
         objects = F.map_values(F.get(values, 0))
-        is_whole = (F.size(values) == 2) & F.map_contains_key(F.get(values, 1), _END)
+        is_whole = (F.size(values) == 2) & F.map_contains_key(F.get(values, 1), marker)
         return F.when(is_whole & F.forall(objects, lambda sample: sample.isNotNull()), objects)
 
     return bind(F.coalesce(parse("false"), F.when(line.rlike(_ONLY_BARE_VALUES), parse("true"))), samples)

@@ -32,6 +32,7 @@ ILL_FORMED = [
     f'{{"0": {GOOD}}},{{"0": {GOOD}}}',
     f'{{"0": {GOOD}}}]',
     f'{{"0": {GOOD}}},null]',
+    *(f'{{"0": {GOOD}}},{{"{marker}":null}}] junk' for marker in ("end", "end of line")),
     f'{{"0": {GOOD},}}',
     "{'0': {'a': 1}}",
     *(f'{{"0": {GOOD}, "1": {value}}}' for value in ("null", "1", '""', '"text"', "[]")),
