@@ -40,6 +40,10 @@ class CheckpointStore:
         """Save every checkpoint of a table at once."""
         self._table.upsert(checkpoints.withColumn("weights", F.col("weights").cast("array<double>")))
 
+    def clear(self) -> None:
+        """Retire all tags."""
+        self._table.clear()
+
     def load(self, model: Model, tag: str) -> Classifier:
         """Load one checkpoint for use, or raise ``CheckpointError``."""
         return load_checkpoint(self.read(), model, tag)
