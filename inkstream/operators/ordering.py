@@ -28,13 +28,14 @@ class Ordering:
     The cuts come from a hash sample of ``outline``. They decide only how evenly work is shared, never a
     result, so the outline may be a cheap stand-in for the rows to be ordered, such as those rows before
     validation. Once chosen they are a literal of at most ``_MAX_BLOCKS`` entries, so a retried task puts
-    every row into the same block as before.
+    every row into the same block as before. ``size`` is the number of rows in the outline.
     """
 
     def __init__(self, outline: DataFrame, key: str | None, order: Sequence[str]) -> None:
         self._keys, self._order = [key] if key else [], list(order)
         places = outline.select(*self._keys, *order)
-        cuts = _choose_cuts(places, self._keys)
+        self.size = places.count()
+        cuts = _choose_cuts(places, self._keys, self.size)
         self._num_cuts = len(cuts)
         listed = ",".join(cut.json for cut in cuts)
         self._cuts = F.sort_array(F.from_json(F.lit(f"[{listed}]"), ArrayType(places.schema)))
@@ -94,9 +95,9 @@ class Ordering:
         return totals.select(*block_key, carry.alias("_carry"))
 
 
-def _choose_cuts(places: DataFrame, keys: Sequence[str]) -> list[Row]:
+def _choose_cuts(places: DataFrame, keys: Sequence[str], size: int) -> list[Row]:
     """Sample a fixed number of probes, and cut each group after every block's worth of them."""
-    spark, size = places.sparkSession, places.count()
+    spark = places.sparkSession
     blocks = min(_BLOCKS_PER_TASK * shuffle_tasks(spark), _MAX_BLOCKS)
     block_rows = max(size // blocks, int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(_MIN_BLOCK_ROWS))))
     if size <= block_rows:

@@ -9,6 +9,8 @@ from __future__ import annotations
 import os
 import posixpath
 from collections.abc import Iterator
+from contextlib import suppress
+from datetime import UTC, datetime
 from itertools import batched
 
 import numpy as np
@@ -21,7 +23,7 @@ from inkstream.formats import png
 from inkstream.functions.paths import unescape
 from inkstream.operators.tasks import cores, map_column
 from inkstream.session import prepare_session
-from inkstream.storage.folders import locate, materialize
+from inkstream.storage.folders import locate, materialize, open_in_task, qualify
 
 _LISTING = "path string, modified_at timestamp, size_bytes bigint, is_folder boolean"
 _LISTING_TYPES = pa.schema(
@@ -37,7 +39,7 @@ def read_tree(spark: SparkSession, top: str) -> DataFrame:
     folders. A file is opened only if ``content`` is used, which is null if the file has gone by then.
     """
     prepare_session(spark)
-    top = _absolute(top)
+    top = qualify(spark, top)
     listing = spark.range(0, 1, 1, 1).select(F.lit("").alias("path"), F.lit(True).alias("is_folder"))
     for recursive in (False, False, True):
         listing = _list_folders(listing.repartition(cores(spark), "path"), top, recursive)
@@ -71,10 +73,11 @@ def read_tree_as_png(spark: SparkSession, top: str) -> DataFrame:
 
 def write_tree(files: DataFrame, top: str) -> None:
     """Write each row's ``content`` to its relative ``path`` below ``top``. A retried task writes the same files."""
-    top = _absolute(top)
+    prepare_session(files.sparkSession)
+    top = qualify(files.sparkSession, top)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _open(top)
+        system, base = open_in_task(top)
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
                 if {"", ".", ".."} & set(path.split("/")):
@@ -92,19 +95,12 @@ def _list_folders(entries: DataFrame, top: str, recursive: bool) -> DataFrame:
     """Replace each folder's row by rows for what it holds."""
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        system, base = _open(top)
+        system, base = open_in_task(top)
         for entry in (row for batch in batches for row in batch.to_pylist()):
             if not entry["is_folder"]:
                 yield entry
                 continue
-            folder = f"{base}/{entry['path']}".rstrip("/")
-            for found in system.get_file_info(fs.FileSelector(folder, recursive=recursive)):
-                yield {
-                    "path": found.path[len(base) + 1 :],
-                    "modified_at": found.mtime,
-                    "size_bytes": found.size,
-                    "is_folder": found.type == fs.FileType.Directory,
-                }
+            yield from _entries(system, base, entry["path"], recursive)
 
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batched(expand(batches), _FILES_PER_TASK):
@@ -113,9 +109,31 @@ def _list_folders(entries: DataFrame, top: str, recursive: bool) -> DataFrame:
     return entries.mapInArrow(in_batches, _LISTING)
 
 
+def _entries(system: fs.FileSystem, base: str, folder: str, recursive: bool) -> Iterator[dict]:
+    for name, modified_at, size, is_folder in _read_folder(system, posixpath.join(base, folder).rstrip("/")):
+        path = posixpath.join(folder, name)
+        if is_folder and recursive:
+            yield from _entries(system, base, path, recursive)
+        else:
+            yield {"path": path, "modified_at": modified_at, "size_bytes": size, "is_folder": is_folder}
+
+
+def _read_folder(system: fs.FileSystem, folder: str) -> Iterator[tuple[str, datetime | None, int | None, bool]]:
+    """A mounted folder is read entry by entry. Arrow's clients of other stores return a folder's names at once."""
+    if not isinstance(system, fs.LocalFileSystem):
+        for found in system.get_file_info(fs.FileSelector(folder)):
+            yield found.base_name, found.mtime, found.size, found.type == fs.FileType.Directory
+        return
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            with suppress(FileNotFoundError):
+                status = entry.stat()
+                yield entry.name, datetime.fromtimestamp(status.st_mtime, UTC), status.st_size, entry.is_dir()
+
+
 def _content(top: str, path: Column) -> Column:
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        system, base = _open(top)
+        system, base = open_in_task(top)
         for paths in batches:
             yield pa.array([_read_file(system, f"{base}/{each}") for each in paths.to_pylist()], pa.binary())
 
@@ -128,12 +146,3 @@ def _read_file(system: fs.FileSystem, path: str) -> bytes | None:
             return stream.read()
     except FileNotFoundError:
         return None
-
-
-def _absolute(top: str) -> str:
-    top = str(top).removeprefix("file://").removeprefix("file:")
-    return top.rstrip("/") if "://" in top else os.path.abspath(top)
-
-
-def _open(top: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(top) if "://" in top else (fs.LocalFileSystem(), top)

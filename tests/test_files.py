@@ -2,6 +2,7 @@
 
 import json
 import logging
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +13,9 @@ from inkstream.formats import decode, png
 from inkstream.jobs.ingest import SampleTable, ingest_folder, store_vectors, validate_tensors
 from inkstream.jobs.publish import MessageArchive, publish_folder, publish_samples
 from inkstream.plans.files import image_folder_scan
+from inkstream.sources import tree
 from inkstream.sources.tree import read_tree, read_tree_as_png, write_tree
+from inkstream.storage.folders import open_in_task, qualify
 from tests.support import made_up, plain
 from tests.support.compare import assert_rows
 from tests.support.imageio import ImageIO
@@ -76,6 +79,31 @@ def test_formats_that_only_the_jvm_knows_are_handed_on_as_png(spark, tmp_path):
     assert found["train/#/a+b 1%.gif"].shape == (5, 7, 3) and found["train/#/note.txt"] is None
 
 
+def test_a_path_without_a_scheme_belongs_to_the_default_file_system(spark, tmp_path):
+    hadoop = spark._jsc.hadoopConfiguration()
+    before = hadoop.get("fs.defaultFS")
+    hadoop.set("fs.viewfs.mounttable.cluster.link./models", tmp_path.as_uri())
+    hadoop.set("fs.defaultFS", "viewfs://cluster")
+    try:
+        assert qualify(spark, "/models/x") == "viewfs://cluster/models/x"
+        assert qualify(spark, "file:///models/x") == "file:/models/x"
+    finally:
+        hadoop.set("fs.defaultFS", before)
+    assert open_in_task(qualify(spark, "a b%20/c"))[1] == str(Path("a b%20/c").resolve())
+
+
+def test_a_folder_is_listed_without_holding_its_names(tmp_path):
+    (tmp_path / "deep").mkdir()
+    for number in range(3000):
+        (tmp_path / "deep" / f"{number:0100}").touch()
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in tree._entries(*open_in_task(f"file:{tmp_path}"), "", recursive=True)) == 3000
+        assert tracemalloc.get_traced_memory()[1] < 30_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_listing_a_tree_opens_no_file(spark, top):
     listing = image_folder_scan(spark, str(top.parent))
     assert "EvalPython" not in physical_plan(listing)
@@ -107,9 +135,14 @@ def test_strict_ingestion_fails_only_on_unreadable_files_of_a_class(files, outpu
 
 def test_published_lines_have_the_wire_format_and_a_rerun_replaces_them(spark, files, output, caplog):
     publish_folder(files, output, batch_size=1, shuffle_seed=3)
+    caplog.clear()
     with caplog.at_level(logging.WARNING):
         publish_folder(files, output, batch_size=3)
-    assert all(f"{entry!r} in 'train' is no class" in caplog.text for entry in ("%23", "_old", "stray.png"))
+    (warning,) = (record for record in caplog.records if "no class" in record.message)
+    count, n_files, folder = warning.args
+    unknown = spark.read.parquet(folder).collect()
+    assert {"%23", "_old", "stray.png"} <= {row.entry for row in unknown if row.root == "train"}
+    assert (count, n_files) == (len(unknown), sum(row.n_files for row in unknown))
     archive = MessageArchive(spark, f"{output}/messages")
     first, second = published_lines(archive, "train")
     assert [(key, sample["label"]) for key, sample in first.items()] == [("0", 36), ("1", 14), ("2", 0)]
