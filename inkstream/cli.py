@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+import math
 import signal
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inkstream.glyphs import BATCH_SIZE, CHECKPOINT_STEPS, TEST_SAMPLES, TRAIN_SAMPLES, WINDOW_SECONDS
+from inkstream.glyphs import BATCH_SIZE, CHECKPOINT_STEPS, SEND_SECONDS, TEST_SAMPLES, TRAIN_SAMPLES, WINDOW_SECONDS
 from inkstream.jobs.fit import FitSettings, train_and_test
 from inkstream.jobs.ingest import ingest_folder
 from inkstream.jobs.predict import classify_tree
@@ -18,8 +19,9 @@ from inkstream.models import BUILT_IN_MODELS, Classifier
 from inkstream.operators.tasks import spread
 from inkstream.operators.transforms import Normalize
 from inkstream.session import create_session
-from inkstream.sources.lines import file_lines, socket_lines
+from inkstream.sources.lines import archive_lines, file_lines, socket_lines
 from inkstream.sources.tree import read_tree, read_tree_as_png
+from inkstream.storage.folders import glob
 from inkstream.streaming.base import Intake, MessageJob
 from inkstream.streaming.evaluation import Evaluator
 from inkstream.streaming.pictures import Galleries, Previews
@@ -51,7 +53,7 @@ def publish(spark: SparkSession, options: Namespace) -> None:
 def fit(spark: SparkSession, options: Namespace) -> None:
     """Train a fresh model on the images of the root train, and report on those of the root test."""
     optimizer = Adam(options.learning_rate)
-    settings = FitSettings(options.max_epochs, options.batch_size, optimizer=optimizer, seed=options.seed)
+    settings = FitSettings(options.max_epochs, options.steps_per_epoch, optimizer=optimizer, seed=options.seed)
     result = train_and_test(_images(spark, options), BUILT_IN_MODELS[options.model], options.output, settings)
     print(result.report.read().first().text)
 
@@ -67,15 +69,18 @@ def train(spark: SparkSession, options: Namespace) -> None:
     steps_per_epoch = epoch_length(options.num_samples, options.batch_size)
     schedule = Schedule(steps_per_epoch, options.checkpoint_epochs, options.checkpoint_steps)
     optimizer = Adam(options.learning_rate)
-    job = Trainer(spark, options.output, start, optimizer, schedule, _intake(options), max_epochs=options.max_epochs)
-    _follow(job, options, Previews(spark, options.output, job.intake) if options.previews else None)
+    wait = None if _is_live(options) else math.inf
+    job = Trainer(spark, options.output, start, optimizer, schedule, _intake(options), wait, options.max_epochs)
+    previews = Previews(spark, options.output, job.intake) if options.previews else None
+    _follow(job.share_samples_with(previews) if previews else job, options, previews)
 
 
 def evaluate(spark: SparkSession, options: Namespace) -> None:
     """Evaluate a saved model on a stream of messages."""
     classifier, test_samples = _saved_model(spark, options), options.num_samples or None
-    job = Evaluator(spark, options.output, classifier, _intake(options), test_samples, options.batch_size)
-    _follow(job, options, Galleries(spark, options.output, classifier) if options.galleries else None)
+    galleries = Galleries(spark, options.output, classifier) if options.galleries else None
+    job = Evaluator(spark, options.output, classifier, _intake(options), test_samples, options.batch_size, galleries)
+    _follow(job, options, galleries)
     job.report.export(options.output)
     print(job.report.read().first().text)
 
@@ -97,15 +102,24 @@ def _intake(options: Namespace) -> Intake:
     return Intake([normalize], window_seconds=options.interval, strict=options.strict)
 
 
-def _follow(job: MessageJob, options: Namespace, pictures: Previews | Galleries | None) -> None:
-    if pictures:
-        job.share_samples_with(pictures)
+def _is_live(options: Namespace) -> bool:
+    return bool(options.socket or options.watch)
+
+
+def _lines(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Live lines are timed by the clock, and a finished archive by its batch numbers."""
     if options.socket:
         host, _, port = options.socket.rpartition(":")
-        lines = socket_lines(job.spark, host, int(port), options.split)
-    else:
-        lines = file_lines(job.spark, f"{options.lines}/split={options.split}", options.files_per_trigger)
-    if options.socket or options.watch:
+        return socket_lines(spark, host, int(port), options.split)
+    folder = f"{options.lines}/split={options.split}"
+    if not options.watch and glob(spark, f"{folder}/first_batch=0"):
+        return archive_lines(spark, folder, options.send_interval, options.files_per_trigger)
+    return file_lines(spark, folder, options.files_per_trigger)
+
+
+def _follow(job: MessageJob, options: Namespace, pictures: Previews | Galleries | None) -> None:
+    lines = _lines(job.spark, options)
+    if _is_live(options):
         # Spark's own handler would cancel the running trigger, which fails the stream instead of stopping it.
         signal.signal(signal.SIGINT, signal.default_int_handler)
         job.follow(lines, options.interval)
@@ -138,7 +152,7 @@ def _parser() -> ArgumentParser:
     saved.add_argument("--checkpoints", required=True, help="a run's checkpoints, or a .parquet table of weights")
     saved.add_argument("--tag", default=FINAL_TAG, help="the checkpoint to load")
     learning.add_argument("--learning-rate", type=float, default=Adam.learning_rate, help="the step size of Adam")
-    learning.add_argument("--max-epochs", type=int, default=FitSettings.max_epochs, help="take no steps beyond these")
+    learning.add_argument("--max-epochs", type=int, default=FitSettings.epochs, help="take no steps beyond these")
     learning.add_argument("--seed", type=int, default=0, help="decides the first weights")
     source = stream.add_mutually_exclusive_group(required=True)
     source.add_argument("--lines", help="a folder with text files under split=<split>, as publish prints it")
@@ -146,6 +160,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--watch", action="store_true", help="keep following the folder when all its files are read")
     stream.add_argument("--files-per-trigger", type=int, help="the most files to pick up at once")
     stream.add_argument("--interval", type=int, default=WINDOW_SECONDS, help="the seconds that make a batch")
+    stream.add_argument("--send-interval", type=float, default=SEND_SECONDS, help="seconds between an archive's lines")
     stream.add_argument("--divisor", type=float, default=1.0, help="a feature x enters as (x / divisor - mean) / std")
     stream.add_argument("--mean", type=float, default=0.5, help="see --divisor")
     stream.add_argument("--std", type=float, default=0.5, help="see --divisor")
@@ -155,9 +170,10 @@ def _parser() -> ArgumentParser:
     own = add(publish, images)
     own.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="samples per line")
     own.add_argument("--passes", type=int, default=1, help="how often to repeat each split")
-    own.add_argument("--lines-per-file", type=int, help="by default 16, or more for a very large archive")
+    own.add_argument("--lines-per-file", type=int, help="by default 16, or up to 64 for a very large archive")
     own.add_argument("--shuffle-seed", type=int, help="mix the classes instead of keeping the order of the folders")
-    add(fit, images, model, learning).add_argument("--batch-size", type=int, help="by default it grows with the data")
+    own = add(fit, images, model, learning)
+    own.add_argument("--steps-per-epoch", type=int, default=FitSettings.steps_per_epoch, help="batches in a pass")
     add(classify, images, model, saved)
     own = add(train, stream, model, learning, split="train")
     own.add_argument("--num-samples", type=int, default=TRAIN_SAMPLES, help="the assumed size of an epoch")

@@ -64,6 +64,11 @@ def scale(image: Column) -> Column:
     return _with_pixels(image, lambda it: F.transform(it["pixels"], lambda x: x.cast("double") / 255))
 
 
+def to_single_precision(image: Column) -> Column:
+    """Round every value to the nearest 32-bit float."""
+    return _with_pixels(image, lambda it: it["pixels"].cast("array<float>"))
+
+
 def normalize(image: Column, means: Sequence[float], deviations: Sequence[float], divisor: float = 255.0) -> Column:
     """``(x / divisor - mean) / deviation``, where each list cycles through the channels by its own length."""
     check_normalization(means, deviations, divisor)

@@ -13,5 +13,6 @@ TRAIN_SAMPLES = 50_000
 TEST_SAMPLES = 10_000
 BATCH_SIZE = 64
 
+SEND_SECONDS = 3
 WINDOW_SECONDS = 4
 CHECKPOINT_STEPS = 1_000

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkstream.operators.groups import latest_per_key
 from inkstream.operators.history import ENTRY_KEY, ENTRY_SCHEMA, smooth_metrics, with_progress
 from inkstream.operators.metrics import METRICS, SMOOTH_METRICS
 from inkstream.operators.ordering import Ordering
@@ -12,18 +13,23 @@ from inkstream.storage.tables import KeyedTable, VersionedTable
 
 
 class HistoryTable:
-    """The latest log entry of each run and batch."""
+    """The latest log entry of each run and batch, in ``parts`` folders by a hash of the run."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, ENTRY_SCHEMA, ENTRY_KEY)
+    def __init__(self, spark: SparkSession, path: str, parts: int = 16) -> None:
+        schema, keys = f"{ENTRY_SCHEMA}, part int", ["part", *ENTRY_KEY]
+        self._table = KeyedTable(spark, path, schema, keys, latest_by="logged_at", partition_by=["part"])
+        self._part = F.pmod(F.xxhash64("run_id"), F.lit(parts)).cast("int")
 
     def merge(self, entries: DataFrame) -> None:
-        """Upsert log entries. One that is no later than the stored entry changes nothing."""
-        self._table.upsert(self._table.newer(entries, ["logged_at"]))
-
-    def read(self) -> DataFrame:
-        """The current entries."""
-        return self._table.read()
+        """Upsert log entries, without reading the stored ones. One that is no later than those changes nothing."""
+        self._table.upsert(latest_per_key(entries, ENTRY_KEY, ["logged_at"]).withColumn("part", self._part))
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current entries, or only those in the folders of the runs that ``near`` mentions."""
+        entries = self._table.read()
+        if near is not None:
+            entries = entries.where(F.col("part").isin([row[0] for row in near.select(self._part).distinct().collect()]))
+        return entries.drop("part")
 
 
 class SeriesStore:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from inkstream.functions import settings
 from inkstream.functions.logits import are_scorable, is_label
 from inkstream.glyphs import NUM_CLASSES
-from inkstream.operators.groups import drop_copies, top_per_key
+from inkstream.operators.groups import top_per_key
 from inkstream.operators.metrics import METRICS, TEST_SCORES, five_metrics
 from inkstream.operators.ordering import Ordering
 from inkstream.operators.scoring import with_predictions
@@ -91,4 +91,4 @@ def cumulative_run_scores(outputs: DataFrame, configs: DataFrame) -> DataFrame:
 
 def _distinct_predictions(outputs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     decoded = with_predictions(outputs).drop("logits")
-    return drop_copies(decoded.select("score_id", *keep) if keep else decoded, "score_id")
+    return (decoded.select("score_id", *keep) if keep else decoded).dropDuplicates(["score_id"])

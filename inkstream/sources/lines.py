@@ -2,18 +2,33 @@
 
 Plain text carries neither ids nor times. ``received_at`` is therefore the wall-clock time at which the
 stream picked a line up, and ``message_id`` a hash that equal lines of one file share. A replay keeps both.
+Only the lines of a published archive have numbers, from which ``archive_lines`` takes both.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from inkstream.functions.paths import unescape
+from inkstream.glyphs import SEND_SECONDS
+from inkstream.operators.tasks import cores
 
+TRIGGER_BYTES_SETTING = "spark.inkstream.triggerBytes"
+
+_TRIGGER_BYTES_PER_CORE = 256 << 20
 _UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def bounded_reader(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+    """A reader of file streams whose triggers take ``max_files``, or else a bounded number of bytes for each core."""
+    if max_files:
+        return spark.readStream.option("maxFilesPerTrigger", max_files)
+    default = str(_TRIGGER_BYTES_PER_CORE * cores(spark))
+    return spark.readStream.option("maxBytesPerTrigger", spark.conf.get(TRIGGER_BYTES_SETTING, default))
+
+
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Add each non-null ``line``, as it is, to new text files under ``<folder>/split=<split>``."""
     present = lines.where(F.col("line").isNotNull()).select("line", "split")
@@ -22,25 +37,41 @@ def write_lines(lines: DataFrame, folder: str) -> None:
 
 def file_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Follow the text files under ``<folder>/split=<split>``."""
-    reader = spark.readStream.options(lineSep="\n", recursiveFileLookup=True)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    text = bounded_reader(spark, max_files_per_trigger).text(folder, lineSep="\n", recursiveFileLookup=True)
     file = F.col("_metadata.file_path")
-    # The name was escaped twice: once as a partition value, and once more as part of a URI.
-    split = unescape(unescape(F.regexp_extract(file, ".*/split=([^/]*)/", 1)))
-    split = F.when(split == _UNNAMED_PARTITION, "").otherwise(split)
-    return _as_messages(reader.text(folder), split, F.current_timestamp(), file)
+    return _as_messages(text, F.xxhash64(file, "value"), _split(file), F.current_timestamp())
+
+
+def archive_lines(
+    spark: SparkSession, folder: str, send_seconds: float = SEND_SECONDS, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Replay the published files below ``folder`` as if batch b had been sent b * ``send_seconds`` after the epoch.
+
+    A line's ``message_id`` is its batch number, so neither the clock nor the order of the files changes its window.
+    """
+    files = bounded_reader(spark, max_files_per_trigger).text(folder, wholetext=True, recursiveFileLookup=True)
+    numbered = F.posexplode(F.split("value", "\n")).alias("place", "value")
+    text = files.select(F.col("_metadata.file_path").alias("file"), numbered).where(F.col("value") != "")
+    batch_id = F.regexp_extract("file", r".*/first_batch=(\d+)/", 1).cast("bigint") + F.col("place")
+    sent_at = F.timestamp_micros(batch_id * round(send_seconds * 1_000_000))
+    return _as_messages(text, batch_id, _split(F.col("file")), sent_at)
 
 
 def socket_lines(spark: SparkSession, host: str, port: int, split: str = "train") -> DataFrame:
     """Connect to a producer's text socket. Lines in flight during a failure are lost, as a socket cannot replay."""
     text = spark.readStream.format("socket").options(host=host, port=port, includeTimestamp=True).load()
-    return _as_messages(text, F.lit(split), F.col("timestamp"), F.col("timestamp"))
+    return _as_messages(text, F.xxhash64("timestamp", "value"), F.lit(split), F.col("timestamp"))
+
+
+def _split(file: Column) -> Column:
+    # The name was escaped twice: once as a partition value, and once more as part of a URI.
+    split = unescape(unescape(F.regexp_extract(file, ".*/split=([^/]*)/", 1)))
+    return F.when(split == _UNNAMED_PARTITION, "").otherwise(split)
 
 
-def _as_messages(text: DataFrame, split: Column, received_at: Column, arrival: Column) -> DataFrame:
+def _as_messages(text: DataFrame, message_id: Column, split: Column, received_at: Column) -> DataFrame:
     return text.select(
-        F.xxhash64(arrival, "value").alias("message_id"),
+        message_id.alias("message_id"),
         F.lit(0).cast("bigint").alias("feed_id"),
         split.alias("split"),
         received_at.alias("received_at"),

@@ -8,6 +8,7 @@ from inkstream.functions.labels import Vocabulary
 from inkstream.models import Classifier, Model
 from inkstream.operators.tasks import cores, leaves_cores_idle, spread
 from inkstream.session import prepare_session
+from inkstream.sources.lines import bounded_reader
 from inkstream.sources.tree import read_tree
 from inkstream.storage.folders import glob
 from inkstream.training.checkpoints import load_checkpoint
@@ -35,8 +36,6 @@ SCHEMAS = {
     ),
 }
 
-_TRIGGER_BYTES_PER_CORE = 256 << 20
-
 
 class Tables:
     """The tables of one folder. See ``SCHEMAS`` for their names and columns."""
@@ -61,17 +60,9 @@ class Tables:
             return read_tree(self.spark, f"{self.folder}/{name}")
         return self.spread(name) if spread_out else self.read(name)
 
-    def stream(
-        self, name: str, split: str | None = None, spread_out: bool = False, whole_backlog: bool = False
-    ) -> DataFrame:
-        """A table's files as a stream.
-
-        ``spread_out`` does what ``spread`` does. A trigger takes a bounded number of bytes, unless
-        ``whole_backlog`` asks for all waiting files at once, as suits a job that must put them in time order.
-        """
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if not whole_backlog:
-            reader = reader.option("maxBytesPerTrigger", _TRIGGER_BYTES_PER_CORE * cores(self.spark))
+    def stream(self, name: str, split: str | None = None, spread_out: bool = False) -> DataFrame:
+        """A table's files as a stream of bounded triggers. ``spread_out`` does what ``spread`` does."""
+        reader = bounded_reader(self.spark).schema(SCHEMAS[name])
         # The file source takes a single file only as the match of a pattern.
         rows = _of_split(reader.parquet(f"{self.folder}/{{{name}.parquet}}"), split)
         if spread_out and leaves_cores_idle(self.read(name)):

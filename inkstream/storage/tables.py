@@ -125,14 +125,24 @@ class KeyedTable(VersionedTable):
 
     An upsert writes only its own rows, and readers resolve the keys. Once ``max_versions`` have piled
     up they are folded into one; the oldest is rewritten only when the others have outgrown it.
+
+    With ``latest_by``, each write has one row per key, and the row with the highest value in that column
+    wins, in whatever order they were written. Readers then need no join, and their filters on keys reach the files.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str], max_versions: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        keys: Sequence[str],
+        max_versions: int = 32,
+        latest_by: str | None = None,
+        partition_by: Sequence[str] = (),
     ) -> None:
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, partition_by)
         self.keys = list(keys)
-        self._max_versions = max(max_versions, 2)
+        self._max_versions, self._latest_by = max(max_versions, 2), latest_by
 
     def read(self) -> DataFrame:
         return self._resolve(self.versions())
@@ -160,7 +170,9 @@ class KeyedTable(VersionedTable):
 
     def _resolve(self, versions: Sequence[Version]) -> DataFrame:
         rows = self.scan(versions[:1])
-        if len(versions) > 1:
+        if len(versions) > 1 and self._latest_by:
+            rows = latest_per_key(self.scan(versions).drop("version"), self.keys, [self._latest_by])
+        elif len(versions) > 1:
             changes = self.scan(versions[1:])
             winners = changes.groupBy(*self.keys).agg(F.max("version").alias("version"))
             current = changes.join(winners, [*self.keys, "version"], "left_semi")

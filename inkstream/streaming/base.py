@@ -17,7 +17,9 @@ from inkstream.functions.time import window_start
 from inkstream.glyphs import NUM_CLASSES, SIDE, WINDOW_SECONDS
 from inkstream.operators.messages import accepted_samples, preprocess, rejected_messages, screen_messages
 from inkstream.operators.transforms import UNIT_RANGE_TO_MODEL_INPUT, Transform
+from inkstream.session import prepare_session
 from inkstream.storage.tables import KeyedTable, VersionedTable
+from inkstream.streaming.receipts import Receipts
 
 
 class StreamJob(ABC):
@@ -29,6 +31,7 @@ class StreamJob(ABC):
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, output: str) -> None:
+        prepare_session(spark)
         self.spark = spark
         self.output = output
 
@@ -98,7 +101,7 @@ class Intake:
     """How message lines become samples.
 
     ``strict`` fails the job at a bad line or sample. ``deduplicate`` is for sources that may deliver a
-    ``message_id`` twice, and makes Spark remember every id.
+    ``message_id`` twice, and makes a ``MessageJob`` remember every id.
     """
 
     transforms: Sequence[Transform] = UNIT_RANGE_TO_MODEL_INPUT
@@ -110,8 +113,6 @@ class Intake:
 
     def screen(self, lines: DataFrame) -> DataFrame:
         """The rows of ``screen_messages``, each with the ``window_start`` of its line."""
-        if self.deduplicate:
-            lines = lines.dropDuplicates(["message_id"])
         timed = lines.withColumn("window_start", window_start(F.col("received_at"), self.window_seconds))
         return screen_messages(timed, self.side**2, self.num_classes, self.strict)
 
@@ -125,6 +126,7 @@ class MessageJob(StreamJob):
         super().__init__(spark, output)
         self.intake = intake
         self._quarantine = VersionedTable(spark, f"{output}/quarantine", self._REJECTS)
+        self._receipts = Receipts(spark, f"{output}/receipts")
         self._companions: list[MessageJob] = []
 
     def share_samples_with(self, companion: MessageJob) -> Self:
@@ -136,15 +138,10 @@ class MessageJob(StreamJob):
         """The bad lines and samples so far, with their reason and raw text."""
         return self._quarantine.read()
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        return self.intake.screen(rows)
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        lines = self._receipts.first_deliveries(batch, batch_id) if self.intake.deduplicate else batch
+        batch = self.intake.screen(lines).persist()
         try:
-            if self.intake.deduplicate:
-                # Spark saves the ids only if the batch is read, and a replay may find nothing left to write.
-                batch.count()
             self._quarantine.append(rejected_messages(batch), batch_id)
             samples = preprocess(accepted_samples(batch), self.intake.transforms, self.intake.side)
             for job in (self, *self._companions):
@@ -152,6 +149,10 @@ class MessageJob(StreamJob):
         finally:
             batch.unpersist()
 
+    def finish(self) -> None:
+        for companion in self._companions:
+            companion.finish()
+
     @abstractmethod
     def consume(self, samples: DataFrame, batch_id: int) -> None:
         """Handle one trigger's valid samples, which have their ``features`` as sent and as a transformed ``image``."""

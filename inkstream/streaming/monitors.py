@@ -23,7 +23,7 @@ class ClassMonitor(RunningAggregate):
 
     def __init__(self, spark: SparkSession, output: str, intake: Intake = Intake()) -> None:
         super().__init__(spark, output, "split string, label int, n bigint, mean_feature double", ["split", "label"])
-        self._intake = intake
+        self._intake = _counting(intake)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         mean = F.avg(array_sum(F.col("features")) / F.size("features"))
@@ -41,7 +41,7 @@ class ArrivalMonitor(RunningAggregate):
     def __init__(self, spark: SparkSession, output: str, intake: Intake = Intake()) -> None:
         schema = "split string, window_start timestamp, n_lines bigint, n_samples bigint"
         super().__init__(spark, output, schema, ["split", "window_start"])
-        self._intake = intake
+        self._intake = _counting(intake)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         opens_a_line = F.col("pos") <= 0
@@ -108,11 +108,15 @@ class RunMonitor(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.history.merge(batch)
-        entries = self.history.read()
-        mentioned = batch.select("run_id", F.lit(True).alias("mentioned")).distinct()
-        affected = Ordering(entries, "run_id", ["batch_id"]).attach(entries, mentioned).where("mentioned")
-        self._status.upsert(run_status(affected))
+        mentioned = batch.select("run_id").distinct()
+        self._status.upsert(run_status(self.history.read(near=mentioned)).join(mentioned, "run_id", "left_semi"))
 
     def status(self) -> DataFrame:
         """The runs that have taken a step."""
         return self._status.read().where(F.col("n_steps") > 0)
+
+
+def _counting(intake: Intake) -> Intake:
+    if intake.deduplicate:
+        raise ValueError("monitors count lines as they arrive, repeats included")
+    return intake

@@ -64,21 +64,25 @@ class FeedModels:
             raise CheckpointError(f"feed {feed_id} has no model")
         return Classifier(self._tasks.model, np.frombuffer(row.weights))
 
-    def train(self, samples: DataFrame, until: float = math.inf) -> None:
+    def train(self, samples: DataFrame, until: float = math.inf, settled: int | None = None) -> int | None:
         """Bring the models up to date with all samples so far: ``feed_id``, ``position``, ``label`` and ``image``.
 
         A feed takes one step per ``position`` up to ``until``, in rising order, and goes on from its stored
-        model. If samples have turned up at a position that this model has passed, the feed starts over.
+        model. If samples have turned up at a position that this model has passed, the feed starts over. If the
+        models are known to have seen exactly the samples up to position ``settled``, only later ones are needed.
+        Returns the furthest position that any model has now reached.
         """
+        if settled is not None:
+            samples = samples.where(F.col("position") > settled)
         sizes = samples.groupBy("feed_id", "position").agg(F.count("*").alias("rows"))
-        with temporary_table(sizes) as batches, temporary_table(self._plan(batches, until)) as plan:
+        with temporary_table(sizes) as batches, temporary_table(self._plan(batches, until, settled)) as plan:
             waves = plan.groupBy("wave").agg(F.max("slices"), F.sum("rows"), F.min("position").alias("start")).collect()
-            if not waves:
-                return
-            recent = samples.where(F.col("position") >= min(wave.start for wave in waves))
-            due = recent.join(plan, ["feed_id", "position"])
-            with temporary_table(due, "wave") if len(waves) > 1 else nullcontext(due) as by_wave:
-                self._take_waves(by_wave, plan, sorted(waves))
+            if waves:
+                recent = samples.where(F.col("position") >= min(wave.start for wave in waves))
+                due = recent.join(plan, ["feed_id", "position"])
+                with temporary_table(due, "wave") if len(waves) > 1 else nullcontext(due) as by_wave:
+                    self._take_waves(by_wave, plan, sorted(waves))
+        return self._table.scan(self._table.versions()).agg(F.max("position")).first()[0]
 
     def _take_waves(self, due: DataFrame, plan: DataFrame, waves: Sequence[Row]) -> None:
         """Advance the feeds a wave at a time, storing their models after each."""
@@ -94,15 +98,16 @@ class FeedModels:
             advanced = self._cogroup(whole, models, ["feed_id"], rows, self._tasks.advance, _SCHEMA)
             models = self._table.scan([self._table.upsert(advanced)]).drop("version")
 
-    def _plan(self, batches: DataFrame, until: float) -> DataFrame:
+    def _plan(self, batches: DataFrame, until: float, settled: int | None) -> DataFrame:
         """The batches that no stored model has seen, each with its ``wave`` and its number of ``slices``."""
         position, rows, arrived, limit = F.col("position"), F.col("rows"), F.col("arrived"), F.lit(self._wave_rows)
         ordering = Ordering(batches, "feed_id", ["position"])
-        counted = ordering.running_sums(batches, {"arrived": rows})
-        # A stored model is of use only if it has seen as many samples as have arrived up to its position.
-        seen = F.when(F.col("samples_seen") == arrived, arrived).alias("seen")
-        stored = self._table.read().join(counted, ["feed_id", "position"])
-        stored = stored.select("feed_id", position.alias("reached"), seen)
+        stored, seen = self._table.read(), F.lit(0)
+        if settled is None:
+            # A stored model is of use only if it has seen as many samples as have arrived up to its position.
+            stored = stored.join(ordering.running_sums(batches, {"arrived": rows}), ["feed_id", "position"])
+            seen = F.when(F.col("samples_seen") == arrived, arrived)
+        stored = stored.select("feed_id", position.alias("reached"), seen.alias("seen"))
 
         is_due = position <= F.greatest("reached", F.lit(until))
         is_unseen = F.col("seen").isNull() | (position > F.col("reached"))

@@ -1,6 +1,6 @@
 """Queries that decode or resize images, against the JVM's decoders and plain arithmetic."""
 
-from itertools import batched
+from itertools import batched, starmap
 
 import numpy as np
 import pytest
@@ -134,6 +134,21 @@ def test_folder_train_evaluate_learns_the_held_out_files(spark, data_dir, tree):
     assert len(errors) <= 0.3 * result.count()
 
 
+def test_publish_train_evaluate(spark, data_dir, tree):
+    def steps(root):
+        def sample(rank, file):
+            features = np.float32(np.array(file["pixels"]) / 255).astype(float)
+            return file | {"step": 3 * (rank // 64) // 4, "input": (features - 0.5) / 0.5}
+
+        return plain.grouped(starmap(sample, enumerate(usable(tree, root))), "step").values()
+
+    trained = plain.Training(plain.checkpoint(data_dir, "cnn", "init"), steps("train"))
+    tested = (plain.metrics(plain.score(trained.weights, batch)) for batch in steps("test"))
+    expected = [row | {"root": "train"} for row in trained.history]
+    expected += [row | {"root": "test", "step": step} for step, row in enumerate(tested, start=1)]
+    assert_rows(streams.publish_train_evaluate(spark, data_dir), expected, "root step")
+
+
 def test_resize_gray(spark, data_dir, images):
     expected = [
         {"tensor_id": key, "source_height": image.shape[0], "source_width": image.shape[1]}

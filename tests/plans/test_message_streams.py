@@ -1,6 +1,7 @@
 """Queries on the captured messages, against Python's JSON parser and a plain single-process network."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -63,14 +64,43 @@ def test_stream_score(spark, data_dir, scored):
     assert_rows(streams.stream_score(spark, data_dir), scored, "message_id pos")
 
 
-def test_stream_train(spark, data_dir, splits):
-    history = plain.train_by_window(plain.checkpoint(data_dir, "cnn", "init"), splits["train"]).history
-    assert_rows(streams.stream_train(spark, data_dir), [row | {"epoch": row["step"] // 782} for row in history], "step")
+@pytest.fixture(scope="module")
+def trained(data_dir, splits):
+    return plain.train_by_window(plain.checkpoint(data_dir, "cnn", "init"), splits["train"])
+
+
+def test_stream_train_takes_several_triggers_and_computes_each_step_once(
+    spark, by_feed, trained, output, monkeypatch, caplog
+):
+    monkeypatch.setattr(streams, "scratch_folder", lambda spark, purpose: output)
+    with caplog.at_level("INFO", "inkstream.training.run"):
+        history = streams.stream_train(spark, by_feed)
+    assert_rows(history, [row | {"epoch": row["step"] // 782} for row in trained.history], "step")
+    assert len(list(Path(output, "stream/commits").glob("[0-9]*"))) == 3
+    assert sum(record.name == "inkstream.training.run" for record in caplog.records) == len(trained.history)
+
+
+def test_stream_train_with_previews(spark, by_feed, trained):
+    expected = plain.previews(trained.predictions)
+    assert_rows(streams.stream_train_with_previews(spark, by_feed), expected, "message_id pos")
 
 
-def test_stream_train_per_feed(spark, data_dir, splits):
+def test_stream_train_per_feed(spark, data_dir, by_feed, splits):
     expected = plain.train_by_feed(plain.checkpoint(data_dir, "linear", "init"), splits["train"])
-    assert_rows(streams.stream_train_per_feed(spark, data_dir), expected, "feed_id")
+    assert_rows(streams.stream_train_per_feed(spark, by_feed), expected, "feed_id")
+
+
+def test_stream_evaluate_with_galleries(spark, by_feed, splits):
+    scores, sheets = plain.evaluation_steps(splits["test"], 156)[-1], plain.galleries(splits["test"])
+    cells = Counter((row["label"], row["prediction"]) for row in splits["test"])
+    no_sheet = dict.fromkeys(["window_start", "title", "file_name", "checksum"])
+    expected = [
+        scores
+        | next((sheet for sheet in sheets if sheet["prediction"] == prediction), no_sheet)
+        | {"prediction": prediction, "counts": [cells[label, prediction] for label in range(39)]}
+        for prediction in range(39)
+    ]
+    assert_rows(streams.stream_evaluate_with_galleries(spark, by_feed), expected, "prediction")
 
 
 @pytest.mark.usefixtures("small_blocks")

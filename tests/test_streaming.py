@@ -4,23 +4,27 @@ All messages, changes and failures here are made up for the tests.
 """
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from inkstream.formats import decode
+from inkstream.jobs.publish import publish_samples
 from inkstream.models import Classifier, LinearSoftmax
 from inkstream.operators.transforms import Normalize, PerImage
-from inkstream.sources.lines import file_lines, socket_lines, write_lines
+from inkstream.session import RUNTIME_SETTINGS
+from inkstream.sources.lines import archive_lines, file_lines, socket_lines, write_lines
 from inkstream.streaming.base import Intake
 from inkstream.streaming.evaluation import Evaluator, evaluate_capture
 from inkstream.streaming.files import FileClassifier
 from inkstream.streaming.monitors import ArrivalMonitor, ClassMonitor, ConfusionMonitor, RunMonitor, WindowMonitor
 from inkstream.streaming.pictures import Galleries, Previews
 from inkstream.streaming.samples import Preprocessor, Scorer
-from inkstream.streaming.training import FeedTrainer, Trainer
+from inkstream.streaming.training import FeedTrainer, Trainer, train_on_capture
 from inkstream.training import per_feed, records
+from inkstream.training.adam import Adam
 from inkstream.training.checkpoints import CheckpointError
 from inkstream.training.run import Schedule
 from tests.support import made_up, plain
@@ -80,7 +84,7 @@ def described(pictures):
 
 def test_preprocessing_neither_loses_nor_repeats_a_sample(spark, landing, output):
     intake = Intake(transforms=[PerImage(np.transpose), Normalize(0.25, 2, divisor=4)], deduplicate=True)
-    pieces = [*PIECES[:2], PIECES[1] + PIECES[2]]
+    pieces = [*PIECES[:2], PIECES[1] + PIECES[2] * 2, []]
     job = run_with_failure(lambda: Preprocessor(spark, output, intake), landing, pieces)
     expected = [it | {"image": ((it["features"].reshape(32, 32).T.ravel() / 4 - 0.25) / 2).tolist()} for it in SAMPLES]
     assert_rows(job.samples(), expected, "message_id pos")
@@ -129,10 +133,21 @@ def test_training_recovers_from_a_failure_between_history_and_state(spark, landi
     assert np.array_equal(job.run.checkpoints.load(START.model, "epoch-2").weights, job.run.progress.weights)
 
 
+@pytest.mark.parametrize("wait_seconds", [None, 0])
+def test_feeds_that_are_never_late_read_only_their_newest_samples(spark, landing, output, wait_seconds):
+    pieces = [[message(2 * i + feed, 4 * i, [i] * 2 * feed, feed) for feed in (1, 2)[i % 2 :]] for i in range(4)]
+    job, offered = FeedTrainer(spark, output, START, wait_seconds=wait_seconds, wave_rows=3), []
+    train = job.models.train
+    job.models.train = lambda samples, *limits: offered.append(samples.count()) or train(samples, *limits)
+    job.drain(landing.deliver(*pieces))
+    assert offered[-1] <= 10
+    assert_rows(job.models.summary(), plain.train_by_feed(WEIGHTS, plain.message_samples(sum(pieces, []))), "feed_id")
+
+
 @pytest.mark.parametrize("wave_rows", [per_feed.WAVE_ROWS, 3])
 def test_each_feed_trains_as_if_alone_also_when_its_batches_are_sliced(spark, landing, output, monkeypatch, wave_rows):
     monkeypatch.setattr(per_feed, "FAN_IN", 2)
-    job = run_with_failure(lambda: FeedTrainer(spark, output, START, wave_rows=wave_rows), landing, PIECES)
+    job = run_with_failure(lambda: FeedTrainer(spark, output, START, Adam(), Intake(), 0, wave_rows), landing, PIECES)
     assert_rows(job.models.summary(), plain.train_by_feed(WEIGHTS, SAMPLES), "feed_id")
     for feed_id, own in plain.grouped(SAMPLES, "feed_id").items():
         stored = made_up.tensors(job.models.classifier(feed_id))["fc.weight"]
@@ -148,6 +163,8 @@ def test_the_report_counts_every_sample_once(spark, landing, output, test_sample
     cells = {(row.label, row.prediction): row.n for row in job.report.confusion_cells().collect()}
     assert len(cells) == 39 * 39
     assert Counter(cells) == Counter((row["label"], row["prediction"]) for row in SCORED)
+    written = Counter(row.trigger for row in spark.read.parquet(f"{output}/windows").collect())
+    assert written == {0: 3, 1: 2, 2: 4}, "a trigger writes only the windows that it touches"
 
 
 def test_evaluating_an_absent_checkpoint_fails(spark, landing, output):
@@ -158,6 +175,7 @@ def test_evaluating_an_absent_checkpoint_fails(spark, landing, output):
 def test_late_lines_renumber_the_previews_of_their_window(spark, landing, output, tmp_path):
     job = run_with_failure(lambda: Previews(spark, output), landing, PIECES)
     assert_rows(described(job.previews()), plain.previews(SAMPLES), "batch_time idx")
+    assert spark.read.parquet(f"{output}/pictures").count() == len(SAMPLES), "each picture is written once"
     job.export(str(tmp_path / "images"))
     exported = [{"file_name": file.name, "content": file.read_bytes()} for file in (tmp_path / "images").iterdir()]
     assert_rows(described(exported), plain.previews(SAMPLES), "file_name")
@@ -217,6 +235,36 @@ def test_a_replaced_log_entry_leaves_no_trace_in_the_status(spark, tmp_path, out
     job = run_with_failure(lambda: RunMonitor(spark, output), Landing(spark, tmp_path, "metric_history"), pieces)
     status = job.status().select("run_id", "n_steps", "samples_seen", "last_batch_id", "smooth_loss")
     assert sorted(map(tuple, status.collect())) == [(1, 2, 10, 2, 1.5), (3, 1, 7, 1, None)]
+    for table in ("history", "status"):
+        assert spark.read.parquet(f"{output}/{table}").where("run_id = 3").count() == 1, "an untouched run is left alone"
+
+
+@pytest.mark.parametrize("monitor", [ConfusionMonitor, WindowMonitor])
+def test_a_monitor_in_a_plain_session_keeps_its_state_off_the_heap_and_stays_in_the_jvm(spark, tmp_path, monitor):
+    own = spark.newSession()
+    assert all(own.conf.get(name, None) is None for name in RUNTIME_SETTINGS)
+    own.conf.set("spark.sql.inMemoryColumnarStorage.batchSize", "7")
+    outputs = Landing(own, tmp_path, "scored_samples").deliver([])
+    query = monitor(own, str(tmp_path / "output")).start(outputs, interval_seconds=0)
+    try:
+        query.processAllAvailable()
+        assert not re.search("Python|Pandas|Arrow", query._jsq.explainInternal(False))
+        assert all("rocksdbGetCount" in state.customMetrics for state in query.lastProgress.stateOperators)
+        assert len(query.lastProgress.stateOperators) == 2
+    finally:
+        query.stop()
+    assert own.conf.get("spark.sql.parquet.columnarReaderBatchSize") == "256"
+    assert own.conf.get("spark.sql.inMemoryColumnarStorage.batchSize") == "7", "the owner's own setting stands"
+
+
+def test_a_replayed_archive_takes_its_steps_from_the_batch_numbers(spark, tmp_path, output):
+    rows = made_up.samples(21)
+    archive = publish_samples(made_up.frame(spark, "glyph_samples", rows), str(tmp_path), 2, lines_per_file=3)
+    job = train_on_capture(archive_lines(spark, archive.folder, 1.5, max_files_per_trigger=2), START, output)
+    samples = [row | {"step": rank // 2 * 1.5 // 4} for rank, row in enumerate(plain.scorable_samples(rows))]
+    expected = plain.Training(WEIGHTS, plain.grouped(samples, "step").values()).history
+    assert [row["n"] for row in expected] == [6, 6, 4, 5]
+    assert_rows(job.history().select("step", "n", "loss"), expected, "step", tolerance=1e-6)
 
 
 def test_text_files_that_appear_during_a_stop_are_counted_once(spark, tmp_path, output):
@@ -240,7 +288,7 @@ def test_a_live_trainer_steps_on_what_arrives_in_each_interval(spark, tmp_path,
         for piece in PIECES:
             write_lines(made_up.frame(spark, "message_lines", piece).coalesce(1), folder)
             query.processAllAvailable()
-        assert job.history().count() == 2, "the newest window is held back"
+        assert query.isActive and job.history().count() == 3, "the last burst is trained on at once"
     finally:
         query.stop()
     job.finish()
@@ -248,7 +296,7 @@ def test_a_live_trainer_steps_on_what_arrives_in_each_interval(spark, tmp_path,
     assert_rows(job.history().select("step", "n", "loss", "weight_shift"), expected, "step")
 
 
-def test_socket_lines_have_the_shape_that_the_jobs_take(spark, output):
+def test_socket_lines_have_the_shape_that_the_jobs_take(spark):
     lines = socket_lines(spark, "producer.invalid", 8000)
     assert lines.dtypes == made_up.frame(spark, "message_lines", []).dtypes
-    assert Trainer(spark, output, START).prepare(lines).isStreaming
+    assert Intake().screen(lines).isStreaming
