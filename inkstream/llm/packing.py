@@ -18,6 +18,7 @@ from inkstream.session import prepare_session
 
 _BIN_BITS = 24
 _COPIES_PER_ROW = 4096
+_FEW_COPIES = 64
 
 
 @dataclass(frozen=True)
@@ -46,8 +47,8 @@ def pack_documents(
     ``size`` counts words and a cluster is the copies of a text; token counts and near-duplicate groups fit as well.
     Only documents above the capacity are cut, into full pieces and a rest.
 
-    Returns one row per piece: ``doc_id``, ``source``, ``cluster``, the ``digest`` of its text, ``copy``, the piece's
-    ``start`` and ``length`` in the document, its ``bin_id`` and its ``offset`` in the bin. Bin ids have gaps.
+    Returns one row per piece: ``doc_id``, ``source``, ``cluster``, the ``digest`` and ``size`` of its text, ``copy``,
+    its ``start`` and ``length`` in the document, its ``bin_id`` and its ``offset`` in the bin. Bin ids have gaps.
 
     Repeated rows are all packed, and numbered in ``copy``. A document of null or no size has one piece of length 0
     and no bin. The null source is one source, while a null cluster conflicts with nothing. Ties are broken by id, null
@@ -55,8 +56,7 @@ def pack_documents(
     """
     prepare_session(docs.sparkSession)
     size = count_words("text") if size is None else F.greatest(size.cast("long"), F.lit(0))
-    text_key = F.lower(F.hex(digest("text")))
-    described = docs.select("doc_id", "source", text_key if cluster is None else cluster, text_key, size)
+    described = docs.select("doc_id", "source", _text_key() if cluster is None else cluster, _text_key(), size)
     names = ["doc_id", "source", "cluster", "digest", "size"]
     counted = store(described.toDF(*names).groupBy(*names).count())
 
@@ -76,13 +76,22 @@ def assemble_sequences(placements: DataFrame, docs: DataFrame) -> DataFrame:
     """Fill the bins of documents that were packed by words with their texts.
 
     One row per bin: ``bin_id``, ``n_words``, and in order the ``doc_ids``, ``sources``, ``starts``, ``lengths`` and
-    ``texts`` of its pieces. The pieces of a document join up to exactly its text. Documents without words are in no bin.
+    ``texts`` of its pieces. A document's pieces join up to exactly its text. Documents without words are in no bin.
     """
-    texts = docs.select(digest("text").alias("key"), or_empty("text").alias("text")).dropDuplicates(["key"])
-    placed = placements.where(F.isnotnull("bin_id"))
-    filled = salted_lookup(store(placed), F.unhex("digest"), texts, "text", F.col("bin_id"))
+
+    def row_key(text_key: Column) -> Column:
+        return F.concat_ws(":", text_key, F.col("doc_id").cast("string")).alias("key")
+
+    texts = docs.select(row_key(_text_key()), "text").dropDuplicates(["key"])
+    placed = store(placements.where(F.isnotnull("bin_id"))).withColumn("key", row_key(F.col("digest")))
+    is_hot = F.col("copy") >= _FEW_COPIES
+    filled = placed.where(~is_hot).join(texts.hint("merge"), "key")
+    if not placed.where(is_hot).isEmpty():
+        filled = filled.unionByName(salted_lookup(placed.where(is_hot), F.col("key"), texts, "text", F.col("bin_id")))
+
     own_words = F.slice(spaced_words("text"), (F.col("start") + 1).cast("int"), F.col("length").cast("int"))
-    piece = F.struct("offset", "doc_id", "source", "start", "length", F.concat_ws("", own_words).alias("text"))
+    own_text = F.when(F.col("length") == F.col("size"), F.col("text")).otherwise(F.concat_ws("", own_words))
+    piece = F.struct("offset", "doc_id", "source", "start", "length", own_text.alias("text"))
     gathered = filled.select("bin_id", piece.alias("piece")).repartition("bin_id").groupBy("bin_id")
     bins = gathered.agg(F.sum("piece.length").alias("n_words"), F.sort_array(F.collect_list("piece")).alias("pieces"))
     lists = (F.col("pieces")[name].alias(f"{name}s") for name in ("doc_id", "source", "start", "length", "text"))
@@ -137,6 +146,10 @@ class BestFit:
         return _Bin(self._opened - 1, self._capacity, [0] * self._max_per_source)
 
 
+def _text_key() -> Column:
+    return F.lower(F.hex(digest("text")))
+
+
 def _pieces(counted: DataFrame, capacity: int) -> DataFrame:
     """A row per copy and piece. Copies are counted out in two steps, so that no array grows with their number."""
     zero, last, first = F.lit(0).cast("long"), F.col("count") - 1, F.col("first")
@@ -144,11 +157,11 @@ def _pieces(counted: DataFrame, capacity: int) -> DataFrame:
     copies = runs.withColumn("copy", F.explode(F.sequence(first, F.least(first + _COPIES_PER_ROW - 1, last))))
     cut = copies.withColumn("start", F.explode(F.sequence(zero, F.greatest(F.col("size") - 1, zero), F.lit(capacity))))
     length = F.least(F.col("size") - F.col("start"), F.lit(capacity))
-    return cut.select("doc_id", "source", "cluster", "digest", "copy", "start", length.alias("length"))
+    return cut.select("doc_id", "source", "cluster", "digest", "size", "copy", "start", length.alias("length"))
 
 
 def _pack_shard(shard: pa.Table, packing: Packing) -> pa.Table:
-    ties = [(name, "ascending") for name in ("doc_id", "digest", "source", "cluster", "copy", "start")]
+    ties = [(name, "ascending") for name in ("doc_id", "digest", "source", "cluster", "size", "copy", "start")]
     shard = shard.sort_by([("length", "descending"), *ties])
     sources = shard["source"].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_pylist()
     clusters = shard["cluster"].combine_chunks().dictionary_encode().indices.to_pylist()
