@@ -16,7 +16,7 @@ from inkstream.llm.privacy import TERM_KIND, sanitize
 from inkstream.llm.quality import judge_documents
 from inkstream.llm.simhash import group_near_duplicates
 from inkstream.llm.tokens import TokenStore, ids_crc32
-from inkstream.llm.warc import payload_digest, quarantine_gaps, resolve_revisits, scan_warc, write_warc
+from inkstream.llm.warc import payload_digest, read_warc, resolve_revisits, write_warc
 from inkstream.operators.tasks import spread
 from inkstream.session import prepare_session
 from inkstream.storage.folders import scratch_folder
@@ -44,8 +44,7 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     pages, folder = read_table(spark, sf_dir, "pages", "page_id"), scratch_folder(spark, "warc")
     write_warc(pages, f"{folder}/archives")
     summary = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": payload_digest("payload")}
-    entries = scan_warc(spark, f"{folder}/archives").withColumns(summary).drop("payload")
-    records = resolve_revisits(quarantine_gaps(entries, f"{folder}/gaps"), *summary)
+    records = resolve_revisits(read_warc(spark, f"{folder}/archives", f"{folder}/gaps", summary), *summary)
     return records.select("page_id", *summary, "record_type", "refers_to")
 
 

@@ -7,19 +7,20 @@ import logging
 import re
 import string
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from datetime import UTC, datetime
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from inkstream.llm.frames import lookup, salted_lookup, store, unused_name
 from inkstream.llm.text import digest, or_empty
 from inkstream.llm.warc_records import Gap, Record, base32_sha1, encode_record, salvage
+from inkstream.operators.tasks import shuffle_tasks
 from inkstream.session import prepare_session
 from inkstream.storage.folders import glob, locate, open_in_task, qualify
 
@@ -28,6 +29,7 @@ _log = logging.getLogger(__name__)
 _ENTRY = pa.schema(
     {
         "file": pa.string(),
+        "low": pa.int64(),
         "start": pa.int64(),
         "end": pa.int64(),
         "damage": pa.string(),
@@ -85,35 +87,30 @@ def write_warc(
     _log.info("wrote %d records to %s", written or 0, folder)
 
 
-def scan_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """One row for each intact record and each gap in the archives below a folder, compressed or not.
-
-    Every row has its ``file`` and the bytes from ``start`` to ``end``. A record has null ``damage``, its header fields
-    and its ``payload``. A gap has only ``damage``, the check that failed: ``bad_gzip``, ``bad_header``, ``bad_length``,
-    ``bad_digest``, ``cut_off`` or ``no_record``. What shares a gzip member has that member's range.
-
-    Archives are shared out by size and read as streams; a task holds one batch of records at a time.
+def read_warc(
+    spark: SparkSession,
+    folder: str,
+    gap_log: str,
+    extract: Mapping[str, Column] | None = None,
+    range_bytes: int = 128 << 20,
+) -> DataFrame:
+    """Every intact record of the archives below a folder, compressed or not. Their gaps go to a new Parquet table.
+
+    A record has its ``file``, the bytes from ``start`` to ``end`` that hold it, its header fields and its ``payload``,
+    or in place of that the columns that ``extract`` computes from it. A gap in ``gap_log`` has its ``file``, ``start``
+    and ``end``, and as ``damage`` the check that failed: ``bad_gzip``, ``bad_header``, ``bad_length``, ``bad_digest``,
+    ``cut_off`` or ``no_record``. What shares a gzip member has that member's range.
+
+    Archives are read once, as streams, in ranges of ``range_bytes`` that never change the result.
     """
     prepare_session(spark)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, held = [], 0
-        for row in (row for batch in batches for file in batch["path"].to_pylist() for row in _read_file(file)):
-            rows.append(row)
-            held += len(row.get("payload", b""))
-            if held >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
-                yield pa.RecordBatch.from_pylist(rows, _ENTRY)
-                rows, held = [], 0
-        yield pa.RecordBatch.from_pylist(rows, _ENTRY)
-
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
-    return files.select("path").mapInArrow(read, from_arrow_schema(_ENTRY))
-
-
-def quarantine_gaps(entries: DataFrame, log_folder: str) -> DataFrame:
-    """Read a scan once, write its gaps to a new Parquet table at ``log_folder``, and return its records."""
-    entries = store(entries)
-    entries.where(F.isnotnull("damage")).select("file", "start", "end", "damage").write.parquet(str(log_folder))
+    lows = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(range_bytes))
+    ranges = files.select("path", F.explode(lows).alias("low")).withColumn("high", F.col("low") + range_bytes)
+    tasks = max(shuffle_tasks(spark), (files.agg(F.sum("length")).first()[0] or 0) // range_bytes)
+    entries = ranges.repartition(tasks, "path", "low").mapInArrow(_read_ranges, from_arrow_schema(_ENTRY))
+    entries = _without_embedded(store(entries.withColumns(dict(extract)).drop("payload") if extract else entries))
+    entries.where(F.isnotnull("damage")).select("file", "start", "end", "damage").write.parquet(str(gap_log))
     return entries.where(F.isnull("damage")).drop("damage")
 
 
@@ -179,12 +176,34 @@ def _write_file(records: Iterator[bytes], folder: str, name: str) -> int:
     return count
 
 
-def _read_file(file: str) -> Iterator[dict]:
-    system, path = open_in_task(file)
-    with system.open_input_file(path) as source:
-        for entry in salvage(io.BufferedReader(source, _BUFFER_BYTES), source.size()):
+def _without_embedded(entries: DataFrame) -> DataFrame:
+    """A range that begins inside a record may take an archive in its payload for records. Those are dropped."""
+    reach = F.max(F.when(F.isnull("damage"), F.col("end")))
+    before = Window.partitionBy("file").orderBy("low").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = entries.groupBy("file", "low").agg(F.min("start").alias("first"), F.max(reach).over(before).alias("taken"))
+    key, name = F.concat_ws(":", "low", "file"), unused_name(entries, "_taken")
+    overlaps = store(ranges.where(F.col("first") < F.col("taken")).select(key.alias("range"), "taken"))
+    judged = lookup(entries, key, overlaps, name, F.col("start"))
+    return judged.where(F.col("start") >= F.coalesce(name, F.lit(0))).drop(name, "low")
+
+
+def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows, held = [], 0
+    for row in (row for batch in batches for piece in batch.to_pylist() for row in _read_range(**piece)):
+        rows.append(row)
+        held += len(row.get("payload", b""))
+        if held >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
+            yield pa.RecordBatch.from_pylist(rows, _ENTRY)
+            rows, held = [], 0
+    yield pa.RecordBatch.from_pylist(rows, _ENTRY)
+
+
+def _read_range(path: str, low: int, high: int) -> Iterator[dict]:
+    system, file = open_in_task(path)
+    with system.open_input_file(file) as source:
+        for entry in salvage(io.BufferedReader(source, _BUFFER_BYTES), source.size(), low, high):
             details = {"damage": entry.reason} if isinstance(entry, Gap) else _details(entry)
-            yield {"file": file, "start": entry.start, "end": entry.end, **details}
+            yield {"file": path, "low": low, "start": entry.start, "end": entry.end, **details}
 
 
 def _details(record: Record) -> dict:

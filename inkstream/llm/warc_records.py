@@ -62,29 +62,36 @@ def encode_record(fields: Mapping[str, object], block: bytes, compress: bool = T
     return gzip.compress(record, compresslevel=6, mtime=0) if compress else record
 
 
-def salvage(stream: BinaryIO, size: int, starts: re.Pattern[bytes] = _ANY_START) -> Iterator[Record | Gap]:
-    """Every intact record of a seekable stream, and the gaps between them.
+def salvage(stream: BinaryIO, size: int, low: int = 0, high: int | None = None) -> Iterator[Record | Gap]:
+    """Every intact record of a seekable stream that begins from ``low`` up to ``high``, and the gap after each.
 
     After a failed check, the search for the next gzip member or version line begins one byte further on, so a wrong
-    length never swallows the records behind it. A false start fails in turn, and only widens the gap.
+    length never swallows the records behind it. A false start fails in turn, and only widens the gap. The same search
+    finds the first record of a range; what lies before that is reported by the range before.
     """
-    at, gap = 0, None
-    while at < size:
+    return _salvage(stream, size, low, size if high is None else high, _ANY_START)
+
+
+def _salvage(stream: BinaryIO, size: int, low: int, high: int, starts: re.Pattern[bytes]) -> Iterator[Record | Gap]:
+    at, gap, in_step = low, None, low == 0
+    while at < (size if in_step else min(high, size)):
         try:
             entries, end = _read_unit(stream, at, size, starts)
         except _Damage as damage:
-            end = _next_start(stream, at + 1, size, starts)
+            end = _next_start(stream, at + 1, size if in_step else high, starts)
             entries = [Gap(at, end, str(damage))]
         for entry in entries:
             if isinstance(entry, Gap):
                 gap = (gap or entry._replace(start=at))._replace(end=end)
                 continue
-            if gap:
+            if gap and in_step:
                 yield gap
-            gap = None
+            if at >= high:
+                return
+            gap, in_step = None, True
             yield entry._replace(start=at, end=end)
         at = end
-    if gap:
+    if gap and in_step:
         yield gap
 
 
@@ -98,7 +105,7 @@ def _read_unit(stream: BinaryIO, at: int, size: int, starts: re.Pattern[bytes])
         record = _read_record(stream, at, size)
         return [record], record.end
     content, length, end = _open_member(stream, at)
-    return salvage(content, length, _VERSION_LINE), end
+    return _salvage(content, length, 0, length, _VERSION_LINE), end
 
 
 def _read_record(stream: BinaryIO, at: int, size: int) -> Record:
@@ -175,14 +182,15 @@ def _open_member(stream: BinaryIO, at: int) -> tuple[BinaryIO, int, int]:
     return gzip.GzipFile(fileobj=_Section(stream, at, end), mode="rb"), length, end
 
 
-def _next_start(stream: BinaryIO, at: int, size: int, starts: re.Pattern[bytes]) -> int:
+def _next_start(stream: BinaryIO, at: int, limit: int, starts: re.Pattern[bytes]) -> int:
+    """The next offset at which a record might begin, or at least ``limit`` if there is none before that."""
     stream.seek(at)
     window = b""
-    while chunk := stream.read(_CHUNK_BYTES):
+    while stream.tell() < limit + _START_BYTES and (chunk := stream.read(_CHUNK_BYTES)):
         window = window[-_START_BYTES:] + chunk
         if found := starts.search(window):
             return stream.tell() - len(window) + found.start()
-    return size
+    return limit
 
 
 class _Section:

@@ -6,13 +6,12 @@ import hashlib
 import io
 import random
 from collections import Counter
-from itertools import accumulate, pairwise
 from pathlib import Path
 
 import pytest
 
 from inkstream.llm import queries, warc_records
-from inkstream.llm.warc import quarantine_gaps, resolve_revisits, scan_warc, write_warc
+from inkstream.llm.warc import read_warc, resolve_revisits, write_warc
 from inkstream.llm.warc_records import Gap, Record, encode_record, salvage
 from tests.llm.corpus import ODD_TEXTS, prose
 from tests.support import plain
@@ -75,6 +74,15 @@ def test_a_gap_names_the_failed_check(old, new, reason):
     assert entries[0] == Gap(0, len(first.replace(old, new)), reason) and blocks(entries) == BLOCKS[1:]
 
 
+@pytest.mark.parametrize("compress", [True, False])
+def test_ranges_of_any_size_together_give_the_same_records_and_gaps(compress):
+    first, second, *rest = records(compress)
+    content = b"".join([b"junk", first, second[:-9], bytes(500), *rest, first[:30]])
+    for size in range(1, 400, 3):
+        ranges = (salvage(io.BytesIO(content), len(content), low, low + size) for low in range(0, len(content), size))
+        assert [entry for entries in ranges for entry in entries] == salvaged(content)
+
+
 def test_a_start_is_found_across_the_edge_of_a_read():
     for length in range(8180, 8200):
         assert blocks(salvaged(bytes(length) + records(False)[0] + bytes(length) + records(True)[4])) == [b"first", b"last"]
@@ -98,7 +106,7 @@ def test_odd_pages_come_back_exactly(spark, tmp_path, compress, min_revisit_byte
     pages += [pages[4], pages[-1], (None, "", "<p>hot</p>", ""), (2**63 - 1, None, "only", "")]
     folder = str(tmp_path / "a b%20é")
     write_warc(spark.createDataFrame(pages, PAGES), folder, min_revisit_bytes, compress)
-    found = resolve_revisits(scan_warc(spark, folder)).collect()
+    found = resolve_revisits(read_warc(spark, folder, tmp_path / "gaps", range_bytes=300)).collect()
 
     def expected(page_id, html):
         first = min(page[0] for page in pages if (page[2] or "") == html and page[0] is not None)
@@ -108,6 +116,7 @@ def test_odd_pages_come_back_exactly(spark, tmp_path, compress, min_revisit_byte
     described = Counter((row.page_id, row.payload, row.record_type, row.refers_to) for row in found)
     assert described == Counter(expected(page[0], page[2] or "") for page in pages)
     assert {row.url for row in found} == {"about:blank", "http://a.example/%C3%A9%20%0D%0AWARC-Type:%20x"}
+    assert spark.read.parquet(str(tmp_path / "gaps")).count() == 0
     with pytest.raises(FileExistsError):
         write_warc(spark.createDataFrame(pages, PAGES), folder)
 
@@ -117,11 +126,11 @@ def test_a_damaged_archive_gives_its_later_records_and_a_log_of_gaps(spark, tmp_
     write_warc(spark.createDataFrame(pages, PAGES).coalesce(1), output)
     (archive,) = Path(output).iterdir()
     content = bytearray(archive.read_bytes())
-    start, end = list(pairwise(accumulate((entry.end - entry.start for entry in salvaged(content)), initial=0)))[1]
+    start, end, *_ = salvaged(content)[1]
     content[start + 40 : start + 60] = bytes(20)
     archive.write_bytes(content)
 
-    recovered = resolve_revisits(quarantine_gaps(scan_warc(spark, output), tmp_path / "gaps"))
+    recovered = resolve_revisits(read_warc(spark, output, tmp_path / "gaps", range_bytes=1000))
     payloads = {row.page_id: row.payload and row.payload.decode() for row in recovered.collect()}
     assert payloads == {page_id: None if page_id == 6 else html for page_id, _, html, _ in pages if page_id != 1}
     assert spark.read.parquet(str(tmp_path / "gaps")).collect() == [(f"file:{archive}", start, end, "bad_gzip")]
@@ -129,4 +138,4 @@ def test_a_damaged_archive_gives_its_later_records_and_a_log_of_gaps(spark, tmp_
 
 def test_no_pages(spark, tmp_path, output):
     write_warc(spark.createDataFrame([], PAGES), output)
-    assert resolve_revisits(quarantine_gaps(scan_warc(spark, output), tmp_path / "gaps")).collect() == []
+    assert resolve_revisits(read_warc(spark, output, tmp_path / "gaps")).collect() == []
