@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inkstream.functions.arrays import constant
 from inkstream.operators.tasks import shuffle_tasks
 from inkstream.storage.folders import materialize
 
@@ -61,14 +64,30 @@ def lookup(rows: DataFrame, key: Column, table: DataFrame, name: str, spread_by:
 
 
 def salted_lookup(rows: DataFrame, key: Column, table: DataFrame, name: str, spread_by: Column) -> DataFrame:
-    """``lookup`` for a table of any size.
+    """``lookup`` for a table of any size, with one shuffle of each side.
+
+    The rows of a hot key are dealt into slices by ``spread_by``, and only such a key's value is copied, once per slice.
+    """
+    hot = _hot_keys(rows, key)
+
+    def slices(of: Column) -> Column:
+        code = F.xxhash64(of)
+        return F.when(code.isin(list(hot)), constant(hot, "map<string, int>")[code.cast("string")]).otherwise(1)
+
+    match, salt = unused_name(rows, "_key"), unused_name(rows, "_salt")
+    copies = table.toDF(match, name).withColumn(match, F.col(match).cast(rows.select(key).schema[0].dataType))
+    same = key.eqNullSafe(F.col(match))
+    if hot:
+        copies = copies.withColumn(salt, F.explode(F.sequence(F.lit(0), slices(F.col(match)) - 1)))
+        same &= F.pmod(F.xxhash64(spread_by), slices(key)) == F.col(salt)
+    return rows.drop(name).join(copies.hint("merge"), same, "left").drop(match, salt)
+
+
+def _hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
+    """By their hashes, the keys with over half a task's share of the rows, and into how many such shares they fall.
 
-    The rows of a key are dealt over all tasks by ``spread_by``, and its value is copied to just those that got any.
+    There cannot be more of them than twice the number of tasks.
     """
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_tasks(rows.sparkSession)))
-    wanted = rows.select(key.alias("wanted"), salt.alias("salt")).distinct()
-    copies = wanted.join(table.toDF("key", "value").hint("merge"), F.col("wanted").eqNullSafe(F.col("key")))
-    match, match_salt = unused_name(rows, "_key"), unused_name(rows, "_salt")
-    copies = copies.select("wanted", "salt", "value").toDF(match, match_salt, name).hint("merge")
-    same = key.eqNullSafe(F.col(match)) & (salt == F.col(match_salt))
-    return rows.drop(name).join(copies, same, "left").drop(match, match_salt)
+    share = max(rows.count() / (2 * shuffle_tasks(rows.sparkSession)), 1)
+    counts = rows.groupBy(F.xxhash64(key)).count().where(F.col("count") > share)
+    return {code: math.ceil(count / share) for code, count in counts.collect()}
