@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkstream.llm.frames import salted_lookup, store
-from inkstream.llm.text import count_words, digest, or_empty, spaced_words
+from inkstream.llm.text import count_words, digest, spaced_words
 from inkstream.operators.tasks import shuffle_tasks
 from inkstream.session import prepare_session
 
@@ -72,26 +72,27 @@ def pack_documents(
     return dealt.repartition(shuffle_tasks(docs.sparkSession), "shard").groupBy("shard").applyInArrow(pack, result)
 
 
-def assemble_sequences(placements: DataFrame, docs: DataFrame) -> DataFrame:
-    """Fill the bins of documents that were packed by words with their texts.
+def assemble_sequences(placements: DataFrame, docs: DataFrame, packing: Packing = Packing()) -> DataFrame:
+    """Fill the bins of documents that were packed by words, under the same ``packing``, with their texts.
 
     One row per bin: ``bin_id``, ``n_words``, and in order the ``doc_ids``, ``sources``, ``starts``, ``lengths`` and
     ``texts`` of its pieces. A document's pieces join up to exactly its text. Documents without words are in no bin.
     """
 
-    def row_key(text_key: Column) -> Column:
-        return F.concat_ws(":", text_key, F.col("doc_id").cast("string")).alias("key")
+    def piece_key(text_key: Column, start: Column) -> Column:
+        return F.concat_ws(":", text_key, start.cast("string"), F.col("doc_id").cast("string")).alias("key")
 
-    texts = docs.select(row_key(_text_key()), "text").dropDuplicates(["key"])
-    placed = store(placements.where(F.isnotnull("bin_id"))).withColumn("key", row_key(F.col("digest")))
+    runs = F.posexplode(spaced_words("text", packing.capacity))
+    cut = docs.select("doc_id", _text_key().alias("digest"), "text").select("doc_id", "digest", runs)
+    start = F.col("pos").cast("long") * packing.capacity
+    texts = cut.select(piece_key(F.col("digest"), start), F.col("col").alias("text")).dropDuplicates(["key"])
+    placed = store(placements.where(F.isnotnull("bin_id")).select("*", piece_key(F.col("digest"), F.col("start"))))
     is_hot = F.col("copy") >= _FEW_COPIES
     filled = placed.where(~is_hot).join(texts.hint("merge"), "key")
     if not placed.where(is_hot).isEmpty():
         filled = filled.unionByName(salted_lookup(placed.where(is_hot), F.col("key"), texts, "text", F.col("bin_id")))
 
-    own_words = F.slice(spaced_words("text"), (F.col("start") + 1).cast("int"), F.col("length").cast("int"))
-    own_text = F.when(F.col("length") == F.col("size"), F.col("text")).otherwise(F.concat_ws("", own_words))
-    piece = F.struct("offset", "doc_id", "source", "start", "length", own_text.alias("text"))
+    piece = F.struct("offset", "doc_id", "source", "start", "length", "text")
     gathered = filled.select("bin_id", piece.alias("piece")).repartition("bin_id").groupBy("bin_id")
     bins = gathered.agg(F.sum("piece.length").alias("n_words"), F.sort_array(F.collect_list("piece")).alias("pieces"))
     lists = (F.col("pieces")[name].alias(f"{name}s") for name in ("doc_id", "source", "start", "length", "text"))

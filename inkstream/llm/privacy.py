@@ -7,8 +7,9 @@ the corpus. A term that discloses too much is replaced by its stem, or removed i
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from inkstream.functions.arrays import bind
 from inkstream.llm.frames import fits_broadcast, lookup, store, unpack, unused_name
 from inkstream.llm.identifiers import IDENTIFIERS, Identifier
-from inkstream.llm.text import digest, find_all, locate_all, scan
+from inkstream.llm.text import digest, find_all, locate_all, scan, with_substrings
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
 TERM_KIND = "term"
@@ -149,19 +150,19 @@ def _spans(text: Column, revealing: Column, policy: PrivacyPolicy) -> Column:
 
 
 def _replace(text: Column, spans: Column) -> Column:
-    def rebuild(ordered: Column, reached: Column) -> Column:
+    def rebuild(ordered: Column, reached: Column, substring: Callable[[Column, Column], Column]) -> Column:
         def piece(span: Column, i: Column) -> Column:
             done = F.coalesce(F.get(reached, i - 1), F.lit(0))
-            between = F.substr(text, done + 1, span["start"] - done)
-            return F.when(span["start"] >= done, F.concat(between, span["replacement"]))
+            return F.when(span["start"] >= done, F.concat(substring(done, span["start"]), span["replacement"]))
 
-        return F.concat_ws("", F.transform(ordered, piece), F.substr(text, F.element_at(reached, -1) + 1))
+        return F.concat_ws("", F.transform(ordered, piece), substring(F.element_at(reached, -1), F.length(text)))
+
+    def in_order(ordered: Column) -> Column:
+        ends = scan(ordered["end"], F.greatest)
+        return bind(ends, lambda reached: with_substrings(text, partial(rebuild, ordered, reached)))
 
     def sortable(span: Column) -> Column:
         return F.struct(span["start"].alias("start"), (-span["end"]).alias("longest"), span.alias("span"))
 
-    replaced = bind(
-        F.sort_array(F.transform(spans, sortable))["span"],
-        lambda ordered: bind(scan(ordered["end"], F.greatest), lambda reached: rebuild(ordered, reached)),
-    )
+    replaced = bind(F.sort_array(F.transform(spans, sortable))["span"], in_order)
     return F.when(F.size(spans) > 0, replaced).otherwise(text)

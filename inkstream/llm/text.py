@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from inkstream.functions.arrays import bind
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_SPACE = r"[\x20\x09-\x0D]"
+_BLOCK_BITS = 12
 _STRIDES = f"array({', '.join(str(1 << bit) for bit in range(31))})"
 
 
@@ -36,9 +39,23 @@ def count_words(text: Column | str) -> Column:
     return F.size(words(text)).cast("long")
 
 
-def spaced_words(text: Column | str) -> Column:
-    """The words of a text with the white space around them, so that any run of them joins up to a piece of it."""
-    return find_all(text, rf"\G[\x20\x09-\x0D]*+{WORD}[\x20\x09-\x0D]*")
+def spaced_words(text: Column | str, at_a_time: int = 1) -> Column:
+    """A text cut into runs of words, with the white space around them, so that the runs join up to the text again."""
+    return find_all(text, rf"\G{_SPACE}*+(?:{WORD}+{_SPACE}*+){{1,{at_a_time}}}+")
+
+
+def with_substrings(text: Column, body: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
+    """Hand ``body`` a function from a start and an end to that piece of the text.
+
+    Spark finds a position by counting code points from the beginning. Here it counts only within a block.
+    """
+
+    def substring(blocks: Column, start: Column, end: Column) -> Column:
+        first, last = (F.shiftright(position, _BLOCK_BITS) for position in (start, end))
+        covering = F.concat_ws("", F.transform(F.sequence(first, last), lambda block: F.get(blocks, block)))
+        return F.substr(covering, start - F.shiftleft(first, _BLOCK_BITS) + 1, end - start)
+
+    return bind(find_all(text, f"(?s).{{1,{1 << _BLOCK_BITS}}}+"), lambda blocks: body(partial(substring, blocks)))
 
 
 def digest(text: Column | str) -> Column:

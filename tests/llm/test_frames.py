@@ -17,7 +17,8 @@ def test_a_lookup_keeps_every_row_and_matches_null_keys(spark, join):
     rows = spark.createDataFrame([(1, "a", 0), (1, "a", 0), (2, None, 0), (None, "z", 0)], "id int, _key string, v int")
     table = spark.createDataFrame([("a", 10), (None, 20), ("unused", 30)], "k string, v int")
     joined = join(rows, F.col("_key"), table, "v", F.col("id"))
-    assert sorted(map(tuple, joined.collect()), key=str) == [(1, "a", 10), (1, "a", 10), (2, None, 20), (None, "z", None)]
+    expected = [(1, "a", 10), (1, "a", 10), (2, None, 20), (None, "z", None)]
+    assert sorted(map(tuple, joined.collect()), key=str) == expected
 
 
 @pytest.mark.usefixtures("no_broadcast")

@@ -48,7 +48,8 @@ def test_differing_branches_hold_exactly_the_edited_paragraphs(spark):
     pairs = [*zip(ODD_TEXTS, ODD_TEXTS[1:]), ("a\n" * 9000, "a\n" * 9002), ("😀\nb", "😀\nb")]
     for _ in range(40):
         old = generator.choices(LINES, k=50)
-        new = [generator.choice(LINES) if generator.random() < 0.1 else line for line in old if generator.random() < 0.9]
+        kept = [line for line in old if generator.random() < 0.9]
+        new = [generator.choice(LINES) if generator.random() < 0.1 else line for line in kept]
         pairs.append(("\n".join(old), "😀\n" + "\n".join(new)))
     compared = compare_trees(merkle_tree("old"), merkle_tree("new"))
     for old, new, edits in spark.createDataFrame(pairs, "old string, new string").select("*", compared).collect():

@@ -66,7 +66,7 @@ def test_odd_rows_and_a_hot_cluster_are_packed_alike_in_any_partitioning_and_joi
     assert max(Counter(piece["bin_id"] >> 24 for piece in found if piece["length"]).values()) < 400
 
     texts = defaultdict(dict)
-    for sequence in rows_of(assemble_sequences(placements, frame(spark, rows))):
+    for sequence in rows_of(assemble_sequences(placements, frame(spark, rows), packing)):
         assert [len(words(text)) for text in sequence["texts"]] == sequence["lengths"]
         for doc_id, start, text in zip(sequence["doc_ids"], sequence["starts"], sequence["texts"]):
             texts[doc_id][start] = text
@@ -76,8 +76,8 @@ def test_odd_rows_and_a_hot_cluster_are_packed_alike_in_any_partitioning_and_joi
 
 def test_given_sizes_and_clusters(spark):
     docs = frame(spark, [doc(i, "same", lang="twins" if i < 2 else None) for i in range(4)] + [doc(9, None)])
-    placed = {row.doc_id: row.bin_id for row in pack_documents(docs, size=F.col("n_chars"), cluster=F.col("lang")).collect()}
-    assert placed == {0: 0, 1: 1, 2: 0, 3: 0, 9: None}
+    placed = pack_documents(docs, size=F.col("n_chars"), cluster=F.col("lang"))
+    assert {row.doc_id: row.bin_id for row in placed.collect()} == {0: 0, 1: 1, 2: 0, 3: 0, 9: None}
 
 
 def test_no_documents(spark):

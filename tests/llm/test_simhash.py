@@ -37,7 +37,7 @@ def plain_groups(rows):
     prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in rows}
     links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 3]
     roots = smallest_reachable(prints, links)
-    return [{"doc_id": key, "fingerprint": f"{value:016x}", "component_id": roots[key]} for key, value in prints.items()]
+    return [{"doc_id": key, "fingerprint": f"{prints[key]:016x}", "component_id": roots[key]} for key in prints]
 
 
 def clouds(count):
@@ -101,8 +101,9 @@ def test_one_document_of_each_group_stays(spark):
 
 
 def test_rows_without_an_id_take_that_of_their_group(spark):
-    groups = group_near_duplicates(frame(spark, [doc(None, "same"), doc(4, "same"), doc(4, "same"), doc(None, "alone")]))
-    assert Counter((row.doc_id, row.component_id) for row in groups.collect()) == {(None, 4): 1, (4, 4): 2, (None, None): 1}
+    docs = frame(spark, [doc(None, "same"), doc(4, "same"), doc(4, "same"), doc(None, "alone")])
+    groups = Counter((row.doc_id, row.component_id) for row in group_near_duplicates(docs).collect())
+    assert groups == {(None, 4): 1, (4, 4): 2, (None, None): 1}
 
 
 def test_no_documents(spark):

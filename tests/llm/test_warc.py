@@ -19,7 +19,7 @@ from tests.support.compare import assert_rows
 
 PAGES = "page_id long, url string, html string, original string"
 # Two of the blocks look like the start of a record or of a gzip member.
-BLOCKS = [b"first", b"WARC/1.1\r\nWARC-Type: x\r\nContent-Length: 3\r\n\r\n", b"", b"\x1f\x8b\x08\x00 no member", b"last"]
+BLOCKS = [b"first", b"WARC/1.1\r\nWARC-Type: x\r\nContent-Length: 3\r\n\r\n", b"", b"\x1f\x8b\x08\x00 not", b"last"]
 
 
 def records(compress):
@@ -38,7 +38,8 @@ def test_the_query_reads_back_every_page(spark, data_dir):
     firsts, expected = {}, []
     for page in sorted(plain.table(data_dir, "pages"), key=lambda page: page["page_id"]):
         payload = (page["html"] or "").encode()
-        row = {"payload_bytes": len(payload), "payload_digest": base64.b32encode(hashlib.sha1(payload).digest()).decode()}
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        row = {"payload_bytes": len(payload), "payload_digest": digest}
         row |= {"record_type": "revisit" if payload in firsts else "response", "refers_to": firsts.get(payload)}
         expected.append(page | row)
         firsts.setdefault(payload, page["page_id"])
@@ -85,14 +86,16 @@ def test_ranges_of_any_size_together_give_the_same_records_and_gaps(compress):
 
 def test_a_start_is_found_across_the_edge_of_a_read():
     for length in range(8180, 8200):
-        assert blocks(salvaged(bytes(length) + records(False)[0] + bytes(length) + records(True)[4])) == [b"first", b"last"]
+        content = bytes(length) + records(False)[0] + bytes(length) + records(True)[4]
+        assert blocks(salvaged(content)) == [b"first", b"last"]
 
 
 @pytest.mark.parametrize("in_memory", [1 << 20, 100])
 def test_one_member_may_hold_many_records_and_damage_of_its_own(monkeypatch, in_memory):
     monkeypatch.setattr(warc_records, "_IN_MEMORY_BYTES", in_memory)
     large = random.Random(0).randbytes(30_000)
-    foreign = b"WARC/1.0\r\nwarc-type: metadata\r\nNote: folded\r\n  line\r\ncontent-length:30000\r\n\r\n%s\r\n\r\n" % large
+    foreign = b"WARC/1.0\r\nwarc-type: metadata\r\nNote: folded\r\n  line\r\ncontent-length:30000\r\n\r\n"
+    foreign += large + b"\r\n\r\n"
     entries = salvaged(gzip.compress(b"".join([*records(False), b"junk", foreign])) + records(True)[0])
     assert blocks(entries) == [*BLOCKS, large, b"first"] and len(entries) == 8
     assert entries[6].fields["note"] == "folded line"
@@ -102,7 +105,8 @@ def test_one_member_may_hold_many_records_and_damage_of_its_own(monkeypatch, in_
 @pytest.mark.parametrize(("compress", "min_revisit_bytes"), [(True, 0), (False, 4)])
 def test_odd_pages_come_back_exactly(spark, tmp_path, compress, min_revisit_bytes):
     htmls = [*ODD_TEXTS, *ODD_TEXTS, records(False)[0].decode(), *["<p>hot</p>"] * 40]
-    pages = [(i - 3, "http://a.example/é \r\nWARC-Type: x" if i % 2 else None, html, "") for i, html in enumerate(htmls)]
+    urls = [None, "http://a.example/é \r\nWARC-Type: x"]
+    pages = [(i - 3, urls[i % 2], html, "") for i, html in enumerate(htmls)]
     pages += [pages[4], pages[-1], (None, "", "<p>hot</p>", ""), (2**63 - 1, None, "only", "")]
     folder = str(tmp_path / "a b%20é")
     write_warc(spark.createDataFrame(pages, PAGES), folder, min_revisit_bytes, compress)
