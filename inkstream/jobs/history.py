@@ -28,7 +28,8 @@ class HistoryTable:
         """The current entries, or only those in the folders of the runs that ``near`` mentions."""
         entries = self._table.read()
         if near is not None:
-            entries = entries.where(F.col("part").isin([row[0] for row in near.select(self._part).distinct().collect()]))
+            parts = [part for (part,) in near.select(self._part).distinct().collect()]
+            entries = entries.where(F.col("part").isin(parts))
         return entries.drop("part")
 
 

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from numpy.typing import DTypeLike
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ def broadcast_weights(spark: SparkSession, weights: Sequence[np.ndarray]) -> Bro
     return spark.sparkContext.broadcast(list(weights))
 
 
-def model_inputs(images: pa.Array, dtype: DTypeLike = np.float64) -> np.ndarray:
+def model_inputs(images: pa.Array) -> np.ndarray:
     """Equally long images as the rows of a matrix.
 
     Lists of floats are taken as they are. Lists of integers and packed bytes are 8-bit pixels, which
@@ -38,8 +37,8 @@ def model_inputs(images: pa.Array, dtype: DTypeLike = np.float64) -> np.ndarray:
     else:
         values = images.flatten().to_numpy()
     if values.dtype.kind != "f":
-        values = ((np.arange(256) / 255 - 0.5) / 0.5).astype(dtype).take(values)
-    return values.astype(dtype, copy=False).reshape(len(images), -1)
+        values = ((np.arange(256) / 255 - 0.5) / 0.5).take(values)
+    return values.astype(np.float64, copy=False).reshape(len(images), -1)
 
 
 def score(samples: DataFrame, classifier: Classifier, image: str = "pixels") -> DataFrame:

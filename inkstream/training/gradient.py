@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from numpy.typing import DTypeLike
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,9 +32,9 @@ _OUTPUT = "member int, task int, totals binary, prediction int, loss double"
 class Totals:
     """Sums over samples: the gradient of their losses, the losses themselves and their confusion counts."""
 
-    def __init__(self, model: Model, dtype: DTypeLike = np.float64) -> None:
+    def __init__(self, model: Model) -> None:
         self.model = model
-        self.gradient_sum = np.zeros(model.size, dtype)
+        self.gradient_sum = np.zeros(model.size)
         self._tally = np.zeros(1 + model.num_classes**2)
 
     @property
@@ -51,7 +50,7 @@ class Totals:
     @property
     def gradient(self) -> np.ndarray:
         """The gradient of the mean loss."""
-        return np.divide(self.gradient_sum, self.n, dtype=np.float64)
+        return self.gradient_sum / self.n
 
     def metrics(self) -> np.ndarray:
         """The five metrics, as ``operators.metrics`` defines and orders them."""
@@ -68,7 +67,7 @@ class Totals:
         predictions, losses = np.empty(len(truth), np.int32), np.empty(len(truth))
         for start in range(0, len(truth), self.model.chunk_rows):
             chunk = slice(start, start + self.model.chunk_rows)
-            logits, backward = self.model.forward(tensors, model_inputs(images[chunk], weights.dtype))
+            logits, backward = self.model.forward(tensors, model_inputs(images[chunk]))
             losses[chunk], slope = cross_entropy(logits, truth[chunk])
             predictions[chunk] = logits.argmax(axis=1)
             for name, part in backward(slope).items():
@@ -82,9 +81,9 @@ class Totals:
         return b"".join((self._tally, self.gradient_sum))
 
     def add_packed(self, packed: bytes | pa.Buffer) -> None:
-        """Add sums that were packed for the same model and precision."""
+        """Add sums that were packed for the same model."""
         self._tally += np.frombuffer(packed, np.float64, len(self._tally))
-        self.gradient_sum += np.frombuffer(packed, self.gradient_sum.dtype, offset=self._tally.nbytes)
+        self.gradient_sum += np.frombuffer(packed, np.float64, offset=self._tally.nbytes)
 
 
 class GradientPass:
@@ -107,7 +106,7 @@ class GradientPass:
         self._cached = keep_predictions
         kept = [StructField(field.name, field.dataType) for field in samples.schema if field.name != "image"]
         schema = StructType([*StructType.fromDDL(_OUTPUT), *kept])
-        self._sums = sums = _Sums(model, weights[0].dtype, len(weights), to_arrow_schema(schema))
+        self._sums = sums = _Sums(model, len(weights), to_arrow_schema(schema))
 
         def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             members = sums.zeros()
@@ -157,12 +156,11 @@ class _Sums:
     """How tasks exchange their ``Totals`` as rows."""
 
     model: Model
-    dtype: DTypeLike
     members: int
     schema: pa.Schema
 
     def zeros(self) -> list[Totals]:
-        return [Totals(self.model, self.dtype) for _ in range(self.members)]
+        return [Totals(self.model) for _ in range(self.members)]
 
     def rows(self, **columns: Sequence) -> pa.RecordBatch:
         blank = pa.nulls(len(columns["member"]))

@@ -79,7 +79,7 @@ def test_a_file_cut_off_anywhere_is_unreadable(small_file):
 def test_damage_never_raises_and_never_reaches_the_files_decoded_with_it(small_file):
     # The damage is made up for the test: each byte in turn is overwritten.
     values = (b"\x00", b"\x7f", b"\xff")
-    files = [small_file[:place] + value + small_file[place + 1 :] for place in range(len(small_file)) for value in values]
+    files = [small_file[:at] + value + small_file[at + 1 :] for at in range(len(small_file)) for value in values]
     for image, together in zip(map(decode, files), decode_all(files), strict=True):
         assert image is None or (image.dtype == np.uint8 and image.size and image.shape[2] in (1, 3))
         assert np.array_equal(image, together)

@@ -236,7 +236,7 @@ def test_a_replaced_log_entry_leaves_no_trace_in_the_status(spark, tmp_path, out
     status = job.status().select("run_id", "n_steps", "samples_seen", "last_batch_id", "smooth_loss")
     assert sorted(map(tuple, status.collect())) == [(1, 2, 10, 2, 1.5), (3, 1, 7, 1, None)]
     for table in ("history", "status"):
-        assert spark.read.parquet(f"{output}/{table}").where("run_id = 3").count() == 1, "an untouched run is left alone"
+        assert spark.read.parquet(f"{output}/{table}").where("run_id = 3").count() == 1, "an untouched run stays"
 
 
 @pytest.mark.parametrize("monitor", [ConfusionMonitor, WindowMonitor])
