@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the tables. All but the
-last return the columns of the documents. Run ``python corpus_pipeline.py TABLES OUTPUT`` to write the sequences.
+last return the ``COLUMNS`` of the documents; any others are left behind, and no rows give no rows.
+Run ``python corpus_pipeline.py TABLES OUTPUT`` to write the sequences.
 """
 
 from __future__ import annotations
@@ -24,30 +25,45 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in one of the languages that the corpus has labels for."""
+    """Drop the documents that are not clearly in one of the languages that the corpus has labels for.
+
+    Null, empty and letterless texts go, as do ties and all of a corpus without labels. Other nulls and repeats stay.
+    """
     return identify_languages(docs, fit_languages(docs)).where(~F.col("rejected")).select(COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of SimHash near duplicates."""
+    """Keep the first document of each group of SimHash near duplicates.
+
+    Texts without words are one group. Of repeated rows one stays, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs.select(COLUMNS))
 
 
 def sanitize_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace identifiers, and the terms that give them away, in every text."""
+    """Replace identifiers, and the terms that give them away, in every text, and count ``n_chars`` anew.
+
+    All rows stay, repeats too. A null text stays null, and a text with nothing to replace is unchanged.
+    """
     prepare_session(spark)
     text = F.col("sanitized")
     return sanitize(docs).withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out documents until each source has its share. A repeat keeps the id of its document."""
+    """Repeat and leave out documents until each source has its share. A repeat keeps the id of its document.
+
+    The null source is a source, null and empty texts weigh nothing, and rows with one id are drawn together.
+    """
     prepare_session(spark)
     return repeat_documents(plan_mix(docs, **MIX)).select(COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the mix into sequences, none of which holds a text twice or is dominated by one source's documents."""
+    """Pack the mix into sequences, none of which holds a text twice or more than four pieces of one source.
+
+    Long texts are cut and repeated rows are all packed. Texts without words take no place, and ties go by id.
+    """
     return assemble_sequences(pack_documents(docs), docs)
 
 
