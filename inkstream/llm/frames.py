@@ -15,6 +15,7 @@ BROADCAST_BYTES_SETTING = "spark.inkstream.broadcastBytes"
 
 _BROADCAST_BYTES = 32 << 20
 _ROW_OVERHEAD_BYTES = 64
+_FILTER_WORDS = 1 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -51,6 +52,28 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) < limit
 
 
+def possibly_among(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is in a stored table of one column, and perhaps some others, without shuffling them.
+
+    Keys that are too many to broadcast are folded into a Bloom filter of fixed size, which is broadcast instead.
+    """
+    match = unused_name(rows, "_key")
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys.toDF(match)), key == F.col(match), "left_semi")
+
+    def slot(of: Column) -> Column:
+        return F.pmod(F.xxhash64(of), F.lit(_FILTER_WORDS))
+
+    def bits(of: Column) -> Column:
+        first, second = (F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(F.lit(i), of)) for i in range(2))
+        return first.bitwiseOR(second)
+
+    word, own = unused_name(rows, "_word"), keys[0]
+    words = keys.groupBy(slot(own)).agg(F.bit_or(bits(own))).toDF(match, word)
+    passes = (slot(key) == F.col(match)) & (F.col(word).bitwiseAND(bits(key)) == bits(key))
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
 def lookup(rows: DataFrame, key: Column, table: DataFrame, name: str, spread_by: Column) -> DataFrame:
     """Add to each row the value that ``table`` has for its ``key``, or null. A null key is a key like any other.
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkstream.functions.arrays import bind
-from inkstream.llm.frames import fits_broadcast, lookup, store, unpack, unused_name
+from inkstream.llm.frames import lookup, possibly_among, store, unpack, unused_name
 from inkstream.llm.identifiers import IDENTIFIERS, Identifier
 from inkstream.llm.text import digest, find_all, locate_all, scan, with_substrings
 
@@ -53,6 +53,7 @@ def sanitize(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> DataFr
     """
     revealing = store(revealing_terms(docs, policy).groupBy("term").agg(F.max("disclosure").alias("disclosure")))
     terms = docs.select(digest("text").alias("digest"), "text").select("digest", _each_term(policy))
+    terms = possibly_among(terms, F.col("term"), revealing.select("term"))
     found = lookup(terms, F.col("term"), revealing, "disclosure", F.col("digest")).where(F.isnotnull("disclosure"))
     by_text = store(found.groupBy("digest").agg(F.collect_set("term").alias("terms")))
 
@@ -75,9 +76,7 @@ def revealing_terms(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) ->
     contexts = mentions.withColumn("term", F.explode("context"))
     pairs = store(_count_documents(contexts, "entity", "term").where(F.col("n_texts") >= policy.min_support))
 
-    terms, candidates = docs.select(_each_term(policy)), pairs.select("term").distinct()
-    if fits_broadcast(candidates):
-        terms = terms.join(F.broadcast(candidates), "term", "left_semi")
+    terms = possibly_among(docs.select(_each_term(policy)), F.col("term"), pairs.select("term").distinct())
     counted = lookup(pairs, F.col("term"), store(terms.groupBy("term").count()), "n_term", F.col("entity"))
     counted = lookup(counted, F.col("entity"), store(entities), "n_entity", F.col("term"))
 

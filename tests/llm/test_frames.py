@@ -6,7 +6,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from inkstream.llm.frames import lookup, salted_lookup
+from inkstream.llm.frames import lookup, possibly_among, salted_lookup
 from inkstream.llm.text import locate_all, scan, spaced_words
 from tests.llm.corpus import ODD_TEXTS, words
 from tests.support.session import physical_plan, setting
@@ -31,6 +31,12 @@ def test_a_large_table_is_not_broadcast_and_a_hot_key_is_spread(spark):
     assert sum(sizes) == 4000 and max(sizes) <= 2000
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_the_filter_for_many_keys_lets_all_of_them_through_and_few_others(spark):
+    passed = {row.id for row in possibly_among(spark.range(50_000), F.col("id"), spark.range(0, 50_000, 10)).collect()}
+    assert passed >= set(range(0, 50_000, 10)) and len(passed) < 5050
+
+
 def test_running_totals(spark):
     lists = [list(range(n)) for n in (0, 1, 2, 3, 8, 9, 100)]
     found = spark.createDataFrame([(each,) for each in lists], "v array<int>").select(scan(F.col("v"))).collect()
