@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import codecs
 import json
+import re
+import string
+from array import array
 from functools import lru_cache
-from itertools import batched, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -12,31 +15,38 @@ from tokenizers import Tokenizer
 
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 64
-_WORDS_PER_CALL = 4096
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+# Latin or Cyrillic letters after an optional space, which a byte-level pre-tokenizer leaves in one piece.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-žА-я]+")
+# A byte-level vocabulary spells the visible Latin-1 bytes as themselves, and the others in turn from U+0100 on.
+_INVISIBLE_BYTES = {byte: 0x100 + rank for rank, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+_BYTE_SPELLING = "".join(chr(_INVISIBLE_BYTES.get(byte, byte)) for byte in range(256))
 
 
 class Encoder:
     """Gives the ids that a tokenizer gives for whole texts, but asks it only once for each different word.
 
-    A byte-level pre-tokenizer always splits before a space that is followed by anything but white space, so texts
-    may be cut there. Any other tokenizer gets its texts uncut.
+    A byte-level pre-tokenizer always splits before a space that is followed by anything but white space, and between
+    a letter and punctuation, so texts may be cut there. Any other tokenizer gets its texts uncut.
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._opens_word = _word_openers(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        settings = json.loads(definition)
+        added = [token["content"].encode() for token in settings.get("added_tokens") or []]
+        self._cuts_words = _is_plain_byte_level(settings)
+        self._opens_word = ~np.isin(np.arange(256), [*range(ord("!")), *_SPACE_LEADS, *(token[0] for token in added)])
+        self._closes_word = ~np.isin(np.arange(256), list(b"".join(added)))
+        self._ids = _WordIds(Tokenizer.from_str(definition), self._cuts_words and not any(map(_is_plain, added)))
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         """The ids of each text, none of which may be null, with ``end_id`` after them."""
         words, firsts = self._cut(texts.cast(pa.large_binary()))
         coded = words.dictionary_encode()
-        packed = pa.array(self._packed_ids(coded.dictionary), pa.large_binary()).take(coded.indices)
-        offsets, content = _buffers(packed)
+        different = coded.dictionary.to_numpy(zero_copy_only=False)
+        packed = pa.array(list(map(self._ids.__getitem__, different)), pa.large_binary())
+        offsets, content = _buffers(packed.take(coded.indices))
         starts = offsets[firsts] // 4
         ids = np.insert(content.view(np.int32), starts[1:], end_id)
         return pa.ListArray.from_arrays(pa.array(starts + np.arange(len(starts)), pa.int32()), ids)
@@ -45,23 +55,35 @@ class Encoder:
         """The same bytes as an array of words, and the word at which each text begins."""
         offsets, content = _buffers(texts)
         cuts = np.zeros(len(content) + 1, bool)
-        spaces = np.flatnonzero(content[:-1] == ord(" "))
-        cuts[spaces] = self._opens_word[content[spaces + 1]]
+        if self._cuts_words:
+            marks = np.flatnonzero(content[:-1] < ord("0"))
+            before, mark, after = (content.take(marks + step) for step in (-1, 0, 1))
+            opens = (mark == ord(" ")) & self._opens_word.take(after)
+            cuts[marks] = opens | (_IS_LETTER.take(before) & self._closes_word.take(mark))
+            # What follows a text's last byte is another text, and says nothing about it.
+            cuts[offsets - 1] = False
         cuts[offsets] = True
         bounds = np.flatnonzero(cuts)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content)]
         return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers), np.searchsorted(bounds, offsets)
 
-    def _packed_ids(self, different: pa.Array) -> list[bytes]:
-        """The ids of each word as 32-bit integers."""
-        words = different.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, words, repeat(None)))
-        for missing in batched([i for i, ids in enumerate(packed) if ids is None], _WORDS_PER_CALL):
-            asked = [words[i].decode() for i in missing]
-            for i, encoding in zip(missing, self._tokenizer.encode_batch_fast(asked, add_special_tokens=False)):
-                packed[i] = np.array(encoding.ids, np.int32).tobytes()
-                if len(self._known) < _REMEMBERED_WORDS and len(words[i]) <= _LONGEST_REMEMBERED:
-                    self._known[words[i]] = packed[i]
+
+class _WordIds(dict):
+    """The ids of each word as 32-bit integers. A bounded number of words is remembered."""
+
+    def __init__(self, tokenizer: Tokenizer, skips_splitting: bool) -> None:
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._tokenizer, self._model = tokenizer, tokenizer.model if skips_splitting else None
+
+    def __missing__(self, word: bytes) -> bytes:
+        if self._model and _is_plain(word):
+            ids = [token.id for token in self._model.tokenize(codecs.charmap_decode(word, "strict", _BYTE_SPELLING)[0])]
+        else:
+            ids = self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        packed = array("i", ids).tobytes()
+        if len(self) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
+            self[word] = packed
         return packed
 
 
@@ -77,13 +99,13 @@ def _buffers(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
     return offsets - offsets[0], np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]]
 
 
-def _word_openers(definition: dict) -> np.ndarray:
-    """For each byte, whether a text may be cut before a space that this byte follows."""
-    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens") or []
+def _is_plain(word: bytes) -> bool:
+    return bool(_PLAIN_WORD.fullmatch(word.decode()))
+
+
+def _is_plain_byte_level(settings: dict) -> bool:
+    """Whether nothing but the usual byte-level pattern decides where a tokenizer's words end."""
+    splitter, added = settings.get("pre_tokenizer") or {}, settings.get("added_tokens") or []
     byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    spaced = any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
-    opens = np.zeros(256, bool)
-    if byte_level and not spaced and not definition.get("normalizer") and not splitter.get("add_prefix_space"):
-        opens[ord("!") :] = True
-        opens[_SPACE_LEADS + [token["content"].encode()[0] for token in added]] = False
-    return opens
+    looks_around = any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in added)
+    return byte_level and not (looks_around or settings.get("normalizer") or splitter.get("add_prefix_space"))

@@ -42,7 +42,7 @@ def test_the_query_reads_back_what_the_tokenizer_gives(spark, data_dir, document
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembering_words_changes_no_id(name):
     definition, generator = Path(os.environ["TOKENIZER_DIR"], name).read_text(), random.Random(0)
-    parts = [*"    \n\t\r\x0b\x1c\x00\x7f\x85  　é😀語'.,!<1", "'s", "'ll", "the", "The", "<|endoftext|>"]
+    parts = [*"    \n\t\r\x0b\x1c\x00\x7f\x85  　éàíЖ×😀語'.,!<1sl", "'s", "'ll", "the", "The", "<|endoftext|>"]
     encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
     for count in (0, 1, 3000, 3000):
         texts = ["".join(generator.choices(parts, k=generator.randrange(20))) for _ in range(count)]
@@ -58,7 +58,9 @@ def test_odd_rows_come_back_in_order(spark, output, tokenizer_file):
     assert found == list(encoded(ODD_ROWS + REPEATED_ROWS, tokenizer_file))
 
 
-@pytest.mark.parametrize(("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+@pytest.mark.parametrize(
+    ("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
+)
 def test_the_layout_lets_a_reader_decode_only_the_page_it_needs(spark, output, tokenizer_file, encoding, stored_as):
     rows, tokens = numbered(prose(i, 100) for i in range(2400)), TokenStore(spark, output)
     tokens.write(frame(spark, rows), tokenizer_file, 2, TokenLayout(encoding, row_group_bytes=32 << 10, page_rows=8))
