@@ -29,6 +29,11 @@ class Version(NamedTuple):
     since: int
     path: str
 
+    @property
+    def name(self) -> str:
+        """This version's value in the column ``version`` of a scan."""
+        return self.path.rpartition("=")[2]
+
 
 class VersionedTable:
     """A folder of finished writes that reads as their union.
