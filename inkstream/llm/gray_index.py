@@ -5,6 +5,10 @@ the index stands for a run of them, and keeps the bits that are 1 in all (``ones
 node has a shared 1 and another a shared 0, every pair of their members differs. Such differences only accumulate on
 the way down, so a pair of nodes is dropped, with all that is below it, as soon as they exceed the distance.
 
+Two close fingerprints have at most half of their differences in one of their two halves. The index is therefore built
+twice, with either half leading the order, and each tree also prunes by the differences in its leading half. At a
+distance of 3, a node then keeps about log n partners instead of log³ n.
+
 The levels above the pages are tables, which Spark descends by joins. A task descends the levels within two pages.
 Pages are cut by count, so a dense cloud of near copies is spread like any other fingerprints.
 """
@@ -24,6 +28,7 @@ from inkstream.llm.frames import store
 from inkstream.operators.ordering import Ordering
 from inkstream.operators.tasks import shuffle_tasks
 
+_UPPER_HALF, _LOWER_HALF = -(1 << 32), (1 << 32) - 1
 _FAN_OUT_BITS = 4
 _PAIRS_AT_ONCE = 1 << 15
 
@@ -36,19 +41,25 @@ def gray_rank(code: Column) -> Column:
 
 
 class GrayIndex:
-    """The index of a stored table with distinct values in ``fingerprint``."""
+    """The index of a stored table with distinct values in ``fingerprint``. ``half`` masks a tree's leading bits."""
 
     def __init__(self, fingerprints: DataFrame, page_size: int = 1 << 14) -> None:
-        ranked = fingerprints.select("fingerprint", gray_rank(F.col("fingerprint")).alias("rank"))
-        placed = Ordering(ranked, None, ["rank"]).number(ranked, "place")
+        code = F.col("fingerprint")
+        swapped = F.shiftleft(code, 32).bitwiseOR(F.shiftrightunsigned(code, 32))
+        ranked = fingerprints.select(code, F.explode(F.lit([_UPPER_HALF, _LOWER_HALF])).alias("half"))
+        ranked = ranked.withColumn("leading", F.when(F.col("half") == _UPPER_HALF, code).otherwise(swapped))
+        ranked = ranked.select(code, "half", gray_rank(F.col("leading")).alias("rank"))
+        ordering = Ordering(ranked, "half", ["rank"])
+        placed = ordering.number(ranked, "place")
         self.pages = store(
-            placed.groupBy(F.expr(f"place div {page_size}").alias("node")).agg(
+            placed.groupBy("half", F.expr(f"place div {page_size}").alias("node")).agg(
                 F.bit_and("fingerprint").alias("ones"),
                 F.bit_and(F.bitwise_not("fingerprint")).alias("zeros"),
                 F.sort_array(F.collect_list(F.struct("rank", "fingerprint")))["fingerprint"].alias("members"),
             )
         )
-        self._height = math.ceil(max(self.pages.count() - 1, 0).bit_length() / _FAN_OUT_BITS)
+        last_page = max(ordering.size // 2 - 1, 0) // page_size
+        self._height = math.ceil(last_page.bit_length() / _FAN_OUT_BITS)
 
     def links(self, max_distance: int) -> DataFrame:
         """Pairs of fingerprints whose components are those of all pairs within ``max_distance``.
@@ -58,35 +69,41 @@ class GrayIndex:
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for pages in zip(batch["left_members"], batch["right_members"]):
+                for half, *pages in zip(batch["half"].to_pylist(), batch["left_members"], batch["right_members"]):
                     left, right = (page.values.to_numpy() for page in pages)
-                    yield pa.record_batch(_spanning_edges(left, right, max_distance), ["a", "b"])
+                    yield pa.record_batch(_spanning_edges(left, right, max_distance, half), ["a", "b"])
 
         pairs = self.page_pairs(max_distance)
         for side in ("left", "right"):
-            pairs = pairs.join(self.pages.select("node", "members").toDF(side, f"{side}_members").hint("merge"), side)
-        dealt = pairs.repartition(shuffle_tasks(pairs.sparkSession), "left", "right")
+            pages = self.pages.select("half", "node", "members").toDF("half", side, f"{side}_members")
+            pairs = pairs.join(pages.hint("merge"), ["half", side])
+        dealt = pairs.repartition(shuffle_tasks(pairs.sparkSession), "half", "left", "right")
         return dealt.mapInArrow(search, "a bigint, b bigint")
 
     def page_pairs(self, max_distance: int) -> DataFrame:
         """The pages, ``left`` no later than ``right``, that the upper levels cannot rule out as holding a link."""
-        pairs = self.pages.where(F.col("node") == 0).select(F.col("node").alias("left"), F.col("node").alias("right"))
+        pairs = self.pages.where(F.col("node") == 0).select("half", "node", "node").toDF("half", "left", "right")
         ones_against_zeros = F.col("left_ones").bitwiseAND(F.col("right_zeros"))
-        differences = F.bit_count(ones_against_zeros.bitwiseOR(F.col("left_zeros").bitwiseAND(F.col("right_ones"))))
+        differing = ones_against_zeros.bitwiseOR(F.col("left_zeros").bitwiseAND(F.col("right_ones")))
+        in_leading_half = F.bit_count(differing.bitwiseAND(F.col("half")))
+        may_link = (F.bit_count(differing) <= max_distance) & (in_leading_half <= max_distance // 2)
         for level in reversed(range(self._height)):
-            nodes = self.pages.groupBy(F.shiftright("node", level * _FAN_OUT_BITS))
+            nodes = self.pages.groupBy("half", F.shiftright("node", level * _FAN_OUT_BITS))
             nodes = nodes.agg(F.bit_and("ones"), F.bit_and("zeros"))
             for side in ("left", "right"):
                 first = F.shiftleft(side, _FAN_OUT_BITS)
                 children = pairs.withColumn(side, F.explode(F.sequence(first, first + (1 << _FAN_OUT_BITS) - 1)))
-                pairs = children.join(nodes.toDF(side, f"{side}_ones", f"{side}_zeros"), side)
-            close = pairs.where((F.col("left") <= F.col("right")) & (differences <= max_distance))
-            pairs = close.select("left", "right")
+                pairs = children.join(nodes.toDF("half", side, f"{side}_ones", f"{side}_zeros"), ["half", side])
+            pairs = pairs.where((F.col("left") <= F.col("right")) & may_link).select("half", "left", "right")
         return pairs
 
 
-def close_pairs(left: np.ndarray, right: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The positions of all fingerprints of two pages that lie within ``max_distance``, a bounded number at a time."""
+def close_pairs(left: np.ndarray, right: np.ndarray, max_distance: int, half: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The positions in two pages of the close fingerprints that have at most half of the distance within ``half``.
+
+    They come a bounded number at a time.
+    """
+    leading = np.int64(half).view(np.uint64)
     height = max(max(len(left), len(right)) - 1, 1).bit_length()
     ours, theirs = _levels(left, height), _levels(right, height)
     pending = [(height, np.zeros(1, np.intp), np.zeros(1, np.intp))]
@@ -99,7 +116,9 @@ def close_pairs(left: np.ndarray, right: np.ndarray, max_distance: int) -> Itera
         kept_i, kept_j = [], []
         for a, (ones, zeros) in enumerate(our_children):
             for b, (their_ones, their_zeros) in enumerate(their_children):
-                close = np.flatnonzero(np.bitwise_count((ones & their_zeros) | (zeros & their_ones)) <= max_distance)
+                differing = (ones & their_zeros) | (zeros & their_ones)
+                may_link = np.bitwise_count(differing & leading) <= max_distance // 2
+                close = np.flatnonzero(may_link & (np.bitwise_count(differing) <= max_distance))
                 kept_i.append(2 * i[close] + a)
                 kept_j.append(2 * j[close] + b)
         i, j = np.concatenate(kept_i), np.concatenate(kept_j)
@@ -122,10 +141,10 @@ def _levels(page: np.ndarray, height: int) -> list[np.ndarray]:
     return levels
 
 
-def _spanning_edges(left: np.ndarray, right: np.ndarray, max_distance: int) -> list[np.ndarray]:
+def _spanning_edges(left: np.ndarray, right: np.ndarray, max_distance: int, half: int) -> list[np.ndarray]:
     both = np.concatenate([left, right])
     labels = np.arange(len(both))
-    for i, j in close_pairs(left, right, max_distance):
+    for i, j in close_pairs(left, right, max_distance, half):
         merge_labels(labels, i, j + len(left))
     linked = both != both[labels]
     return [both[linked], both[labels][linked]]

@@ -67,7 +67,8 @@ def test_gray_ranks_order_the_gray_sequence(spark):
 @pytest.mark.parametrize(("sizes", "limit"), [((1, 1), 3), ((700, 300), 3), ((5, 513), 0), ((90, 90), 63)])
 def test_two_pages_yield_exactly_their_close_pairs(sizes, limit):
     left, right = (np.random.default_rng(size).choice(clouds(900), size, replace=False) for size in sizes)
-    found = [pair for i, j in close_pairs(left, right, limit) for pair in zip(i.tolist(), j.tolist())]
+    searches = (close_pairs(left, right, limit, half) for half in (-(2**32), 2**32 - 1))
+    found = {pair for search in searches for i, j in search for pair in zip(i.tolist(), j.tolist())}
     assert sorted(found) == list(map(tuple, np.argwhere(distances(left, right) <= limit).tolist()))
 
 
@@ -75,7 +76,7 @@ def test_two_pages_yield_exactly_their_close_pairs(sizes, limit):
 def test_an_index_of_several_levels_prunes_most_pages_and_loses_no_link(spark):
     values = clouds(3000)
     index = GrayIndex(spark.createDataFrame([(value,) for value in values.tolist()], "fingerprint long"), page_size=8)
-    assert index.page_pairs(3).count() < index.pages.count() ** 2 / 2 * 0.5
+    assert index.page_pairs(3).count() < 0.25 * (index.pages.count() / 2) ** 2
     expected = smallest_reachable(values.tolist(), values[np.argwhere(distances(values, values) <= 3)].tolist())
     assert smallest_reachable(values.tolist(), index.links(3).collect()) == expected
 
