@@ -54,37 +54,49 @@ def group_near_duplicates(docs: DataFrame, method: SimHash = SimHash()) -> DataF
     fingerprint 0. Repeated rows are each returned. A row without an id still links others; its component is null
     if no member has an id. No rows give no rows.
     """
-    prepare_session(docs.sparkSession)
-    prints = store(docs.select("doc_id", method.fingerprint("text").alias("fingerprint")))
-    distinct = store(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")))
-    roots = connected_components(GrayIndex(distinct, method.page_size).links(method.max_distance))
-
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rooted = store(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
-    groups = rooted.groupBy("root").agg(F.min("first").alias("first"), F.sum("copies").alias("members"))
-    names = store(groups.where(F.col("members") > 1).drop("members"))
-    named = lookup(rooted, F.col("root"), names, "name", F.col("fingerprint")).where(F.isnotnull("name"))
-    grouped = lookup(prints, F.col("fingerprint"), store(named.select("fingerprint", "name")), "name", F.col("doc_id"))
-    return grouped.select("doc_id", "fingerprint", F.coalesce("name", "doc_id").alias("component_id"))
+    return _groups(docs, method).drop("leads")
 
 
 def drop_near_duplicates(docs: DataFrame, method: SimHash = SimHash()) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, with all its columns.
 
-    Rows that share an id are one document, of which one row stays if any of them leads a group. Rows without an id
-    cannot be told apart and all stay.
+    Rows that share an id are judged each by its own text, so every group keeps exactly one. Ties go to the smallest
+    fingerprint and then by the row's values, never by partitioning. Rows without an id all stay.
     """
-    groups = group_near_duplicates(docs, method).where(F.isnotnull("doc_id"))
-    leads = F.bool_or(F.col("doc_id") == F.col("component_id"))
-    fate = F.when(~leads, "dropped").when(F.count("*") > 1, "repeated")
+    groups = _groups(docs, method).where(F.isnotnull("doc_id"))
+    fate = F.when(~F.bool_or("leads"), "dropped").when(F.count("*") > 1, "repeated")
     fates = store(groups.groupBy("doc_id").agg(fate.alias("fate")).where(F.isnotnull("fate")))
 
     name = unused_name(docs, "_fate")
     judged = lookup(docs, F.col("doc_id"), fates, name, F.col("text"))
-    kept = judged.where(F.isnull(name))
-    if not fates.where(F.col("fate") == "repeated").isEmpty():
-        kept = kept.union(judged.where(F.col(name) == "repeated").dropDuplicates(["doc_id"]))
-    return kept.drop(name)
+    kept = judged.where(F.isnull(name)).drop(name)
+    if fates.where(F.col("fate") == "repeated").isEmpty():
+        return kept
+
+    key, repeated = ["doc_id", "fingerprint"], judged.where(F.col(name) == "repeated").drop(name)
+    rows = repeated.select("doc_id", method.fingerprint("text"), F.struct("*")).toDF(*key, "row")
+    chosen = rows.groupBy(*key).agg(F.min_by("row", F.to_json("row")).alias("row"))
+    leaders = groups.where("leads").select(*key).distinct()
+    return kept.union(chosen.join(leaders, key, "left_semi").select("row.*"))
+
+
+def _groups(docs: DataFrame, method: SimHash) -> DataFrame:
+    """The groups, and whether a row ``leads`` its own by having its smallest id and, with that, fingerprint."""
+    prepare_session(docs.sparkSession)
+    prints = store(docs.select("doc_id", method.fingerprint("text").alias("fingerprint")))
+    distinct = store(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
+    roots = connected_components(GrayIndex(distinct, method.page_size).links(method.max_distance))
+
+    member = F.when(F.isnotnull("doc_id"), F.struct("doc_id", "fingerprint"))
+    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    rooted = store(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+    groups = rooted.groupBy("root").agg(F.min(member).alias("leader"), F.sum("copies").alias("members"))
+    leaders = store(groups.where(F.col("members") > 1).drop("members"))
+    led = lookup(rooted, F.col("root"), leaders, "leader", F.col("fingerprint")).where(F.isnotnull("leader"))
+    by_print = store(led.select("fingerprint", "leader"))
+    grouped = lookup(prints, F.col("fingerprint"), by_print, "leader", F.col("doc_id"))
+    leader = F.coalesce("leader", member)
+    return grouped.select(*prints.columns, leader["doc_id"].alias("component_id"), (leader == member).alias("leads"))
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:

@@ -101,6 +101,15 @@ def test_one_document_of_each_group_stays(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([*leaders, 900, None, None])
 
 
+@pytest.mark.parametrize(("step", "partitions"), [(1, 1), (-1, 4)])
+def test_each_group_keeps_one_row_where_different_texts_share_an_id(spark, step, partitions):
+    copied, second, third = (prose(seed, 80) for seed in range(3))
+    expected = [doc(1, copied), doc(5, second), doc(5, third)]
+    rows = [doc(5, copied), doc(5, second, source="b"), *expected, doc(7, third)]
+    kept = drop_near_duplicates(frame(spark, rows[::step], partitions)).select(*rows[0])
+    assert sorted(map(tuple, kept.collect())) == sorted(tuple(row.values()) for row in expected)
+
+
 def test_rows_without_an_id_take_that_of_their_group(spark):
     docs = frame(spark, [doc(None, "same"), doc(4, "same"), doc(4, "same"), doc(None, "alone")])
     groups = Counter((row.doc_id, row.component_id) for row in group_near_duplicates(docs).collect())
