@@ -29,14 +29,11 @@ _STEM_MARK = "*"
 class PrivacyPolicy:
     """What to protect, and when a term counts as revealing.
 
-    A term goes with an entity in a document if it is one of the ``reach`` terms before or after a mention, and no
-    other match of that kind lies between. It reveals the entity if it does so in at least ``min_support`` different
-    texts and discloses more than ``max_disclosure`` of the entity's information. A stem has ``stem_length`` characters.
+    A term goes with an entity in every document that holds both, however far apart. It reveals the entity if it
+    discloses more than ``max_disclosure`` of the entity's information. A stem has ``stem_length`` characters.
     """
 
     identifiers: Sequence[Identifier] = IDENTIFIERS
-    reach: int = 10
-    min_support: int = 2
     max_disclosure: float = 0.98
     stem_length: int = 3
 
@@ -49,9 +46,10 @@ def sanitize(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> DataFr
     occur, also in texts that do not name the entity. Where spans overlap, the first and longest gives the replacement.
 
     A null text has no spans and stays null, and a text without spans is unchanged. Repeated rows each count in the
-    probabilities, but as one text for ``min_support``. Ids may be null or repeated. No rows give no rows.
+    probabilities. Ids may be null or repeated. No rows give no rows.
     """
-    revealing = store(revealing_terms(docs, policy).groupBy("term").agg(F.max("disclosure").alias("disclosure")))
+    disclosures = _disclosures(docs, store(_one_of_alike(_holders(docs, policy))), policy)
+    revealing = store(disclosures.groupBy("term").agg(F.max("disclosure").alias("disclosure")))
     terms = docs.select(digest("text").alias("digest"), "text").select("digest", _each_term(policy))
     terms = possibly_among(terms, F.col("term"), revealing.select("term"))
     found = lookup(terms, F.col("term"), revealing, "disclosure", F.col("digest")).where(F.isnotnull("disclosure"))
@@ -69,20 +67,49 @@ def revealing_terms(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) ->
     """The audit of a corpus: one row per ``entity`` and lower-case ``term`` that reveals it, with the ``disclosure``.
 
     That is PMI / IC, with probabilities counted over all documents; it is 1 for a term that never occurs elsewhere.
+    That holds for an entity of a single text too, so every term that only this text has reveals it.
     An entity that is in every document carries no information, and nothing reveals it. Stems end in ``*``.
     """
-    mentions = store(docs.select(digest("text").alias("digest"), "text").select("digest", _each_mention(policy)))
-    entities = _count_documents(mentions, "entity").select("entity", F.col("n_docs").alias("n_entity"))
-    contexts = mentions.withColumn("term", F.explode("context"))
-    pairs = store(_count_documents(contexts, "entity", "term").where(F.col("n_texts") >= policy.min_support))
-
-    terms = possibly_among(docs.select(_each_term(policy)), F.col("term"), pairs.select("term").distinct())
-    counted = lookup(pairs, F.col("term"), store(terms.groupBy("term").count()), "n_term", F.col("entity"))
-    counted = lookup(counted, F.col("entity"), store(entities), "n_entity", F.col("term"))
-
-    information = -F.log(F.col("n_entity") / max(docs.count(), 1))
-    disclosure = 1 + F.try_divide(F.log(F.col("n_docs") / F.col("n_term")), information)
-    scored = counted.select("entity", "term", disclosure.alias("disclosure"))
+    return _disclosures(docs, _holders(docs, policy), policy)
+
+
+def _holders(docs: DataFrame, policy: PrivacyPolicy) -> DataFrame:
+    """A row per ``entity`` and ``digest`` of a text that names it, with the number of ``copies`` of that text."""
+    named = docs.select(digest("text").alias("digest"), "text").select("digest", _each_entity(policy))
+    return store(named.groupBy("entity", "digest").agg(F.count("*").alias("copies")))
+
+
+def _one_of_alike(holders: DataFrame) -> DataFrame:
+    """Entities of the very same texts are revealed by the same terms, so one stands for a whole list of addresses."""
+    texts = F.struct(F.count("*"), F.min("digest"), F.bit_xor(F.xxhash64("digest"))).alias("texts")
+    chosen = holders.groupBy("entity").agg(texts).groupBy("texts").agg(F.min("entity").alias("entity"))
+    return possibly_among(holders, F.col("entity"), store(chosen.select("entity")))
+
+
+def _disclosures(docs: DataFrame, holders: DataFrame, policy: PrivacyPolicy) -> DataFrame:
+    total, text, term, n_entity = max(docs.count(), 1), F.col("digest"), F.col("term"), F.col("n_entity")
+    holders = lookup(holders, F.col("entity"), store(holders.groupBy("entity").sum("copies")), "n_entity", text)
+    informative = holders.where(n_entity < total)
+    entities = store(informative.groupBy("digest").agg(F.collect_list(F.struct("entity", "n_entity"))))
+
+    texts = possibly_among(docs.select(digest("text").alias("digest"), "text"), text, entities.select("digest"))
+    own = store(texts.select("digest", _each_term(policy)))
+    everywhere = possibly_among(docs.select(_each_term(policy)), term, store(own.select("term").distinct()))
+    counts = everywhere.groupBy("term").agg(F.count("*").alias("n_term"))
+
+    def disclosure(n_both: Column, n_entity: Column) -> Column:
+        return 1 + F.try_divide(F.log(n_both / F.col("n_term")), -F.log(n_entity / total))
+
+    # A term is left out only if it is too common to reveal an entity even by being in all of that entity's documents.
+    largest = F.lit(informative.agg(F.max("n_entity")).first()[0] or 1)
+    rare = store(counts.where(disclosure(largest, largest) > policy.max_disclosure))
+    counted = lookup(possibly_among(own, term, rare.select("term")), term, rare, "n_term", text)
+    listed = lookup(store(counted.where(F.isnotnull("n_term"))), text, entities, "entities", term)
+    pairs = listed.select("term", "n_term", F.inline("entities"))
+    possible = pairs.where(disclosure(n_entity, n_entity) > policy.max_disclosure)
+
+    together = possible.groupBy("entity", "n_entity", "term", "n_term").count()
+    scored = together.select("entity", "term", disclosure(F.col("count"), n_entity).alias("disclosure"))
     return scored.where(F.col("disclosure") > policy.max_disclosure)
 
 
@@ -100,32 +127,16 @@ def _each_term(policy: PrivacyPolicy) -> Column:
     return F.explode(_vocabulary(find_all("text", TERM), policy)).alias("term")
 
 
-def _each_mention(policy: PrivacyPolicy) -> Column:
-    """A row per mention of an ``entity``, with its ``start`` and the terms and stems in its ``context``."""
-
-    def mentions(identifier: Identifier) -> Column:
-        def describe(mention: Column) -> Column:
-            sides = F.reverse(find_all(mention["before"], TERM)), find_all(mention["after"], TERM)
-            near = F.concat(*(F.slice(side, 1, policy.reach) for side in sides))
-            return F.struct(
-                F.concat_ws(":", F.lit(identifier.kind), identifier.canonical(mention["value"])).alias("entity"),
-                mention["start"].alias("start"),
-                _vocabulary(near, policy).alias("context"),
-            )
+def _each_entity(policy: PrivacyPolicy) -> Column:
+    """A row per different ``entity`` that a text names."""
 
-        return F.transform(identifier.mentions(F.col("text")), describe)
+    def entities(identifier: Identifier) -> Column:
+        def name(mention: Column) -> Column:
+            return F.concat_ws(":", F.lit(identifier.kind), identifier.canonical(mention["value"]))
 
-    return F.inline(F.concat(*map(mentions, policy.identifiers)))
+        return F.transform(identifier.mentions(F.col("text")), name)
 
-
-def _count_documents(mentions: DataFrame, *keys: str) -> DataFrame:
-    """In how many documents, and in how many different texts, each key occurs.
-
-    A mention is listed once for each copy of its text, which counts the copies without relying on ids.
-    """
-    copies = mentions.groupBy(*keys, "digest", "start").count()
-    texts = copies.groupBy(*keys, "digest").agg(F.max("count").alias("copies"))
-    return texts.groupBy(*keys).agg(F.sum("copies").alias("n_docs"), F.count("*").alias("n_texts"))
+    return F.explode(F.array_distinct(F.concat(*map(entities, policy.identifiers)))).alias("entity")
 
 
 def _span(kind: str, match: Column, replacement: Column) -> Column:

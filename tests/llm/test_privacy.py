@@ -4,7 +4,7 @@ import hashlib
 import math
 import random
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,28 +44,22 @@ def vocabulary(tokens):
     return {form for token in tokens for form in (token.lower(), token.lower()[:3] + "*")}
 
 
-def contexts(text):
-    for kind, (pattern, is_valid) in KINDS.items():
-        matches = [m for m in re.finditer(pattern, text) if kind != "card" or 13 <= len(digits(m[0])) <= 19]
-        for i, match in enumerate(matches):
-            before = text[matches[i - 1].end() if i else 0 : match.start()]
-            after = text[match.end() : matches[i + 1].start() if i + 1 < len(matches) else None]
-            if is_valid(match[0]):
-                value = digits(match[0]) if kind in ("card", "phone") else match[0].lower()
-                yield f"{kind}:{value}", vocabulary(TERM.findall(before)[-10:] + TERM.findall(after)[:10])
+def entities(text):
+    values = ((kind, text[start:end]) for kind, start, end in identifiers(text))
+    return {f"{kind}:{digits(value) if kind in ('card', 'phone') else value.lower()}" for kind, value in values}
 
 
 def disclosures(texts):
-    n_term, n_entity, together = Counter(), Counter(), defaultdict(list)
+    n_term, n_entity, together = Counter(), Counter(), Counter()
     for text in texts:
-        n_term.update(vocabulary(TERM.findall(text)))
-        n_entity.update({entity for entity, _ in contexts(text)})
-        for pair in {(entity, term) for entity, terms in contexts(text) for term in terms}:
-            together[pair].append(text)
-    for (entity, term), holders in together.items():
+        terms, named = vocabulary(TERM.findall(text)), entities(text)
+        n_term.update(terms)
+        n_entity.update(named)
+        together.update((entity, term) for entity in named for term in terms)
+    for (entity, term), n_both in together.items():
         prior = n_entity[entity] / len(texts)
-        disclosure = math.log(len(holders) / n_term[term] / prior) / -math.log(prior)
-        if len(set(holders)) >= 2 and disclosure > 0.98:
+        disclosure = math.log(n_both / n_term[term] / prior) / -math.log(prior)
+        if disclosure > 0.98:
             yield {"entity": entity, "term": term, "disclosure": disclosure}
 
 
@@ -101,20 +95,30 @@ def test_telling_terms_are_generalised_or_removed_even_where_the_entity_is_not_n
     docs = frame(spark, numbered(texts))
     assert_rows(revealing_terms(docs), disclosures(texts), "entity term")
     sanitized = {row["text"]: row["sanitized"] for row in rows_of(sanitize(docs))}
-    assert sanitized[telling[0]] == f"the Tho* [term] clerk0 is [email] {prose(0, 3)}"
+    assert sanitized[telling[0]] == f"the Tho* [term] [term] is [email] {prose(0, 3)}"
     assert sanitized["😀 ask THORNWICK"] == "😀 ask THO*"
-    assert sanitized[copies[0]] == "a unique [ip] remark"
+    assert sanitized[copies[0]] == "[term] [term] [ip] [term]"
     assert sanitized[texts[-1]] == "the [card], the"
     assert all(sanitized[text] == text for text in others)
 
 
+def test_a_name_far_from_the_address_reveals_it_even_in_a_single_text(spark):
+    body = prose(0, 40)
+    pages = [f"Thornwick {body} {i} {body} t@example.com" for i in range(30)]
+    texts = [*pages, f"Quillby {body} q@example.com", *(f"{body} {i}" for i in range(100))]
+    sanitized = {row["text"]: row["sanitized"] for row in rows_of(sanitize(frame(spark, numbered(texts))))}
+    assert all(sanitized.pop(page) == f"Tho* {body} {i} {body} [email]" for i, page in enumerate(pages))
+    assert sanitized.pop(texts[30]) == f"[term] {body} [email]"
+    assert sanitized == {text: text for text in texts[31:]}
+
+
 def test_odd_rows_pass_through_and_named_entities_are_masked(spark):
     rows = [*ODD_ROWS, *REPEATED_ROWS, doc(1, "Dr. Émile Vex (not Vexing), ÉMILE VEX"), doc(2, "a" * 300_000 + "@")]
     policy = PrivacyPolicy([*IDENTIFIERS, named_entities(["vex", "émile vex", r"\E("])])
     result = rows_of(sanitize(frame(spark, rows), policy))
     assert len(result) == len(rows) and {(row["term"], row["digest"]) for row in result} == {("mine", "mine")}
     changed = [row["sanitized"] for row in result if row["spans"] or row["sanitized"] != row["text"]]
-    assert changed == ["Dr. [name] (not Vexing), [name]"]
+    assert changed == ["[term]. [name] ([term] [term]), [name]"]
 
 
 def test_a_long_text_full_of_identifiers_is_rebuilt_exactly(spark):
