@@ -24,7 +24,6 @@ _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte
 _PIECE_BYTES = 2048
 # Without something to compress, a short text would be stored as it is under every dictionary.
 _FILLER = bytes(64)
-_FEW_WORDS = 64
 # Lazy matching takes every short word that a dictionary has. The fast and the optimal strategies pass many over.
 _MATCHING = {"strategy": zstandard.STRATEGY_LAZY, "min_match": 4, "search_log": 3, "hash_log": 15, "chain_log": 15}
 
@@ -113,9 +112,7 @@ class _Classifier:
         return self._languages[best], min(max(saved, 0.0), 1.0)
 
     def _sizes(self, words: list[bytes]) -> list[int]:
-        # A text that only repeats a few words is as hard to decide as those words alone.
-        different = dict.fromkeys(words)
-        content = b" ".join(different if len(different) <= _FEW_WORDS else words)
+        content = b" ".join(words)
         step = math.ceil(len(content) / math.ceil(len(content) / _PIECE_BYTES))
         pieces = [b" " + content[start : start + step] + b" " + _FILLER for start in range(0, len(content), step)]
         return [sum(len(each.compress(piece)) - self._overhead for piece in pieces) for each in self._compressors]
