@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkstream.llm.frames import lookup, store
 from inkstream.llm.identifiers import IDENTIFIERS
 from inkstream.llm.language import fit_languages, identify_languages
 from inkstream.llm.mixing import cyclic_weights, plan_mix
@@ -15,6 +16,7 @@ from inkstream.llm.passages import find_passages
 from inkstream.llm.privacy import TERM_KIND, sanitize
 from inkstream.llm.quality import judge_documents
 from inkstream.llm.simhash import group_near_duplicates
+from inkstream.llm.text import digest
 from inkstream.llm.tokens import TokenStore, ids_crc32
 from inkstream.llm.warc import payload_digest, read_warc, resolve_revisits, write_warc
 from inkstream.operators.tasks import spread
@@ -78,8 +80,16 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The place of every document, or of each piece of a long one, in sequences of 2,048 words."""
-    return pack_documents(read_table(spark, sf_dir)).drop("digest")
+    """The place of every document, or of each piece of a long one, in sequences of 2,048 words.
+
+    Near duplicates never share a sequence. Their ``cluster`` is the smallest digest of a text in their SimHash group.
+    """
+    docs, text = read_table(spark, sf_dir).select("doc_id", "source", "text"), F.lower(F.hex(digest("text")))
+    # Texts go by their digests, since ids may be null or shared.
+    groups = group_near_duplicates(docs.withColumn("doc_id", text))
+    led = store(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id", "component_id").distinct())
+    grouped = lookup(docs, text, led, "leader", F.col("doc_id"))
+    return pack_documents(grouped, cluster=F.coalesce("leader", text)).drop("digest")
 
 
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
