@@ -1,6 +1,10 @@
 """A local Spark session."""
 
+import pickle
 from contextlib import contextmanager
+from unittest.mock import patch
+
+from pyspark.sql.classic.dataframe import DataFrame
 
 from inkstream.session import create_session
 
@@ -32,3 +36,19 @@ def setting(spark, name, value):
 
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def fetched_bytes():
+    """The size of each result that is fetched from the executors within the block."""
+    sizes = []
+
+    def counted(action):
+        def run(frame):
+            sizes.append(len(pickle.dumps(result := action(frame))))
+            return result
+
+        return run
+
+    with patch.multiple(DataFrame, collect=counted(DataFrame.collect), toArrow=counted(DataFrame.toArrow)):
+        yield sizes
