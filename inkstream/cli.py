@@ -47,7 +47,8 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
 def publish(spark: SparkSession, options: Namespace) -> None:
     """Write labelled images as JSON lines for the streaming commands."""
     layout = {"shuffle_seed": options.shuffle_seed, "lines_per_file": options.lines_per_file, "passes": options.passes}
-    print(publish_folder(_images(spark, options), options.output, options.batch_size, **layout).folder)
+    files = _images(spark, options)
+    print(publish_folder(files, options.output, options.batch_size, compression=options.compression, **layout).folder)
 
 
 def fit(spark: SparkSession, options: Namespace) -> None:
@@ -171,6 +172,7 @@ def _parser() -> ArgumentParser:
     own.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="samples per line")
     own.add_argument("--passes", type=int, default=1, help="how often to repeat each split")
     own.add_argument("--lines-per-file", type=int, help="by default 16, or up to 64 for a very large archive")
+    own.add_argument("--compression", choices=["none", "gzip"], default="none", help="gzip suits a large archive")
     own.add_argument("--shuffle-seed", type=int, help="mix the classes instead of keeping the order of the folders")
     own = add(fit, images, model, learning)
     own.add_argument("--steps-per-epoch", type=int, default=FitSettings.steps_per_epoch, help="batches in a pass")

@@ -24,7 +24,8 @@ def epoch_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sample table as JSON messages of 64 samples, and describe each sample as read back."""
-    return publish_samples(Tables(spark, data_dir).read("glyph_samples"), scratch_folder(spark, "publish")).manifest()
+    samples = Tables(spark, data_dir).read("glyph_samples")
+    return publish_samples(samples, scratch_folder(spark, "publish"), compression="gzip").manifest()
 
 
 def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
