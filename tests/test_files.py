@@ -217,3 +217,8 @@ def test_samples_can_be_published_as_compressed_lines(spark, output):
     packed, unpacked = (publish_samples(samples, f"{output}/{kind}", 2, 3, kind) for kind in ("gzip", "none"))
     assert_same_lines_in_less_space(packed, unpacked)
     assert_rows(packed.manifest(), unpacked.manifest(), "split batch_id pos")
+
+
+def test_a_folder_can_be_published_as_compressed_lines(files, output):
+    archives = (publish_folder(files, f"{output}/{kind}", 3, compression=kind) for kind in ("gzip", "none"))
+    assert_same_lines_in_less_space(*archives)
