@@ -18,6 +18,7 @@ from inkstream.glyphs import NUM_CLASSES, SIDE, WINDOW_SECONDS
 from inkstream.operators.messages import accepted_samples, preprocess, rejected_messages, screen_messages
 from inkstream.operators.transforms import UNIT_RANGE_TO_MODEL_INPUT, Transform
 from inkstream.session import prepare_session
+from inkstream.storage.folders import temporary_table
 from inkstream.storage.tables import KeyedTable, VersionedTable
 from inkstream.streaming.receipts import Receipts
 
@@ -140,14 +141,12 @@ class MessageJob(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         lines = self._receipts.first_deliveries(batch, batch_id) if self.intake.deduplicate else batch
-        batch = self.intake.screen(lines).persist()
-        try:
-            self._quarantine.append(rejected_messages(batch), batch_id)
-            samples = preprocess(accepted_samples(batch), self.intake.transforms, self.intake.side)
+        # A cache would hold eight bytes per feature, in one block per task of the source. A table is split anew.
+        with temporary_table(self.intake.screen(lines)) as screened:
+            self._quarantine.append(rejected_messages(screened), batch_id)
+            samples = preprocess(accepted_samples(screened), self.intake.transforms, self.intake.side)
             for job in (self, *self._companions):
                 job.consume(samples, batch_id)
-        finally:
-            batch.unpersist()
 
     def finish(self) -> None:
         for companion in self._companions:
